@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiyari import config
+from hiyari.plans import locations as loc
 from hiyari.plans import risk_table as rt
 from hiyari.session import configure
 from hiyari.sources.tables import Tables
@@ -58,3 +59,48 @@ def risk_table_for_drivers(spark: SparkSession, root: str, cohort_id: int = conf
         "user_id", "round_no", "risk_id", "risk_name", "link_id", "round1_count", "round2_count", "round3_count",
         "round4_count", "repeat_count", "location_users", "home_rank", "distance_band",
     )
+
+
+def event_end_positions(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return loc.event_end_positions(t.risk_events, t.timeline)
+
+
+def round_counts(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    t = _tables(spark, root)
+    return loc.round_counts(t.risk_events, t.timeline, cohort_id)
+
+
+def location_users(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return loc.location_users(t.risk_events, t.timeline)
+
+
+def approx_location_users(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return loc.approx_location_users(t.risk_events, t.timeline)
+
+
+def home_rank(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return loc.home_rank(t.risk_events, t.timeline)
+
+
+def distance_band_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return loc.distance_band_counts(t.risk_events, t.timeline)
+
+
+def repeat_locations(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return loc.repeat_locations(t.risk_events, t.timeline, t.drivers)
+
+
+def unmatched_events(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return loc.unmatched_events(t.risk_events, t.timeline)
+
+
+def top_risk_locations(spark: SparkSession, root: str, k: int = config.TOP_LOCATIONS) -> DataFrame:
+    t = _tables(spark, root)
+    return loc.top_risk_locations(loc.location_users(t.risk_events, t.timeline), k)

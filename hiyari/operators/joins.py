@@ -26,7 +26,7 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 def epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970 of a timestamp_ntz value, independent of the session zone."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestampdiff("SECOND", F.expr(_EPOCH), col)
+    return F.timestamp_diff("SECOND", F.expr(_EPOCH), col)
 
 
 def with_end_fix(events: DataFrame, timeline: DataFrame, columns: Sequence[str] = END_FIX_COLUMNS) -> DataFrame:
@@ -51,23 +51,22 @@ def with_end_fix(events: DataFrame, timeline: DataFrame, columns: Sequence[str]
 def padded_bounds(events: DataFrame, pad_seconds: int) -> DataFrame:
     """Add ``window_start`` and ``window_end``: the event widened by ``pad_seconds`` on both sides."""
     return events.withColumn(
-        "window_start", F.timestampadd("SECOND", F.lit(-pad_seconds), F.col("started_at"))
-    ).withColumn("window_end", F.timestampadd("SECOND", F.lit(pad_seconds), F.col("ended_at")))
+        "window_start", F.timestamp_add("SECOND", F.lit(-pad_seconds), F.col("started_at"))
+    ).withColumn("window_end", F.timestamp_add("SECOND", F.lit(pad_seconds), F.col("ended_at")))
 
 
 def with_window_fixes(
     events: DataFrame,
     timeline: DataFrame,
     pad_seconds: int,
-    how: str = "inner",
     bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Join events (risk_id, ticket_id, started_at, ended_at, ...) to the fixes of their padded window.
 
     Every event with a non-NULL ticket is paired with each timeline row of its
     ticket whose time_second lies in [started_at - pad, ended_at + pad].
-    Overlapping events each get their own copy of the shared fixes.  With
-    ``how='left'`` events with no fix in the window are kept with NULL fix columns.
+    Overlapping events each get their own copy of the shared fixes; a fix lies
+    in exactly one bucket, so no pair is produced twice.
     """
     ev = padded_bounds(events.filter(F.col("ticket_id").isNotNull()), pad_seconds)
     ev = ev.withColumn(
@@ -88,16 +87,7 @@ def with_window_fixes(
         & (fixes["time_second"] >= ev["window_start"])
         & (fixes["time_second"] <= ev["window_end"])
     )
-    if how == "inner":
-        return ev.join(fixes, cond, "inner").drop("_bucket", "_fix_bucket", "_fix_ticket")
-    if how != "left":
-        raise ValueError(f"unsupported join type {how!r}")
-    # A left join per bucket would emit one empty row per bucket; keep events
-    # without any fix through an anti join instead.
-    matched = ev.join(fixes, cond, "inner").drop("_bucket", "_fix_bucket", "_fix_ticket")
-    bare = padded_bounds(events.filter(F.col("ticket_id").isNotNull()), pad_seconds)
-    empty = bare.join(matched.select("risk_id").distinct(), "risk_id", "left_anti")
-    return matched.unionByName(empty, allowMissingColumns=True)
+    return ev.join(fixes, cond, "inner").drop("_bucket", "_fix_bucket", "_fix_ticket")
 
 
 def attach(rows: DataFrame, stats: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
