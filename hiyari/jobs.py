@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hiyari import config
 from hiyari.plans import locations as loc
 from hiyari.plans import risk_table as rt
+from hiyari.plans import summaries as sm
 from hiyari.session import configure
 from hiyari.sources.tables import Tables
 
@@ -104,3 +105,53 @@ def unmatched_events(spark: SparkSession, root: str) -> DataFrame:
 def top_risk_locations(spark: SparkSession, root: str, k: int = config.TOP_LOCATIONS) -> DataFrame:
     t = _tables(spark, root)
     return loc.top_risk_locations(loc.location_users(t.risk_events, t.timeline), k)
+
+
+def age_band_scores(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    t = _tables(spark, root)
+    return sm.age_band_scores(t.tickets, cohort_id)
+
+
+def age_band_score_matrix(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    t = _tables(spark, root)
+    return sm.age_band_score_matrix(sm.age_band_scores(t.tickets, cohort_id))
+
+
+def approx_round_participants(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return sm.approx_round_participants(t.tickets)
+
+
+def cohort_users(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, rounds=config.ALL_ROUNDS) -> DataFrame:
+    t = _tables(spark, root)
+    return sm.cohort_users(t.tickets, cohort_id, rounds)
+
+
+def lookup_cohort(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    return sm.lookup_cohort(t.cohorts, name)
+
+
+def driver_groups_from_tags(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return sm.driver_groups_from_tags(t.drivers)
+
+
+def ambiguous_memberships(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return sm.ambiguous_memberships(t.group_members)
+
+
+def cohort_risk_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return sm.cohort_risk_counts(t.risk_events)
+
+
+def latest_round(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return sm.latest_round(t.risk_events)
+
+
+def positive_labels(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return sm.positive_labels(t.risk_events)

@@ -57,3 +57,25 @@ def first_appearance(
     firsts = rows.groupBy(*group, item).agg(F.min(nulls_last_key(*order)).alias("_first"))
     w = Window.partitionBy(*group).orderBy("_first", F.col(item).asc_nulls_last())
     return firsts.withColumn(out, F.row_number().over(w)).drop("_first")
+
+
+def ordinal(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], out: str) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its group in ``order``.
+
+    A plain ``row_number`` window would sort a whole group in one task.  Here
+    rows are range-partitioned on (group, order), so a large group spans
+    several tasks; each task numbers its own rows, and a small table of row
+    counts per (group, partition) turns local numbers into global ones.
+    ``order`` should be a total order; ties are numbered arbitrarily.
+    """
+    keys = [F.col(c) if isinstance(c, str) else c for c in [*group, *order]]
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id())
+    local_w = Window.partitionBy(*group, "_part").orderBy(*[k for k in keys[len(group):]])
+    ranged = ranged.withColumn("_local", F.row_number().over(local_w))
+    sizes = ranged.groupBy(*group, "_part").agg(F.max("_local").alias("_size"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    numbered = attach(ranged, offsets, [*group, "_part"])
+    return numbered.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")
