@@ -15,6 +15,7 @@ from hiyari import config
 from hiyari.plans import locations as loc
 from hiyari.plans import risk_table as rt
 from hiyari.plans import summaries as sm
+from hiyari.plans import trajectories as tr
 from hiyari.session import configure
 from hiyari.sources.tables import Tables
 
@@ -155,3 +156,39 @@ def latest_round(spark: SparkSession, root: str) -> DataFrame:
 def positive_labels(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return sm.positive_labels(t.risk_events)
+
+
+def event_trajectories(spark: SparkSession, root: str, pad_seconds: int = config.PAD_SECONDS) -> DataFrame:
+    t = _tables(spark, root)
+    return tr.event_trajectories(t.risk_events, t.timeline, pad_seconds)
+
+
+def padded_event_points(spark: SparkSession, root: str, pad_seconds: int = config.PAD_SECONDS) -> DataFrame:
+    t = _tables(spark, root)
+    return tr.padded_event_points(t.risk_events, t.timeline, pad_seconds)
+
+
+def trajectory_segments(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return tr.trajectory_segments(tr.event_trajectories(t.risk_events, t.timeline))
+
+
+def speed_polylines(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return tr.speed_polylines(tr.trajectory_segments(tr.event_trajectories(t.risk_events, t.timeline)))
+
+
+def trajectory_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return tr.trajectory_endpoints(tr.event_trajectories(t.risk_events, t.timeline))
+
+
+def map_layers(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    t = _tables(spark, root)
+    rows = rt.risk_table(t.risk_events, t.drivers, t.timeline, cohort_id, version=2)
+    return tr.map_layers(rows, t.risk_events, t.timeline)
+
+
+def overlapping_event_windows(spark: SparkSession, root: str, pad_seconds: int = config.PAD_SECONDS) -> DataFrame:
+    t = _tables(spark, root)
+    return tr.overlapping_event_windows(t.risk_events, pad_seconds)

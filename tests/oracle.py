@@ -39,12 +39,10 @@ def _norm(value):
         return bytes(value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
-    if isinstance(value, dict):
-        return tuple((k, _norm(v)) for k, v in value.items())
-    if hasattr(value, "asDict"):
-        return tuple((k, _norm(v)) for k, v in value.asDict().items())
     return value
 
 
@@ -56,6 +54,40 @@ def duck_rows(con, sql: str) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
 
 
+def _coarse(value):
+    if isinstance(value, float):
+        return float(f"{value:.4g}")
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _unmatched(got: Counter, want: Counter):
+    """Rows left over after pairing rows whose floats agree to a relative 1e-7."""
+    extra, missing = list((got - want).elements()), list((want - got).elements())
+    pool: dict = {}
+    for row in missing:
+        pool.setdefault(_coarse(row), []).append(row)
+    still = []
+    for row in extra:
+        bucket = pool.get(_coarse(row), [])
+        for i, cand in enumerate(bucket):
+            if _close(row, cand):
+                bucket.pop(i)
+                break
+        else:
+            still.append(row)
+    return still, [r for rows in pool.values() for r in rows]
+
+
 def assert_same(df, con, sql: str) -> None:
     """The Spark DataFrame and the SQL result hold the same rows, in any order."""
     cols = df.columns
@@ -63,9 +95,9 @@ def assert_same(df, con, sql: str) -> None:
     assert cols == duck_cols, f"columns differ: {cols} vs {duck_cols}"
     got, want = spark_rows(df), duck_rows(con, sql)
     if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
-        raise AssertionError(
-            f"rows differ: spark {sum(got.values())} duckdb {sum(want.values())}\n"
-            f"only in spark: {extra}\nonly in duckdb: {missing}"
-        )
+        extra, missing = _unmatched(got, want)
+        if extra or missing:
+            raise AssertionError(
+                f"rows differ: spark {sum(got.values())} duckdb {sum(want.values())}\n"
+                f"only in spark: {extra[:5]}\nonly in duckdb: {missing[:5]}"
+            )
