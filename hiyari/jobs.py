@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiyari import config
+from hiyari.plans import agenda as ag
+from hiyari.plans import decks as dk
 from hiyari.plans import locations as loc
 from hiyari.plans import risk_table as rt
 from hiyari.plans import summaries as sm
@@ -192,3 +194,125 @@ def map_layers(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_C
 def overlapping_event_windows(spark: SparkSession, root: str, pad_seconds: int = config.PAD_SECONDS) -> DataFrame:
     t = _tables(spark, root)
     return tr.overlapping_event_windows(t.risk_events, pad_seconds)
+
+
+def _cohort_rows(t: Tables, cohort_id: int, version: int = 2) -> DataFrame:
+    members = t.group_members if version == 1 else None
+    return rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=version, members=members, cohort_id=cohort_id)
+
+
+def _round_scenes(t: Tables, cohort_id: int, round_no: int | None, version: int = 2) -> DataFrame:
+    rows = ag.rounds_or_latest(_cohort_rows(t, cohort_id, version), t.risk_events, None if round_no is None else [round_no])
+    return ag.scene_rows(rows, version)
+
+
+def _deck_rounds(t: Tables, cohort_id: int, round_no: int | None) -> DataFrame:
+    """(cohort_id, round_no) of the decks to build: the given round, else the cohort's latest."""
+    cohort = t.risk_events.filter(F.col("cohort_id") == cohort_id)
+    if round_no is not None:
+        return dk.round_table(t.spark, cohort, [round_no])
+    return sm.latest_round(cohort).select("cohort_id", F.col("latest_round").alias("round_no"))
+
+
+def scene_agenda(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    return ag.scene_agenda(_round_scenes(t, cohort_id, round_no))
+
+
+def scene_agenda_v1(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    rows = _cohort_rows(t, cohort_id, version=1)
+    rows = ag.rounds_or_latest(rows, t.risk_events, None if round_no is None else [round_no])
+    return ag.scene_agenda(ag.scene_rows(rows, version=1), version=1)
+
+
+def scene_agenda_all_rounds(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, rounds=config.ALL_ROUNDS) -> DataFrame:
+    t = _tables(spark, root)
+    scenes = ag.scene_rows(ag.rounds_or_latest(_cohort_rows(t, cohort_id), t.risk_events, rounds))
+    return scenes.select("round_no", "group_name", "section_no", "risk_name", "scene_no", "risk_id", "tone")
+
+
+def scene_captions(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    return ag.scene_captions(_round_scenes(t, cohort_id, round_no))
+
+
+def risk_sections(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    return ag.risk_sections(_round_scenes(t, cohort_id, round_no)).select("group_name", "section_no", "risk_name", "scenes")
+
+
+def group_list(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    t = _tables(spark, root)
+    return dk.group_list(_cohort_rows(t, cohort_id)).select("group_name", "position")
+
+
+def _decks(t: Tables, cohort_id: int, round_no: int | None) -> tuple[DataFrame, DataFrame]:
+    rows = _cohort_rows(t, cohort_id)
+    groups = dk.group_list(rows)
+    rounds = _deck_rounds(t, cohort_id, round_no)
+    scenes = ag.scene_rows(rows.join(rounds, ["cohort_id", "round_no"], "left_semi"))
+    return dk.deck_sizes(groups, scenes, rounds), scenes
+
+
+def deck_sizes(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    sizes, _ = _decks(t, cohort_id, round_no)
+    return sizes.select("group_name", "sections", "scenes", "slides")
+
+
+def deck_names(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None, user_ids=None) -> DataFrame:
+    t = _tables(spark, root)
+    groups = dk.group_list(_cohort_rows(t, cohort_id)).join(_deck_rounds(t, cohort_id, round_no), "cohort_id")
+    named = dk.file_names(groups, t.cohorts, user_ids)
+    chart = F.concat(F.col("group_name"), F.lit("_"), F.col("round_no").cast("string"), F.lit("回目"))
+    return named.select("group_name", chart.alias("chart_title"), "file_name")
+
+
+def deck_outline(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    sizes, scenes = _decks(t, cohort_id, round_no)
+    decks = dk.file_names(sizes, t.cohorts)
+    return dk.deck_outline(decks, scenes, ag.scene_captions(scenes)).select(
+        "group_name", "round_no", "slide_no", "kind", "title", "body", "link"
+    )
+
+
+def group_risk_matrix(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    t = _tables(spark, root)
+    return dk.group_risk_matrix(_cohort_rows(t, cohort_id)).select(
+        "group_name", "risk_name", "round1", "round2", "round3", "round4", "round5", "total", "position"
+    )
+
+
+def group_scores(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    t = _tables(spark, root)
+    groups = _cohort_rows(t, cohort_id).select("cohort_id", "group_name").distinct()
+    scores = sm.age_band_scores(t.tickets, cohort_id).withColumn("cohort_id", F.lit(cohort_id))
+    return dk.group_scores(groups, scores)
+
+
+def driver_round_summary(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    t = _tables(spark, root)
+    rows = _cohort_rows(t, cohort_id)
+    scenes = ag.scene_rows(rows.filter(F.col("round_no").isin(list(config.ALL_ROUNDS))))
+    return dk.driver_round_summary(t.tickets, rows, scenes, cohort_id)
+
+
+def all_cohort_deck_sizes(spark: SparkSession, root: str, rounds=config.ALL_ROUNDS) -> DataFrame:
+    t = _tables(spark, root)
+    rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2)
+    groups = dk.group_list(rows)
+    round_rows = dk.round_table(spark, t.risk_events, rounds)
+    scenes = ag.scene_rows(rows.filter(F.col("round_no").isin(list(rounds))))
+    return dk.deck_sizes(groups, scenes, round_rows).select(
+        "cohort_id", "round_no", "group_name", "sections", "scenes", "slides"
+    )
+
+
+def scene_map_layers(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    scenes = _round_scenes(t, cohort_id, round_no)
+    layers = tr.map_layers(scenes, t.risk_events, t.timeline)
+    chosen = scenes.select("group_name", "risk_id").distinct()
+    return chosen.join(layers, "risk_id").select("group_name", "risk_id", "centre_latitude", "centre_longitude", "n_points")

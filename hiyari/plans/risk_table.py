@@ -173,7 +173,7 @@ def write_risk_table(table: DataFrame, path: str, partition_by: str | None = Non
     writer.parquet(path)
 
 
-def _risk_table_sql(version: int, cohort: int | None, users_sql: str | None = None) -> str:
+def risk_rows_sql(version: int, cohort: int | None, users_sql: str | None = None) -> str:
     statuses = ", ".join(str(s) for s in SHOWN_STATUSES[version])
     cohort_filter = f"AND e.cohort_id = {cohort}" if cohort is not None else ""
     user_filter = f"AND e.user_id IN ({users_sql})" if users_sql else ""
@@ -223,14 +223,14 @@ def _project(sql: str, cols: list[str]) -> str:
 
 
 # Second-version risk table of the default cohort.
-RISK_TABLE_V2_SQL = _project(_risk_table_sql(2, config.DEFAULT_COHORT), V2_COLUMNS)
+RISK_TABLE_V2_SQL = _project(risk_rows_sql(2, config.DEFAULT_COHORT), V2_COLUMNS)
 
 # First-version risk table of the default cohort.
-RISK_TABLE_V1_SQL = _project(_risk_table_sql(1, config.DEFAULT_COHORT), V1_COLUMNS)
+RISK_TABLE_V1_SQL = _project(risk_rows_sql(1, config.DEFAULT_COHORT), V1_COLUMNS)
 
 # Second-version risk table of every cohort, statistics kept within each cohort.
 RISK_TABLE_ALL_COHORTS_SQL = _project(
-    _risk_table_sql(2, None),
+    risk_rows_sql(2, None),
     ["cohort_id", "user_id", "round_no", "risk_id", "group_name", "risk_name", "link_id", "session_priority",
      "comment", "round1_count", "round2_count", "round3_count", "round4_count", "repeat_count",
      "location_users", "home_rank", "home_km", "distance_band"],
@@ -241,7 +241,7 @@ ROUND_ONE_DRIVERS_SQL = f"SELECT user_id FROM tickets WHERE cohort_id = {config.
 
 # Second-version risk table narrowed to the round-one drivers before every statistic.
 RISK_TABLE_FOR_DRIVERS_SQL = _project(
-    _risk_table_sql(2, config.DEFAULT_COHORT, ROUND_ONE_DRIVERS_SQL),
+    risk_rows_sql(2, config.DEFAULT_COHORT, ROUND_ONE_DRIVERS_SQL),
     ["user_id", "round_no", "risk_id", "risk_name", "link_id", "round1_count", "round2_count", "round3_count",
      "round4_count", "repeat_count", "location_users", "home_rank", "distance_band"],
 )
