@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hiyari import config
 from hiyari.plans import agenda as ag
 from hiyari.plans import decks as dk
+from hiyari.plans import inspections as ins
 from hiyari.plans import locations as loc
 from hiyari.plans import risk_table as rt
 from hiyari.plans import summaries as sm
@@ -316,3 +317,35 @@ def scene_map_layers(spark: SparkSession, root: str, cohort_id: int = config.DEF
     layers = tr.map_layers(scenes, t.risk_events, t.timeline)
     chosen = scenes.select("group_name", "risk_id").distinct()
     return chosen.join(layers, "risk_id").select("group_name", "risk_id", "centre_latitude", "centre_longitude", "n_points")
+
+
+def ingest_inspections(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
+    t = _tables(spark, root)
+    rows, _ = ins.inspection_rows(t.review_files, load_time)
+    return rows
+
+
+def inspection_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return ins.file_audit(t.review_files)
+
+
+def dedupe_inspections(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
+    t = _tables(spark, root)
+    rows, _ = ins.inspection_rows(t.review_files, load_time)
+    return ins.dedupe_inspections(rows).select(
+        "detection_id", "review_comment", "session_priority", "session_comment", "created_at", "round_no"
+    )
+
+
+def review_coverage(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
+    t = _tables(spark, root)
+    rows, _ = ins.inspection_rows(t.review_files, load_time)
+    coverage, _ = ins.review_coverage(rows, t.risk_events)
+    return coverage
+
+
+def review_priority_conflicts(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
+    t = _tables(spark, root)
+    rows, _ = ins.inspection_rows(t.review_files, load_time)
+    return ins.review_priority_conflicts(rows)
