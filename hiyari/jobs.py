@@ -8,6 +8,8 @@ accept DataFrames from any source.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ from hiyari.plans import agenda as ag
 from hiyari.plans import decks as dk
 from hiyari.plans import inspections as ins
 from hiyari.plans import locations as loc
+from hiyari.plans import media as md
 from hiyari.plans import risk_table as rt
 from hiyari.plans import summaries as sm
 from hiyari.plans import trajectories as tr
-from hiyari.session import configure
+from hiyari.session import configure, scratch_path
+from hiyari.sources import export
 from hiyari.sources.tables import Tables
 
 
@@ -349,3 +353,48 @@ def review_priority_conflicts(spark: SparkSession, root: str, load_time: str = c
     t = _tables(spark, root)
     rows, _ = ins.inspection_rows(t.review_files, load_time)
     return ins.review_priority_conflicts(rows)
+
+
+def media_keys(spark: SparkSession, root: str, prefix: str = config.MEDIA_PREFIX) -> DataFrame:
+    t = _tables(spark, root)
+    return md.media_keys(t.risk_events, prefix)
+
+
+def artifact_catalog(spark: SparkSession, root: str, output_root: str = config.OUTPUT_ROOT) -> DataFrame:
+    t = _tables(spark, root)
+    return md.artifact_catalog(t.output_files, output_root)
+
+
+def stale_outputs(spark: SparkSession, root: str, output_root: str = config.OUTPUT_ROOT) -> DataFrame:
+    t = _tables(spark, root)
+    return md.stale_outputs(md.artifact_catalog(t.output_files, output_root), t.risk_events)
+
+
+def _scene_assets(t: Tables, cohort_id: int, round_no: int | None, prefix: str) -> DataFrame:
+    return md.scene_assets(_round_scenes(t, cohort_id, round_no), t.risk_events, prefix)
+
+
+def media_worklist(
+    spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None,
+    output_root: str = config.OUTPUT_ROOT, prefix: str = config.MEDIA_PREFIX,
+) -> DataFrame:
+    t = _tables(spark, root)
+    return md.media_worklist(_scene_assets(t, cohort_id, round_no, prefix), t.output_files, output_root)
+
+
+def media_scan(
+    spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None,
+    output_root: str = config.OUTPUT_ROOT, prefix: str = config.MEDIA_PREFIX,
+) -> DataFrame:
+    t = _tables(spark, root)
+    return md.media_scan(spark, _scene_assets(t, cohort_id, round_no, prefix), t.output_files, output_root)
+
+
+def risk_csv_export(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, path: str | None = None) -> DataFrame:
+    """Export the cohort's risk table as Shift-JIS CSV under ``path`` and read it back."""
+    t = _tables(spark, root)
+    table = rt.export_order(rt.risk_table(t.risk_events, t.drivers, t.timeline, cohort_id, version=2))
+    target = path or scratch_path(spark, f"risk_csv_export/{uuid.uuid4().hex}")
+    export.export_risk_csv(table, target)
+    back = export.read_risk_csv(spark, target, table.schema)
+    return back.select("risk_id", "full_name", "group_name", "risk_name", "comment", "repeat_count", "home_km", "ended_at")
