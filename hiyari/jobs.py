@@ -21,6 +21,7 @@ from hiyari.plans import locations as loc
 from hiyari.plans import media as md
 from hiyari.plans import risk_table as rt
 from hiyari.plans import summaries as sm
+from hiyari.plans import timeline as tl
 from hiyari.plans import trajectories as tr
 from hiyari.session import configure, scratch_path
 from hiyari.sources import export
@@ -398,3 +399,14 @@ def risk_csv_export(spark: SparkSession, root: str, cohort_id: int = config.DEFA
     export.export_risk_csv(table, target)
     back = export.read_risk_csv(spark, target, table.schema)
     return back.select("risk_id", "full_name", "group_name", "risk_name", "comment", "repeat_count", "home_km", "ended_at")
+
+
+def timeline_quality(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return tl.timeline_quality(t.timeline)
+
+
+def timeline_dedup(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    clean, _ = tl.timeline_dedup(t.timeline)
+    return clean
