@@ -34,7 +34,11 @@ RISK_TABLE_HEADERS = {
     "ended_at": "ENDED_AT_JST",
 }
 
-_CSV_OPTIONS = {"header": "true", "encoding": ENCODING, "quote": '"', "escape": '"', "multiLine": "true"}
+_CSV_OPTIONS = {
+    "header": "true", "encoding": ENCODING, "quote": '"', "escape": '"', "multiLine": "true",
+    # Text is kept exactly: the writer would otherwise trim spaces at both ends.
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 _ENCODER = codecs.getincrementalencoder("cp932")
 
