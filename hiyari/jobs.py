@@ -19,6 +19,7 @@ from hiyari.plans import decks as dk
 from hiyari.plans import inspections as ins
 from hiyari.plans import locations as loc
 from hiyari.plans import media as md
+from hiyari.plans import review_decks as rd
 from hiyari.plans import risk_table as rt
 from hiyari.plans import summaries as sm
 from hiyari.plans import timeline as tl
@@ -410,3 +411,16 @@ def timeline_dedup(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     clean, _ = tl.timeline_dedup(t.timeline)
     return clean
+
+
+def build_review_decks(
+    spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, rounds=config.ALL_ROUNDS,
+    out: str | None = None, user_ids=None,
+) -> DataFrame:
+    """Run the deck job into ``out`` (a fresh folder under the checkpoint folder by default)."""
+    t = _tables(spark, root)
+    target = out or scratch_path(spark, f"review_decks/{uuid.uuid4().hex}")
+    return rd.build_review_decks(
+        spark, t.risk_events, t.drivers, t.timeline, t.tickets, t.cohorts, t.output_files, target,
+        cohort_id, rounds, user_ids,
+    )

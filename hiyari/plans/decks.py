@@ -75,8 +75,12 @@ def file_names(decks: DataFrame, cohorts: DataFrame, user_ids: Sequence[int] | N
     return named.withColumn("file_name", file_name).drop("_cohort_name")
 
 
-def deck_outline(decks: DataFrame, scenes: DataFrame, captions: DataFrame) -> DataFrame:
-    """One row per slide of every deck: slide number, kind, title, body text and link."""
+def deck_outline(decks: DataFrame, scenes: DataFrame, captions: DataFrame | None = None) -> DataFrame:
+    """One row per slide of every deck: slide number, kind, title, body text and link.
+
+    ``captions`` holds the scene titles and captions; without it ``scenes``
+    must already carry them.
+    """
     keys = ag.DECK_KEYS
     sections = ag.risk_sections(scenes)
     before = Window.partitionBy(*keys).orderBy("section_no").rowsBetween(Window.unboundedPreceding, -1)
@@ -89,9 +93,9 @@ def deck_outline(decks: DataFrame, scenes: DataFrame, captions: DataFrame) -> Da
         F.col("risk_name").alias("title"), F.lit(None).cast("string").alias("body"),
         F.lit(None).cast("string").alias("link"),
     )
-    titled = scenes.join(
-        captions.dropDuplicates(["group_name", "risk_id"]), ["group_name", "risk_id"], "left"
-    ).join(sections.select(*keys, "section_no", "_first_slide"), [*keys, "section_no"])
+    if captions is not None:
+        scenes = scenes.join(captions.dropDuplicates(["group_name", "risk_id"]), ["group_name", "risk_id"], "left")
+    titled = scenes.join(sections.select(*keys, "section_no", "_first_slide"), [*keys, "section_no"])
     map_slide = F.col("_first_slide") + 2 * F.col("scene_no") - 1
     scene_slides = titled.select(
         *keys,
