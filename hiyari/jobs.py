@@ -19,6 +19,7 @@ from hiyari.plans import decks as dk
 from hiyari.plans import inspections as ins
 from hiyari.plans import locations as loc
 from hiyari.plans import media as md
+from hiyari.plans import priority as pr
 from hiyari.plans import review_decks as rd
 from hiyari.plans import risk_table as rt
 from hiyari.plans import summaries as sm
@@ -424,3 +425,10 @@ def build_review_decks(
         spark, t.risk_events, t.drivers, t.timeline, t.tickets, t.cohorts, t.output_files, target,
         cohort_id, rounds, user_ids,
     )
+
+
+def priority_suggestion(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
+    t = _tables(spark, root)
+    rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2)
+    reviews, _ = ins.inspection_rows(t.review_files, load_time)
+    return pr.priority_suggestion(rows, reviews)
