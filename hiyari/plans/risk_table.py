@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from hiyari import config
 from hiyari.functions import columns as C
 from hiyari.operators.joins import attach, with_end_fix
+from hiyari.operators.materialize import materialize
 from hiyari.operators.ranking import rank_ascending
 
 V2_COLUMNS = [
@@ -84,8 +85,15 @@ def risk_rows(
     map_base: str = config.MAP_BASE,
     video_base: str = config.VIDEO_BASE,
     counted_rounds: Iterable[int] = config.COUNTED_ROUNDS,
+    materialized: bool = True,
 ) -> DataFrame:
-    """Every column of the risk table plus cohort_id, visible_status and home_distance."""
+    """Every column of the risk table plus cohort_id, visible_status and home_distance.
+
+    The events joined to their end fixes are read by four branches (the main
+    rows, two statistics and the rank), and the finished rows by every agenda,
+    deck and map built on them; with ``materialized`` both are checkpointed
+    once, so the timeline is scanned a single time per run.
+    """
     ev = shown_events(events, version, cohort_id, user_ids)
     ev = ev.join(drivers.select("user_id", "full_name", "tags"), "user_id", "left")
     if version == 1:
@@ -98,6 +106,8 @@ def risk_rows(
         ev = ev.withColumn("group_name", C.group_from_tags("tags"))
         ev = ev.withColumn("comment", C.blank_to_null("session_comment"))
     rows = with_end_fix(ev, timeline)
+    if materialized:
+        rows = materialize(rows)
 
     statuses = COUNTED_STATUSES[version]
     counted = F.lit(True) if statuses is None else F.col("visible_status").isin(list(statuses))
@@ -113,7 +123,7 @@ def risk_rows(
     rows = attach(rows, stats, LOCATION_KEYS)
     rows = rank_ascending(rows, ["cohort_id", "user_id", "risk_name", "round_no"], "home_distance", "home_rank")
 
-    return rows.select(
+    out = rows.select(
         "cohort_id", "visible_status", "home_distance",
         "user_id", "round_no", "ticket_id",
         F.to_date("fix_time").alias("event_date"),
@@ -128,6 +138,7 @@ def risk_rows(
         C.distance_band("home_distance").alias("distance_band"),
         "mm_latitude", "mm_longitude", "started_at", "ended_at",
     )
+    return materialize(out) if materialized else out
 
 
 def risk_table(
