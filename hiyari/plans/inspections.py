@@ -10,6 +10,8 @@ listing, decoding, record split and casts all run as one Spark plan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,3 +117,27 @@ def review_priority_conflicts(rows: DataFrame) -> DataFrame:
         distinct_with_null("session_comment").alias("comments"),
     )
     return stats.filter((F.col("priorities") >= 2) | (F.col("comments") >= 2))
+
+
+def load_inspections(files: DataFrame, load_time: str, target: str, rejected_target: str) -> DataFrame:
+    """Audit the files, append rows of valid ones to ``target`` and list rejected files in ``rejected_target``."""
+    rows, rejected = inspection_rows(files, load_time)
+    rejected.write.mode("append").parquet(rejected_target)
+    append_inspections(rows, target)
+    return rejected
+
+
+def write_deduplicated(spark, source: str, target: str) -> DataFrame:
+    """Write the deduplicated inspections table at ``source`` to a new location ``target``."""
+    if os.path.normpath(source) == os.path.normpath(target):
+        raise ValueError("the deduplicated table must go to a new location")
+    deduped = dedupe_inspections(spark.read.parquet(source))
+    deduped.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def write_review_coverage(rows: DataFrame, events: DataFrame, coverage_path: str, unknown_path: str) -> None:
+    """Write coverage per cohort and round, and review rows naming no event to a side table."""
+    coverage, unknown = review_coverage(rows, events)
+    coverage.write.mode("overwrite").parquet(coverage_path)
+    unknown.write.mode("overwrite").parquet(unknown_path)

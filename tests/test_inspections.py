@@ -130,3 +130,20 @@ def test_real_files_match_brute_force(spark, data_root, folder):
     rows, _ = inspections.inspection_rows(files, "2025-05-03 08:00:00")
     got = Counter(tuple(r) for r in rows.drop("created_at").collect())
     assert got == want
+
+
+def test_writers(spark, files, tmp_path):
+    target, rejected_path = str(tmp_path / "inspections"), str(tmp_path / "rejected")
+    inspections.load_inspections(files, "2025-05-03 08:00:00", target, rejected_path)
+    inspections.load_inspections(files, "2025-05-04 08:00:00", target, rejected_path)
+    assert spark.read.parquet(target).count() == 12
+    deduped = inspections.write_deduplicated(spark, target, str(tmp_path / "deduped"))
+    assert deduped.count() == 6 and deduped.columns == inspections.INSPECTION_COLUMNS
+    with pytest.raises(ValueError):
+        inspections.write_deduplicated(spark, target, target)
+    events = spark.createDataFrame([(101, 1, 1)], "risk_id long, cohort_id int, round_no int")
+    inspections.write_review_coverage(
+        spark.read.parquet(target), events, str(tmp_path / "coverage"), str(tmp_path / "unknown")
+    )
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "coverage")).collect()] == [(1, 1, 1, 1, 6)]
+    assert {r.detection_id for r in spark.read.parquet(str(tmp_path / "unknown")).collect()} == {102}
