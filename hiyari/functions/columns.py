@@ -112,6 +112,28 @@ def speed_step(speed) -> Column:
     )
 
 
+# Ends and middle of the speed colour ramp: green, yellow, red (CSS colour values).
+RAMP = ((0, 128, 0), (255, 255, 0), (255, 0, 0))
+
+
+def _ramp_colour(t: float) -> str:
+    """Hex colour at fraction ``t`` of the green-yellow-red ramp, interpolated linearly."""
+    half = len(RAMP) - 1
+    i = min(int(t * half), half - 1)
+    u = t * half - i
+    rgb = [round(a + (b - a) * u) for a, b in zip(RAMP[i], RAMP[i + 1])]
+    return "#{:02x}{:02x}{:02x}".format(*rgb)
+
+
+# Colour of each speed step: step i sits i / (steps - 1) along the ramp.
+SPEED_PALETTE = tuple(_ramp_colour(i / (SPEED_STEPS - 1)) for i in range(SPEED_STEPS))
+
+
+def speed_colour(step) -> Column:
+    """Map colour of a speed step; NULL for a NULL step."""
+    return F.try_element_at(F.array(*[F.lit(c) for c in SPEED_PALETTE]), _c(step) + 1)
+
+
 def positive_label(risk_name) -> Column:
     """Good behaviour matching a risk name; '' for any other name."""
     pairs = []

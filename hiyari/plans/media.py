@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hiyari import config
 from hiyari.functions import columns as C
 from hiyari.plans import agenda
+from hiyari.sources.files import path_exists
 
 # Relative path of each produced asset kind, by event id.
 ASSET_PATHS = {
@@ -117,13 +118,6 @@ def fetch_media(spark: SparkSession, assets: DataFrame, store_root: str) -> Data
     return wanted.join(objects, "_object", "left").select("risk_id", "kind", "source_key", "bytes", "content")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists on the file system Spark reads ``path`` from."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def media_scan(spark: SparkSession, assets: DataFrame, listing: DataFrame, root: str = config.OUTPUT_ROOT) -> DataFrame:
     """Clip and thumbnail files of the scenes as produced in the output folder, with their bytes.
 
@@ -148,7 +142,8 @@ def media_scan(spark: SparkSession, assets: DataFrame, listing: DataFrame, root:
         "risk_id", "kind", "relative_path", "source_key",
         F.col("listed_length").isNotNull().alias("produced"),
         F.col("listed_length").alias("length"),
-        "content",
+        # File scans skip zero-length files; a listed empty file has empty bytes.
+        F.when(F.col("listed_length") == 0, F.unhex(F.lit(""))).otherwise(F.col("content")).alias("content"),
     )
 
 

@@ -29,12 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiyari import config
+from hiyari.functions import columns as C
 from hiyari.plans import agenda as ag
 from hiyari.plans import decks as dk
 from hiyari.plans import media as md
 from hiyari.plans import risk_table as rt
 from hiyari.plans import summaries as sm
 from hiyari.plans import trajectories as tr
+from hiyari.sources.files import path_exists
 
 SUMMARY_COLUMNS = ["round_no", "group_name", "file_name", "sections", "scenes", "slides", "pending_assets"]
 
@@ -48,7 +50,7 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str, mode: str = "over
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if md.path_exists(spark, path) else None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def build_review_decks(
@@ -106,8 +108,12 @@ def build_review_decks(
     )
     summary = _write_read(spark, summary.select(*SUMMARY_COLUMNS, "cohort_id"), path(f"runs/{run}/summary"))
 
-    made = pending.join(layers.select("risk_id", F.to_json(F.struct("polylines", "start", "end")).alias("map_json")),
-                        "risk_id", "left")
+    coloured = F.transform(
+        "polylines", lambda p: F.struct(p["speed_step"].alias("speed_step"), C.speed_colour(p["speed_step"]).alias("colour"),
+                                        p["segments"].alias("segments"))
+    )
+    map_json = F.to_json(F.struct(coloured.alias("polylines"), "start", "end"))
+    made = pending.join(layers.select("risk_id", map_json.alias("map_json")), "risk_id", "left")
     made = made.withColumn("map_json", F.when(F.col("kind") == "map", F.col("map_json")))
     made.withColumn("produced_at", F.current_timestamp()).write.mode("append").parquet(path("assets"))
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hiyari.plans import inspections
+from hiyari.sources.files import path_exists
 from hiyari.sources.tables import SCHEMAS
-from hiyari.streaming.upsert import BATCH_COLUMN, _exists, run_available
+from hiyari.streaming.upsert import BATCH_COLUMN, run_available
 
 SEEN_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
 
@@ -39,7 +40,7 @@ class InspectionIngest:
 
     def _read(self, name: str, schema=None, exclude_batch: int | None = None) -> DataFrame | None:
         path = self.folder(name)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return None
         reader = self.spark.read
         if schema is not None:
