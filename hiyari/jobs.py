@@ -195,7 +195,7 @@ def trajectory_endpoints(spark: SparkSession, root: str) -> DataFrame:
 
 def map_layers(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
     t = _tables(spark, root)
-    rows = rt.risk_table(t.risk_events, t.drivers, t.timeline, cohort_id, version=2)
+    rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2, cohort_id=cohort_id, materialize_result=True)
     return tr.map_layers(rows, t.risk_events, t.timeline)
 
 
@@ -206,7 +206,10 @@ def overlapping_event_windows(spark: SparkSession, root: str, pad_seconds: int =
 
 def _cohort_rows(t: Tables, cohort_id: int, version: int = 2) -> DataFrame:
     members = t.group_members if version == 1 else None
-    return rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=version, members=members, cohort_id=cohort_id)
+    return rt.risk_rows(
+        t.risk_events, t.drivers, t.timeline, version=version, members=members, cohort_id=cohort_id,
+        materialize_result=True,
+    )
 
 
 def _round_scenes(t: Tables, cohort_id: int, round_no: int | None, version: int = 2) -> DataFrame:
@@ -309,7 +312,7 @@ def driver_round_summary(spark: SparkSession, root: str, cohort_id: int = config
 
 def all_cohort_deck_sizes(spark: SparkSession, root: str, rounds=config.ALL_ROUNDS) -> DataFrame:
     t = _tables(spark, root)
-    rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2)
+    rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2, materialize_result=True)
     groups = dk.group_list(rows)
     round_rows = dk.round_table(spark, t.risk_events, rounds)
     scenes = ag.scene_rows(rows.filter(F.col("round_no").isin(list(rounds))))

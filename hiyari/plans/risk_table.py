@@ -86,13 +86,15 @@ def risk_rows(
     video_base: str = config.VIDEO_BASE,
     counted_rounds: Iterable[int] = config.COUNTED_ROUNDS,
     materialized: bool = True,
+    materialize_result: bool = False,
 ) -> DataFrame:
     """Every column of the risk table plus cohort_id, visible_status and home_distance.
 
     The events joined to their end fixes are read by four branches (the main
-    rows, two statistics and the rank), and the finished rows by every agenda,
-    deck and map built on them; with ``materialized`` both are checkpointed
-    once, so the timeline is scanned a single time per run.
+    rows, two statistics and the rank); with ``materialized`` they are
+    checkpointed once, so the timeline is scanned a single time.  Jobs that
+    build several outputs on the finished rows (agendas, decks, maps) also
+    pass ``materialize_result`` so the statistics are not recomputed per output.
     """
     ev = shown_events(events, version, cohort_id, user_ids)
     ev = ev.join(drivers.select("user_id", "full_name", "tags"), "user_id", "left")
@@ -138,7 +140,7 @@ def risk_rows(
         C.distance_band("home_distance").alias("distance_band"),
         "mm_latitude", "mm_longitude", "started_at", "ended_at",
     )
-    return materialize(out) if materialized else out
+    return materialize(out) if materialize_result else out
 
 
 def risk_table(

@@ -118,31 +118,63 @@ def trajectory_endpoints(trajectories: DataFrame) -> DataFrame:
 
 
 def map_layers(risk_rows: DataFrame, events: DataFrame, timeline: DataFrame, pad_seconds: int = config.PAD_SECONDS) -> DataFrame:
-    """Centre, speed-coloured polylines and start/end markers of every event of a risk table."""
+    """Centre, speed-coloured polylines and start/end markers of every event of a risk table.
+
+    One linear pipeline over the trajectory: moving points carry their
+    segment to the next moving point; a first aggregation per (event, speed
+    step) collects segments and partial markers, a second per event assembles
+    the layer.  Both windows and both aggregations are keyed by ``risk_id``,
+    so after the trajectory's own shuffle no further exchange is needed.
+    """
     centres = risk_rows.groupBy("risk_id").agg(F.min(F.struct("mm_latitude", "mm_longitude")).alias("_c"))
     chosen = events.join(centres.select("risk_id"), "risk_id", "left_semi")
-    traj = event_trajectories(chosen, timeline, pad_seconds)
-    n_points = moving_points(traj).groupBy("risk_id").agg(F.count(F.lit(1)).cast("int").alias("n_points"))
-    lines = speed_polylines(trajectory_segments(traj))
-    sort_key = F.struct(F.col("speed_step").isNull().alias("k0"), F.col("speed_step").alias("k1"))
-    polylines = lines.groupBy("risk_id").agg(
-        F.sort_array(F.collect_list(F.struct(sort_key.alias("_k"), "speed_step", "segments"))).alias("_p")
-    ).select(
-        "risk_id",
-        F.transform("_p", lambda p: F.struct(p["speed_step"].alias("speed_step"), p["segments"].alias("segments"))).alias("polylines"),
+    moving = moving_points(event_trajectories(chosen, timeline, pad_seconds))
+    w = Window.partitionBy("risk_id").orderBy("point_no")
+    moving = (
+        moving.withColumn("_to_lat", F.lead("mm_latitude").over(w))
+        .withColumn("_to_lon", F.lead("mm_longitude").over(w))
+        .withColumn("speed_step", C.speed_step("speed"))
     )
-    ends = trajectory_endpoints(traj).select(
-        "risk_id",
-        F.struct(
-            F.col("start_time").alias("time"), F.col("start_latitude").alias("latitude"),
-            F.col("start_longitude").alias("longitude"), F.col("start_heading").alias("heading"),
-        ).alias("start"),
+    marker = F.struct(
+        F.col("time_second").alias("time"), F.col("point_no").alias("_no"), F.col("mm_latitude").alias("latitude"),
+        F.col("mm_longitude").alias("longitude"), F.floor("heading").cast("int").alias("heading"),
+    )
+    segment = F.when(
+        F.col("_to_lat").isNotNull(),
         F.struct(
-            F.col("end_time").alias("time"), F.col("end_latitude").alias("latitude"),
-            F.col("end_longitude").alias("longitude"), F.col("end_heading").alias("heading"),
-        ).alias("end"),
+            F.col("point_no").alias("_no"),
+            F.col("mm_latitude").alias("from_latitude"), F.col("mm_longitude").alias("from_longitude"),
+            F.col("_to_lat").alias("to_latitude"), F.col("_to_lon").alias("to_longitude"),
+        ),
     )
-    out = centres.join(n_points, "risk_id", "left").join(polylines, "risk_id", "left").join(ends, "risk_id", "left")
+    per_step = moving.groupBy("risk_id", "speed_step").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(marker).alias("_first"),
+        F.max(marker).alias("_last"),
+        F.sort_array(F.collect_list(segment)).alias("_segs"),
+    )
+    line = F.struct(
+        F.struct(F.col("speed_step").isNull().alias("k0"), F.col("speed_step").alias("k1")).alias("_k"),
+        F.col("speed_step").alias("speed_step"),
+        F.transform("_segs", lambda s: F.struct(*[s[f].alias(f) for f in SEGMENT_FIELDS])).alias("segments"),
+    )
+    per_event = per_step.groupBy("risk_id").agg(
+        F.sum("_n").cast("int").alias("n_points"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.sort_array(F.collect_list(F.when(F.size("_segs") > 0, line))).alias("_lines"),
+    )
+    polylines = F.transform("_lines", lambda p: F.struct(p["speed_step"].alias("speed_step"), p["segments"].alias("segments")))
+    end_marker = lambda m: F.struct(
+        F.col(f"{m}.time").alias("time"), F.col(f"{m}.latitude").alias("latitude"),
+        F.col(f"{m}.longitude").alias("longitude"), F.col(f"{m}.heading").alias("heading"),
+    )
+    layers = per_event.select(
+        "risk_id", "n_points",
+        F.when(F.size("_lines") > 0, polylines).alias("polylines"),
+        end_marker("_first").alias("start"), end_marker("_last").alias("end"),
+    )
+    out = centres.join(layers, "risk_id", "left")
     return out.select(
         "risk_id",
         F.col("_c.mm_latitude").alias("centre_latitude"),
@@ -199,8 +231,8 @@ _WINDOW_JOIN = f"""
 _BEARING = """
 CASE WHEN nlat IS NULL OR (mm_latitude = nlat AND mm_longitude = nlon) THEN NULL ELSE
   degrees(atan2(sin(radians(nlon - mm_longitude)) * cos(radians(nlat)),
-    cos(radians(mm_latitude)) * sin(radians(nlat))
-    - sin(radians(mm_latitude)) * cos(radians(nlat)) * cos(radians(nlon - mm_longitude)))) END
+    sin(radians(nlat - mm_latitude))
+    + 2 * sin(radians(mm_latitude)) * cos(radians(nlat)) * pow(sin(radians(nlon - mm_longitude) / 2), 2))) END
 """
 
 _ORDER = "ORDER BY time_second, mm_latitude NULLS FIRST, mm_longitude NULLS FIRST, speed NULLS FIRST"
@@ -208,8 +240,8 @@ _ORDER = "ORDER BY time_second, mm_latitude NULLS FIRST, mm_longitude NULLS FIRS
 # Points of every event's padded window with the heading to the next point.
 EVENT_TRAJECTORIES_SQL = f"""
 SELECT risk_id, ticket_id, time_second, CAST(point_no AS INTEGER) AS point_no, mm_latitude, mm_longitude, speed,
-  CASE WHEN h < 0 THEN h + 360 ELSE h END AS heading
-FROM (
+  CASE WHEN round(h2, 6) >= 360 THEN round(h2, 6) - 360 ELSE round(h2, 6) END AS heading
+FROM (SELECT *, CASE WHEN h < 0 THEN h + 360 ELSE h END AS h2 FROM (
   SELECT *, {_BEARING} AS h FROM (
     SELECT e.risk_id, t.ticket_id, t.time_second, t.mm_latitude, t.mm_longitude, t.speed,
       row_number() OVER (PARTITION BY e.risk_id {_ORDER}) AS point_no,
@@ -218,7 +250,7 @@ FROM (
     {_WINDOW_JOIN}
     WHERE t.mm_latitude <> -99
   ) p
-) q
+) q) r
 """
 
 # Window, sentinel and valid fix counts per event.
