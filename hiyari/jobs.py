@@ -435,3 +435,9 @@ def priority_suggestion(spark: SparkSession, root: str, load_time: str = config.
     rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2)
     reviews, _ = ins.inspection_rows(t.review_files, load_time)
     return pr.priority_suggestion(rows, reviews)
+
+
+def group_round_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2)
+    return dk.group_round_trend(rows, t.tickets, t.drivers)

@@ -264,3 +264,60 @@ SELECT d.cohort_id, d.round_no, d.group_name, COALESCE(f.sections, 0) AS section
   6 + COALESCE(f.sections, 0) + 2 * COALESCE(f.scenes, 0) AS slides
 FROM decks d LEFT JOIN firsts f ON f.cohort_id = d.cohort_id AND f.round_no = d.round_no AND f.group_name = d.group_name
 """
+
+
+def group_round_trend(risk_rows: DataFrame, tickets: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per cohort, discussion group and round: shown events per participating driver and its change.
+
+    Participants are the drivers of the group with a ticket in that round
+    (group read from the driver's tags, as in the risk table).  The change is
+    against the group's previous round that had participants; the window over
+    a group's rounds holds at most one row per round.
+    """
+    groups = drivers.select("user_id", C.group_from_tags("tags").alias("group_name"))
+    taking = (
+        tickets.join(groups, "user_id", "left")
+        .withColumn("group_name", F.coalesce("group_name", F.lit(config.NO_GROUP)))
+        .groupBy("cohort_id", "group_name", "round_no")
+        .agg(F.countDistinct("user_id").alias("participants"))
+    )
+    shown = risk_rows.groupBy("cohort_id", "group_name", "round_no").agg(
+        F.countDistinct("risk_id").alias("events"),
+        F.countDistinct("user_id").alias("drivers_with_events"),
+    )
+    trend = taking.join(shown, ["cohort_id", "group_name", "round_no"], "left").select(
+        "cohort_id", "group_name", "round_no", "participants",
+        F.coalesce("drivers_with_events", F.lit(0)).cast("bigint").alias("drivers_with_events"),
+        F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
+    )
+    trend = trend.withColumn("events_per_driver", F.round(F.col("events") / F.col("participants"), 3))
+    w = Window.partitionBy("cohort_id", "group_name").orderBy("round_no")
+    return trend.withColumn("change", F.round(F.col("events_per_driver") - F.lag("events_per_driver").over(w), 3))
+
+
+# Shown events per participating driver by group and round, with the change from the previous round.
+GROUP_ROUND_TREND_SQL = f"""
+WITH groups AS (
+  SELECT user_id,
+    COALESCE(NULLIF(trim(split_part(replace(replace(tags, '{{', ''), '}}', ''), ',', 2), ' '), ''), '個人') AS group_name
+  FROM drivers
+),
+taking AS (
+  SELECT t.cohort_id, COALESCE(g.group_name, '個人') AS group_name, t.round_no, count(DISTINCT t.user_id) AS participants
+  FROM tickets t LEFT JOIN groups g ON g.user_id = t.user_id GROUP BY ALL
+),
+shown AS (
+  SELECT cohort_id, group_name, round_no, count(DISTINCT risk_id) AS events, count(DISTINCT user_id) AS drivers_with_events
+  FROM ({risk_rows_sql(2, None)}) rt GROUP BY ALL
+),
+trend AS (
+  SELECT t.cohort_id, t.group_name, t.round_no, t.participants,
+    COALESCE(s.drivers_with_events, 0) AS drivers_with_events, COALESCE(s.events, 0) AS events,
+    round(COALESCE(s.events, 0) / t.participants, 3) AS events_per_driver
+  FROM taking t LEFT JOIN shown s
+    ON s.cohort_id = t.cohort_id AND s.group_name = t.group_name AND s.round_no = t.round_no
+)
+SELECT *, round(events_per_driver - lag(events_per_driver) OVER (PARTITION BY cohort_id, group_name ORDER BY round_no), 3)
+  AS change
+FROM trend
+"""
