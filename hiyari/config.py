@@ -1,7 +1,7 @@
 """Default parameters of the review jobs.
 
 All of them can be overridden per call; they live here so that jobs, tests
-and reference SQL agree on one set of values.
+and the SQL statements of job results agree on one set of values.
 """
 
 from __future__ import annotations

@@ -152,3 +152,14 @@ def test_speed_steps(spark):
     speeds = [None, -3.0, 0.0, 2.49, 2.5, 16.0, 29.9, 30.0, 35.0]
     df = spark.createDataFrame([(s,) for s in speeds], "s double")
     assert [r[0] for r in df.select(C.speed_step("s")).collect()] == [None, 0, 0, 0, 1, 6, 11, 11, 11]
+
+
+def test_deck_names_with_and_without_driver_list(spark):
+    groups = spark.createDataFrame([(3, "さくら班", 2)], "cohort_id int, group_name string, round_no int")
+    cohorts = spark.createDataFrame([(3, "南エリア 第1期")], SCHEMAS["cohorts"])
+    plain = decks.file_names(groups, cohorts).first().file_name
+    chosen = decks.file_names(groups, cohorts, user_ids=[12, 5]).first().file_name
+    assert plain == "南エリア 第1期_さくら班_2回目.pptx"
+    assert chosen == "南エリア 第1期_さくら班_2回目_(12, 5).pptx"
+    named = decks.deck_names(groups, "南エリア 第1期", 2).first()
+    assert (named.chart_title, named.file_name) == ("さくら班_2回目", plain)
