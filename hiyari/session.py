@@ -50,7 +50,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "hiyar
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if not _configured_checkpoint_dir(spark):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hiyari-checkpoint-"))
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hiyari-checkpoint-"))
     checkpoint_root(spark)
     return spark
 
