@@ -25,6 +25,7 @@ from hiyari.operators.joins import attach
 from hiyari.operators.ranking import first_appearance
 from hiyari.plans.risk_table import risk_rows_sql
 from hiyari.plans.summaries import latest_round
+from hiyari.plans.trajectories import EVENT_TRAJECTORIES_SQL
 
 DECK_KEYS = ["cohort_id", "round_no", "group_name"]
 
@@ -189,3 +190,16 @@ RISK_SECTIONS_SQL = f"""
 SELECT group_name, section_no, risk_name, count(*) AS scenes FROM ({_DEFAULT_SCENES_SQL}) s
 GROUP BY group_name, section_no, risk_name
 """
+
+# Map centre and moving-point count of every scene of the default cohort's latest round.
+SCENE_MAP_LAYERS_SQL = f"""
+WITH sc AS (SELECT * FROM ({_DEFAULT_SCENES_SQL}) s),
+centres AS (SELECT risk_id, min(mm_latitude) AS centre_latitude, min(mm_longitude) AS centre_longitude
+            FROM sc GROUP BY risk_id),
+points AS (SELECT risk_id, count(*) FILTER (WHERE heading IS NOT NULL) AS n_points
+           FROM ({EVENT_TRAJECTORIES_SQL}) tr WHERE risk_id IN (SELECT risk_id FROM sc) GROUP BY risk_id)
+SELECT g.group_name, g.risk_id, c.centre_latitude, c.centre_longitude, CAST(COALESCE(p.n_points, 0) AS INTEGER) AS n_points
+FROM (SELECT DISTINCT group_name, risk_id FROM sc) g
+JOIN centres c ON c.risk_id = g.risk_id
+LEFT JOIN points p ON p.risk_id = g.risk_id
+"""

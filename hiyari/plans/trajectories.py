@@ -126,7 +126,9 @@ def map_layers(risk_rows: DataFrame, events: DataFrame, timeline: DataFrame, pad
     the layer.  Both windows and both aggregations are keyed by ``risk_id``,
     so after the trajectory's own shuffle no further exchange is needed.
     """
-    centres = risk_rows.groupBy("risk_id").agg(F.min(F.struct("mm_latitude", "mm_longitude")).alias("_c"))
+    centres = risk_rows.groupBy("risk_id").agg(
+        F.struct(F.min("mm_latitude").alias("mm_latitude"), F.min("mm_longitude").alias("mm_longitude")).alias("_c")
+    )
     chosen = events.join(centres.select("risk_id"), "risk_id", "left_semi")
     moving = moving_points(event_trajectories(chosen, timeline, pad_seconds))
     w = Window.partitionBy("risk_id").orderBy("point_no")

@@ -23,7 +23,8 @@ def test_map_layers_equal_composed_jobs(spark, data_root):
     ).select("risk_id", F.transform("p", lambda x: F.struct(x["speed_step"], x["segments"])).alias("polylines"))
     ends = trajectories.trajectory_endpoints(traj)
     want = (
-        rows.groupBy("risk_id").agg(F.min(F.struct("mm_latitude", "mm_longitude")).alias("c"))
+        rows.groupBy("risk_id").agg(F.struct(F.min("mm_latitude").alias("mm_latitude"),
+                                             F.min("mm_longitude").alias("mm_longitude")).alias("c"))
         .join(n_points, "risk_id", "left").join(polylines, "risk_id", "left").join(ends, "risk_id", "left")
         .select(
             "risk_id", "c.mm_latitude", "c.mm_longitude", F.coalesce("n", F.lit(0)), "polylines",
