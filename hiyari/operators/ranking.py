@@ -1,11 +1,12 @@
 """Ranks and positions.
 
 ``rank_ascending`` computes SQL ``rank()`` (ties share a rank, gaps follow)
-without sorting every row of a group in one task: rows are first collapsed to
-one row per distinct (group, value) with its multiplicity, ranks come from a
-running sum over those, and the ranks are joined back on (group, value).
-Catalyst pre-aggregates map-side, and the join-back key includes the value, so
-even a group holding a large share of the rows is spread over many tasks.
+without sorting a group in one task: rows are collapsed to one row per
+distinct (group, value) with its multiplicity, ranks come from a distributed
+prefix sum over those (``prefix_sum``), and the ranks are joined back on
+(group, value).  Catalyst pre-aggregates map-side, and both the prefix sum and
+the join-back spread a group holding a large share of the rows over many
+tasks.  ``ordinal`` numbers rows the same way.
 
 ``first_appearance`` numbers the distinct values of a column inside a group
 by where each first appears in a given order, again by aggregating first.
@@ -21,6 +22,29 @@ from pyspark.sql import functions as F
 from hiyari.operators.joins import attach
 
 
+def prefix_sum(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], weight: str, out: str
+) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the rows before each row of its group in ``order``.
+
+    Rows are range-partitioned on (group, order), so a group holding a large
+    share of the rows spans several tasks.  Each task sums its own rows; a
+    small table of totals per (group, partition) supplies the offsets that
+    turn partial sums into sums over the whole group.  ``order`` must be a
+    total order within a group.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in group]
+    ranged = rows.repartitionByRange(parts, *keys, *order).withColumn("_part", F.spark_partition_id())
+    before = Window.partitionBy(*group, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
+    sizes = ranged.groupBy(*group, "_part").agg(F.sum(weight).alias("_size"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
+    summed = attach(ranged, offsets, [*group, "_part"])
+    return summed.withColumn(out, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")
+
+
 def rank_ascending(rows: DataFrame, group: Sequence[str], value: str, out: str) -> DataFrame:
     """Add ``out`` = 1 + number of rows of the same group with a strictly smaller ``value``.
 
@@ -28,12 +52,8 @@ def rank_ascending(rows: DataFrame, group: Sequence[str], value: str, out: str)
     form groups of their own.
     """
     counts = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = (
-        Window.partitionBy(*group)
-        .orderBy(F.col(value).asc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ranks = counts.withColumn(out, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")).drop("_n")
+    ranks = prefix_sum(counts, group, [F.col(value).asc_nulls_last()], "_n", "_before")
+    ranks = ranks.select(*group, value, (F.col("_before") + 1).cast("int").alias(out))
     return attach(rows, ranks, [*group, value])
 
 
@@ -62,20 +82,10 @@ def first_appearance(
 def ordinal(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], out: str) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its group in ``order``.
 
-    A plain ``row_number`` window would sort a whole group in one task.  Here
-    rows are range-partitioned on (group, order), so a large group spans
-    several tasks; each task numbers its own rows, and a small table of row
-    counts per (group, partition) turns local numbers into global ones.
-    ``order`` should be a total order; ties are numbered arbitrarily.
+    A distributed ``row_number``: a prefix sum of ones over a range
+    partitioning, so no group is numbered in a single task.  ``order`` should
+    be a total order; ties are numbered arbitrarily.
     """
-    keys = [F.col(c) if isinstance(c, str) else c for c in [*group, *order]]
-    spark = rows.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id())
-    local_w = Window.partitionBy(*group, "_part").orderBy(*[k for k in keys[len(group):]])
-    ranged = ranged.withColumn("_local", F.row_number().over(local_w))
-    sizes = ranged.groupBy(*group, "_part").agg(F.max("_local").alias("_size"))
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
-    numbered = attach(ranged, offsets, [*group, "_part"])
-    return numbered.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")
+    sort = [F.col(c) if isinstance(c, str) else c for c in order]
+    numbered = prefix_sum(rows.withColumn("_one", F.lit(1)), group, sort, "_one", "_before")
+    return numbered.withColumn(out, (F.col("_before") + 1).cast("int")).drop("_one", "_before")

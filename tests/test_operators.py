@@ -117,3 +117,22 @@ def test_plans_stay_in_the_jvm_and_prune(spark, data_root):
     risk_plan = jobs.round_counts(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(cohort_id,3)" in risk_plan
     assert "ReadSchema: struct<ticket_id:string,time_second:timestamp_ntz,link_id:bigint>" in risk_plan
+
+
+def test_hot_group_spans_partitions(spark):
+    # One group holds every row, with many ties and some NULLs.
+    values = [None if i % 97 == 0 else float(i % 400) for i in range(6000)]
+    df = spark.createDataFrame([(i, "hot", v) for i, v in enumerate(values)], "id long, g string, v double")
+    ranked = rank_ascending(df, ["g"], "v", "r")
+    parts = df.repartitionByRange(8, "g", F.col("v").asc_nulls_last()).select(F.spark_partition_id()).distinct().count()
+    assert parts > 1
+    present = sorted(v for v in values if v is not None)
+    first = {}
+    for pos, v in enumerate(present):
+        first.setdefault(v, pos + 1)
+    want = {i: (first[v] if v is not None else len(present) + 1) for i, v in enumerate(values)}
+    assert {r.id: r.r for r in ranked.collect()} == want
+    positions = ordinal(df.filter(F.col("v").isNotNull()), ["g"], [F.col("v").asc(), F.col("id").asc()], "p")
+    got = sorted((r.p, r.v, r.id) for r in positions.collect())
+    assert [p for p, _, _ in got] == list(range(1, len(present) + 1))
+    assert [v for _, v, _ in got] == present
