@@ -221,7 +221,7 @@ def _deck_rounds(t: Tables, cohort_id: int, round_no: int | None) -> DataFrame:
     """(cohort_id, round_no) of the decks to build: the given round, else the cohort's latest."""
     cohort = t.risk_events.filter(F.col("cohort_id") == cohort_id)
     if round_no is not None:
-        return dk.round_table(t.spark, cohort, [round_no])
+        return dk.round_table(cohort, [round_no])
     return sm.latest_round(cohort).select("cohort_id", F.col("latest_round").alias("round_no"))
 
 
@@ -314,7 +314,7 @@ def all_cohort_deck_sizes(spark: SparkSession, root: str, rounds=config.ALL_ROUN
     t = _tables(spark, root)
     rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2, materialize_result=True)
     groups = dk.group_list(rows)
-    round_rows = dk.round_table(spark, t.risk_events, rounds)
+    round_rows = dk.round_table(t.risk_events, rounds)
     scenes = ag.scene_rows(rows.filter(F.col("round_no").isin(list(rounds))))
     return dk.deck_sizes(groups, scenes, round_rows).select(
         "cohort_id", "round_no", "group_name", "sections", "scenes", "slides"

@@ -50,7 +50,7 @@ def deck_sizes(groups: DataFrame, scenes: DataFrame, rounds: DataFrame) -> DataF
     return sized.withColumn("slides", F.lit(FIXED_SLIDES) + F.col("sections") + 2 * F.col("scenes"))
 
 
-def round_table(spark, cohort_ids: DataFrame, rounds: Iterable[int]) -> DataFrame:
+def round_table(cohort_ids: DataFrame, rounds: Iterable[int]) -> DataFrame:
     """(cohort_id, round_no) for every cohort in ``cohort_ids`` and every round in ``rounds``."""
     values = F.array(*[F.lit(int(r)) for r in rounds])
     return cohort_ids.select("cohort_id").distinct().select("cohort_id", F.explode(values).alias("round_no"))
