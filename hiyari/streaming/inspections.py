@@ -17,16 +17,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hiyari.plans import inspections
 from hiyari.sources.files import path_exists
 from hiyari.sources.tables import SCHEMAS
 from hiyari.streaming.upsert import BATCH_COLUMN, run_available
 
-SEEN_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
-
-
 class InspectionIngest:
     """foreachBatch handler appending inspection rows under ``state``."""
 
