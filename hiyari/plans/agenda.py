@@ -8,21 +8,22 @@ home rank (both descending), then driver and event id.
 
 Everything is keyed by (cohort_id, round_no, group_name), so one plan builds
 the agendas of every group, round and cohort together.  Sections come from an
-aggregation (``first_appearance``); the scene number is a window over one
-section's scenes, whose size is bounded by the scenes reviewers select.
+aggregation (``first_appearance``); scene numbers from ``ordinal``, a window
+over one section's scenes, or a distributed numbering if a section is
+larger than the window limit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiyari import config
 from hiyari.functions import columns as C
 from hiyari.operators.joins import attach
-from hiyari.operators.ranking import first_appearance
+from hiyari.operators.ranking import first_appearance, ordinal
 from hiyari.plans.risk_table import risk_rows_sql
 from hiyari.plans.summaries import latest_round
 from hiyari.plans.trajectories import EVENT_TRAJECTORIES_SQL
@@ -64,16 +65,16 @@ def scene_rows(risk_rows: DataFrame, version: int = 2) -> DataFrame:
     order = ["user_id", "risk_id", "session_priority"] if version == 2 else ["user_id", "risk_id"]
     sections = first_appearance(scenes, DECK_KEYS, "risk_name", order, "section_no")
     scenes = attach(scenes, sections, [*DECK_KEYS, "risk_name"])
-    w = Window.partitionBy(*DECK_KEYS, "section_no").orderBy(
+    order = [
         F.col("full_name").desc_nulls_last(),
         F.col("location_users").desc_nulls_last(),
         F.col("home_rank").desc_nulls_last(),
         F.col("user_id").asc_nulls_last(),
         F.col("risk_id").asc_nulls_last(),
         F.col("map_link").asc_nulls_last(),
-    )
+    ]
     tone = C.scene_tone("session_priority") if version == 2 else F.lit("worry")
-    return scenes.withColumn("scene_no", F.row_number().over(w)).withColumn("tone", tone)
+    return ordinal(scenes, [*DECK_KEYS, "section_no"], order, "scene_no").withColumn("tone", tone)
 
 
 def scene_agenda(scenes: DataFrame, version: int = 2) -> DataFrame:
