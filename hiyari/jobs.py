@@ -44,16 +44,23 @@ def round_one_drivers(t: Tables, cohort_id: int = config.DEFAULT_COHORT) -> Data
 
 
 def risk_table_v2(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    """Second-version risk table of a cohort.
+
+    Shown and discussion events with driver, tag group, end position, repeat
+    counts, distinct drivers per link and distance from home.
+    """
     t = _tables(spark, root)
     return rt.risk_table(t.risk_events, t.drivers, t.timeline, cohort_id, version=2)
 
 
 def risk_table_v1(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    """First-version risk table of a cohort: shown events with membership-list group and reviewer comment."""
     t = _tables(spark, root)
     return rt.risk_table(t.risk_events, t.drivers, t.timeline, cohort_id, version=1, members=t.group_members)
 
 
 def risk_table_all_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Second-version risk table of every cohort in one run, statistics kept within each cohort."""
     t = _tables(spark, root)
     return rt.risk_table_all_cohorts(t.risk_events, t.drivers, t.timeline).select(
         "cohort_id", "user_id", "round_no", "risk_id", "group_name", "risk_name", "link_id", "session_priority",
@@ -63,6 +70,7 @@ def risk_table_all_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_table_for_drivers(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    """Second-version risk table narrowed, before every statistic, to the cohort's round-one drivers."""
     t = _tables(spark, root)
     table = rt.risk_table(
         t.risk_events, t.drivers, t.timeline, cohort_id, version=2, user_ids=round_one_drivers(t, cohort_id)
@@ -74,132 +82,158 @@ def risk_table_for_drivers(spark: SparkSession, root: str, cohort_id: int = conf
 
 
 def event_end_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Position, link, distance band and map link of every event at its exact end second."""
     t = _tables(spark, root)
     return loc.event_end_positions(t.risk_events, t.timeline)
 
 
 def round_counts(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    """Counted events per driver, risk name and link of a cohort, per round and in total."""
     t = _tables(spark, root)
     return loc.round_counts(t.risk_events, t.timeline, cohort_id)
 
 
 def location_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct drivers and event rows per cohort, risk name and road link."""
     t = _tables(spark, root)
     return loc.location_users(t.risk_events, t.timeline)
 
 
 def approx_location_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct drivers per cohort, risk name and link (HyperLogLog++), exact event rows."""
     t = _tables(spark, root)
     return loc.approx_location_users(t.risk_events, t.timeline)
 
 
 def home_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of each shown event by nearness to home among the driver's events of one risk name and round."""
     t = _tables(spark, root)
     return loc.home_rank(t.risk_events, t.timeline)
 
 
 def distance_band_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Shown events and drivers per cohort, round, risk name and distance-from-home band."""
     t = _tables(spark, root)
     return loc.distance_band_counts(t.risk_events, t.timeline)
 
 
 def repeat_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers repeating the same risk at the same link in two or more rounds."""
     t = _tables(spark, root)
     return loc.repeat_locations(t.risk_events, t.timeline, t.drivers)
 
 
 def unmatched_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose end second matches no GPS fix or several, with the reason."""
     t = _tables(spark, root)
     return loc.unmatched_events(t.risk_events, t.timeline)
 
 
 def top_risk_locations(spark: SparkSession, root: str, k: int = config.TOP_LOCATIONS) -> DataFrame:
+    """The links with the most distinct drivers per cohort and risk name."""
     t = _tables(spark, root)
     return loc.top_risk_locations(loc.location_users(t.risk_events, t.timeline), k)
 
 
 def age_band_scores(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    """Mean score, scored tickets and chart label per round and age band of a cohort."""
     t = _tables(spark, root)
     return sm.age_band_scores(t.tickets, cohort_id)
 
 
 def age_band_score_matrix(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    """Mean score by round with one column per age band, as the age chart shows it."""
     t = _tables(spark, root)
     return sm.age_band_score_matrix(sm.age_band_scores(t.tickets, cohort_id))
 
 
 def approx_round_participants(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct participating drivers and exact tickets per cohort and round."""
     t = _tables(spark, root)
     return sm.approx_round_participants(t.tickets)
 
 
 def cohort_users(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, rounds=config.ALL_ROUNDS) -> DataFrame:
+    """Drivers of a cohort in the chosen rounds with their position in id order (the driver picker)."""
     t = _tables(spark, root)
     return sm.cohort_users(t.tickets, cohort_id, rounds)
 
 
 def lookup_cohort(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Lowest cohort id and number of ids per cohort name."""
     t = _tables(spark, root)
     return sm.lookup_cohort(t.cohorts, name)
 
 
 def driver_groups_from_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Discussion group of every driver read from the tag text."""
     t = _tables(spark, root)
     return sm.driver_groups_from_tags(t.drivers)
 
 
 def ambiguous_memberships(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers listed several times or with a blank group in the membership list."""
     t = _tables(spark, root)
     return sm.ambiguous_memberships(t.group_members)
 
 
 def cohort_risk_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events, drivers and tickets per cohort, round, risk name and visibility status."""
     t = _tables(spark, root)
     return sm.cohort_risk_counts(t.risk_events)
 
 
 def latest_round(spark: SparkSession, root: str) -> DataFrame:
+    """Highest round among each cohort's shown events."""
     t = _tables(spark, root)
     return sm.latest_round(t.risk_events)
 
 
 def positive_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Good-behaviour label and event count of every risk name."""
     t = _tables(spark, root)
     return sm.positive_labels(t.risk_events)
 
 
 def event_trajectories(spark: SparkSession, root: str, pad_seconds: int = config.PAD_SECONDS) -> DataFrame:
+    """Map-matched points of every event's padded window with the heading to the next point."""
     t = _tables(spark, root)
     return tr.event_trajectories(t.risk_events, t.timeline, pad_seconds)
 
 
 def padded_event_points(spark: SparkSession, root: str, pad_seconds: int = config.PAD_SECONDS) -> DataFrame:
+    """Fixes in each event's padded window: all, sentinel and valid."""
     t = _tables(spark, root)
     return tr.padded_event_points(t.risk_events, t.timeline, pad_seconds)
 
 
 def trajectory_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Speed-binned segments between consecutive moving points of every event."""
     t = _tables(spark, root)
     return tr.trajectory_segments(tr.event_trajectories(t.risk_events, t.timeline))
 
 
 def speed_polylines(spark: SparkSession, root: str) -> DataFrame:
+    """Segments of every event grouped by speed step, in order."""
     t = _tables(spark, root)
     return tr.speed_polylines(tr.trajectory_segments(tr.event_trajectories(t.risk_events, t.timeline)))
 
 
 def trajectory_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """First and last moving point of every event with whole-degree headings."""
     t = _tables(spark, root)
     return tr.trajectory_endpoints(tr.event_trajectories(t.risk_events, t.timeline))
 
 
 def map_layers(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    """Centre, coloured polylines and markers of every event of a cohort's risk table."""
     t = _tables(spark, root)
     rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2, cohort_id=cohort_id, materialize_result=True)
     return tr.map_layers(rows, t.risk_events, t.timeline)
 
 
 def overlapping_event_windows(spark: SparkSession, root: str, pad_seconds: int = config.PAD_SECONDS) -> DataFrame:
+    """Pairs of events of one ticket whose padded windows overlap."""
     t = _tables(spark, root)
     return tr.overlapping_event_windows(t.risk_events, pad_seconds)
 
@@ -226,11 +260,13 @@ def _deck_rounds(t: Tables, cohort_id: int, round_no: int | None) -> DataFrame:
 
 
 def scene_agenda(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    """Ordered, sectioned scenes of a round for every discussion group of a cohort."""
     t = _tables(spark, root)
     return ag.scene_agenda(_round_scenes(t, cohort_id, round_no))
 
 
 def scene_agenda_v1(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    """Scene agenda from the first-version risk table and membership-list groups."""
     t = _tables(spark, root)
     rows = _cohort_rows(t, cohort_id, version=1)
     rows = ag.rounds_or_latest(rows, t.risk_events, None if round_no is None else [round_no])
@@ -238,22 +274,26 @@ def scene_agenda_v1(spark: SparkSession, root: str, cohort_id: int = config.DEFA
 
 
 def scene_agenda_all_rounds(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, rounds=config.ALL_ROUNDS) -> DataFrame:
+    """Scene agendas of several rounds of a cohort in one run."""
     t = _tables(spark, root)
     scenes = ag.scene_rows(ag.rounds_or_latest(_cohort_rows(t, cohort_id), t.risk_events, rounds))
     return scenes.select("round_no", "group_name", "section_no", "risk_name", "scene_no", "risk_id", "tone")
 
 
 def scene_captions(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    """Slide titles and spoken caption of every scene of a round."""
     t = _tables(spark, root)
     return ag.scene_captions(_round_scenes(t, cohort_id, round_no))
 
 
 def risk_sections(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    """Section list of every group's deck for a round."""
     t = _tables(spark, root)
     return ag.risk_sections(_round_scenes(t, cohort_id, round_no)).select("group_name", "section_no", "risk_name", "scenes")
 
 
 def group_list(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    """Discussion groups of a cohort in the order decks are produced."""
     t = _tables(spark, root)
     return dk.group_list(_cohort_rows(t, cohort_id)).select("group_name", "position")
 
@@ -267,12 +307,14 @@ def _decks(t: Tables, cohort_id: int, round_no: int | None) -> tuple[DataFrame,
 
 
 def deck_sizes(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    """Sections, scenes and slide count of every group's deck for a round."""
     t = _tables(spark, root)
     sizes, _ = _decks(t, cohort_id, round_no)
     return sizes.select("group_name", "sections", "scenes", "slides")
 
 
 def deck_names(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None, user_ids=None) -> DataFrame:
+    """Chart title and file name of every group's deck for a round."""
     t = _tables(spark, root)
     groups = dk.group_list(_cohort_rows(t, cohort_id)).join(_deck_rounds(t, cohort_id, round_no), "cohort_id")
     named = dk.file_names(groups, t.cohorts, user_ids)
@@ -281,6 +323,7 @@ def deck_names(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_C
 
 
 def deck_outline(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    """One row per slide of every group's deck for a round."""
     t = _tables(spark, root)
     sizes, scenes = _decks(t, cohort_id, round_no)
     decks = dk.file_names(sizes, t.cohorts)
@@ -290,6 +333,7 @@ def deck_outline(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT
 
 
 def group_risk_matrix(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    """Events per group, risk name and round, risk names ordered by total."""
     t = _tables(spark, root)
     return dk.group_risk_matrix(_cohort_rows(t, cohort_id)).select(
         "group_name", "risk_name", "round1", "round2", "round3", "round4", "round5", "total", "position"
@@ -297,6 +341,7 @@ def group_risk_matrix(spark: SparkSession, root: str, cohort_id: int = config.DE
 
 
 def group_scores(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    """Every group of a cohort with the cohort-wide age-band score rows."""
     t = _tables(spark, root)
     groups = _cohort_rows(t, cohort_id).select("cohort_id", "group_name").distinct()
     scores = sm.age_band_scores(t.tickets, cohort_id).withColumn("cohort_id", F.lit(cohort_id))
@@ -304,6 +349,7 @@ def group_scores(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT
 
 
 def driver_round_summary(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
+    """Per ticket of a cohort: score, age band, shown events, scenes and worst repeat count."""
     t = _tables(spark, root)
     rows = _cohort_rows(t, cohort_id)
     scenes = ag.scene_rows(rows.filter(F.col("round_no").isin(list(config.ALL_ROUNDS))))
@@ -311,6 +357,7 @@ def driver_round_summary(spark: SparkSession, root: str, cohort_id: int = config
 
 
 def all_cohort_deck_sizes(spark: SparkSession, root: str, rounds=config.ALL_ROUNDS) -> DataFrame:
+    """Deck sizes of every cohort, group and round in one run."""
     t = _tables(spark, root)
     rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2, materialize_result=True)
     groups = dk.group_list(rows)
@@ -322,6 +369,7 @@ def all_cohort_deck_sizes(spark: SparkSession, root: str, rounds=config.ALL_ROUN
 
 
 def scene_map_layers(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
+    """Map layer of every scene chosen for a round, with its group."""
     t = _tables(spark, root)
     scenes = _round_scenes(t, cohort_id, round_no)
     layers = tr.map_layers(scenes, t.risk_events, t.timeline)
@@ -330,17 +378,20 @@ def scene_map_layers(spark: SparkSession, root: str, cohort_id: int = config.DEF
 
 
 def ingest_inspections(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
+    """Rows of every valid reviewer file as the 13-column inspections table."""
     t = _tables(spark, root)
     rows, _ = ins.inspection_rows(t.review_files, load_time)
     return rows
 
 
 def inspection_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer file: encoding, header width, records, round token and validity."""
     t = _tables(spark, root)
     return ins.file_audit(t.review_files)
 
 
 def dedupe_inspections(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
+    """Inspection rows loaded more than once collapsed to one, with the earliest load time."""
     t = _tables(spark, root)
     rows, _ = ins.inspection_rows(t.review_files, load_time)
     return ins.dedupe_inspections(rows).select(
@@ -349,6 +400,7 @@ def dedupe_inspections(spark: SparkSession, root: str, load_time: str = config.D
 
 
 def review_coverage(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
+    """Events with review results per cohort and round."""
     t = _tables(spark, root)
     rows, _ = ins.inspection_rows(t.review_files, load_time)
     coverage, _ = ins.review_coverage(rows, t.risk_events)
@@ -356,22 +408,26 @@ def review_coverage(spark: SparkSession, root: str, load_time: str = config.DEFA
 
 
 def review_priority_conflicts(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
+    """Events whose review rows disagree on discussion priority or comment."""
     t = _tables(spark, root)
     rows, _ = ins.inspection_rows(t.review_files, load_time)
     return ins.review_priority_conflicts(rows)
 
 
 def media_keys(spark: SparkSession, root: str, prefix: str = config.MEDIA_PREFIX) -> DataFrame:
+    """Object keys of every event's clip and thumbnail."""
     t = _tables(spark, root)
     return md.media_keys(t.risk_events, prefix)
 
 
 def artifact_catalog(spark: SparkSession, root: str, output_root: str = config.OUTPUT_ROOT) -> DataFrame:
+    """Catalog of produced files with kind, event id and modification time."""
     t = _tables(spark, root)
     return md.artifact_catalog(t.output_files, output_root)
 
 
 def stale_outputs(spark: SparkSession, root: str, output_root: str = config.OUTPUT_ROOT) -> DataFrame:
+    """Produced files of no current event, or empty, for clean-up."""
     t = _tables(spark, root)
     return md.stale_outputs(md.artifact_catalog(t.output_files, output_root), t.risk_events)
 
@@ -384,6 +440,7 @@ def media_worklist(
     spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None,
     output_root: str = config.OUTPUT_ROOT, prefix: str = config.MEDIA_PREFIX,
 ) -> DataFrame:
+    """Maps, resized clips and thumbnails still to produce for a round's scenes."""
     t = _tables(spark, root)
     return md.media_worklist(_scene_assets(t, cohort_id, round_no, prefix), t.output_files, output_root)
 
@@ -392,6 +449,7 @@ def media_scan(
     spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None,
     output_root: str = config.OUTPUT_ROOT, prefix: str = config.MEDIA_PREFIX,
 ) -> DataFrame:
+    """Each scene's produced clip and thumbnail with size and bytes."""
     t = _tables(spark, root)
     return md.media_scan(spark, _scene_assets(t, cohort_id, round_no, prefix), t.output_files, output_root)
 
@@ -407,11 +465,13 @@ def risk_csv_export(spark: SparkSession, root: str, cohort_id: int = config.DEFA
 
 
 def timeline_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per-ticket GPS counters: duplicates, conflicting seconds, sentinels, missing values."""
     t = _tables(spark, root)
     return tl.timeline_quality(t.timeline)
 
 
 def timeline_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One fix per ticket and second where all copies agree (conflicts are left out)."""
     t = _tables(spark, root)
     clean, _ = tl.timeline_dedup(t.timeline)
     return clean
@@ -431,6 +491,7 @@ def build_review_decks(
 
 
 def priority_suggestion(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
+    """Suggested discussion priority for events reviewers left unprioritised."""
     t = _tables(spark, root)
     rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2)
     reviews, _ = ins.inspection_rows(t.review_files, load_time)
@@ -438,6 +499,7 @@ def priority_suggestion(spark: SparkSession, root: str, load_time: str = config.
 
 
 def group_round_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Shown events per participating driver by group and round, with the change between rounds."""
     t = _tables(spark, root)
     rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2)
     return dk.group_round_trend(rows, t.tickets, t.drivers)
