@@ -20,6 +20,9 @@ JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Windows Shift-JIS (windows-31j) is only accepted by the CSV source with this on.
     "spark.sql.legacy.javaCharsets": "true",
+    # A reviewer file with bytes its encoding cannot decode gets replacement
+    # characters instead of failing the load of every other file.
+    "spark.sql.legacy.codingErrorAction": "true",
 }
 
 

@@ -147,3 +147,18 @@ def test_writers(spark, files, tmp_path):
     )
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "coverage")).collect()] == [(1, 1, 1, 1, 6)]
     assert {r.detection_id for r in spark.read.parquet(str(tmp_path / "unknown")).collect()} == {102}
+
+
+def test_undecodable_file_does_not_stop_the_load(spark):
+    # Deliberately corrupted bytes, made up for the test: neither UTF-8 nor valid Shift-JIS.
+    broken = "検知ID,a,b,c,d,e,f,g,h\r\n".encode("cp932") + bytes([0x35, 0x2C, 0xFF, 0xFE]) + b",x,x,x,x,x,x,x\r\n"
+    good = _csv([ROW_A], 9).encode("utf-8")
+    files = spark.createDataFrame(
+        [("/in/c9/r_1_a_b_c.csv", dt.datetime(2025, 5, 2), len(broken), broken),
+         ("/in/c9/r_2_a_b_c.csv", dt.datetime(2025, 5, 2), len(good), good)],
+        SCHEMAS["review_files"],
+    )
+    audit = {r.path: (r.encoding, r.columns, r.valid) for r in inspections.file_audit(files).collect()}
+    assert audit == {"/in/c9/r_1_a_b_c.csv": ("windows-31j", 9, True), "/in/c9/r_2_a_b_c.csv": ("utf-8", 9, True)}
+    rows, _ = inspections.inspection_rows(files, "2025-05-03 08:00:00")
+    assert sorted(r.detection_id for r in rows.collect()) == [5, 101]
