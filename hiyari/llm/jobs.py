@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiyari.llm import repeats
+from hiyari.llm import language_model, quality, repeats
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -19,3 +19,14 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 13 words that an earlier document holds, as counts and a digest."""
     kept = repeats.remove_repeats(_read(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    return quality.quality_verdicts(_read(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of every document by a model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(_read(spark, folder, "documents"), held_out)

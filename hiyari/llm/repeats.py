@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiyari.llm.exchange import PACKED, answer, blocks_of, heard, look_up, pack, reduce_keys
-from hiyari.llm.words import Words, covered, kept_texts, slices, split_words, windows
+from hiyari.llm.words import Words, covered, distinct, kept_texts, slices, split_words, windows
 
 WINDOW_WORDS = 13
 PERIOD = 7
@@ -40,8 +40,8 @@ def _send_anchors(docs: pa.Table, size: int, n_buckets: int) -> pa.Table:
     keys = []
     for part in slices(docs):
         words = split_words(part["text"])
-        keys.append(np.unique(_anchors(words, words.hashes(), size)[1]))
-    keys = np.unique(np.concatenate(keys))
+        keys.append(distinct(_anchors(words, words.hashes(), size)[1]))
+    keys = distinct(np.concatenate(keys))
     return pack(docs["block"][0].as_py(), keys, np.ones(len(keys)), n_buckets)
 
 

@@ -49,6 +49,12 @@ def _powers_of_base(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order."""
+    keys = np.sort(keys)
+    return keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
+
+
 @dataclass
 class Words:
     """Words of several texts, in text order.
@@ -122,10 +128,9 @@ def windows(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np
 
 def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     """Which of n words lie in a window of ``size`` words that begins at one of ``starts``."""
-    change = np.zeros(n + 1, dtype=np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, np.minimum(np.asarray(starts, dtype=np.int64) + size, n), -1)
-    return np.cumsum(change[:-1]) > 0
+    begun = np.cumsum(np.bincount(starts, minlength=n)[:n])
+    begun[size:] -= begun[:-size].copy()
+    return begun > 0
 
 
 def slices(batch: pa.RecordBatch | pa.Table, text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -146,7 +151,7 @@ def kept_texts(words: Words, keep: np.ndarray) -> pa.Array:
     """Each text's kept words joined by one space."""
     byte_change = np.zeros(len(words.data) + 1, dtype=np.int8)
     byte_change[words.start[keep]] += 1
-    np.subtract.at(byte_change, words.end[keep], 1)
+    byte_change[words.end[keep]] -= 1
     kept = np.cumsum(byte_change[:-1], dtype=np.int8).view(bool)
     data = words.data.copy()
     # The white space after a kept word becomes the joining space, unless no kept word follows in its text.
