@@ -37,8 +37,8 @@ FILTER_BYTES = 64 << 20
 MIN_PAIR_COUNT = 2
 """Pairs seen once say little about other texts and are most of all pairs."""
 
-BACKOFF = 20.0
-"""Weight of the single-word estimate, as a number of observations of the word before."""
+WEIGHTS = (0.02, 0.05, 0.1, 0.2, 0.4, 0.6, 0.8)
+"""Candidate shares of the pair estimate; the one that suits the training texts best is taken."""
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,29 +133,48 @@ class PairFilter:
         return mine, out
 
 
+def _mixed(single: np.ndarray, pair: np.ndarray, before: np.ndarray, text: np.ndarray, n_texts: int) -> pa.Array:
+    """Log10 probability of each text for every weight of the pair estimate.
+
+    After a word never seen, only the single-word estimate counts.
+    """
+    out = np.empty((n_texts, len(WEIGHTS)))
+    plain = np.bincount(text, np.log10(single), n_texts)
+    followed = np.bincount(text[before > 0], minlength=n_texts)
+    seen = np.flatnonzero((pair > 0) & (before > 0))
+    ratio = pair[seen] / before[seen] / single[seen]
+    for k, weight in enumerate(WEIGHTS):
+        gain = np.log10(1 + weight / (1 - weight) * ratio)
+        out[:, k] = plain + followed * np.log10(1 - weight) + np.bincount(text[seen], gain, n_texts)
+    return pa.array(out.tolist(), pa.list_(pa.float64()))
+
+
 def _score(docs: pa.Table, answers: pa.Table, pairs: PairFilter, span: tuple[int, int], n_tokens: int, n_words: int) -> pa.Table:
     """Scores of a block's texts over the tokens whose pair belongs to the filter's buckets."""
     known, amounts = heard(answers)
     out = []
     for part in slices(docs):
+        n = part.num_rows
         tokens, text, first = _tokens(split_words(part["text"]))
         count = look_up(tokens, known, amounts)
         single = (count + 1) / (n_tokens + n_words + 1)
         before = np.r_[0, count[:-1]]
         before[first] = look_up(np.array([END]), known, amounts)[0]
-        mine, together = pairs.counts(_pairs(tokens), *span)
-        together = np.minimum(together, np.minimum(before, count))
-        chance = np.log10((together + BACKOFF * single) / (before + BACKOFF))
+        mine, pair = pairs.counts(_pairs(tokens), *span)
+        pair = np.minimum(pair, np.minimum(before, count))
+        # A training text is tried without its own observation of each pair.
+        learned = mine & ~part["held_out"].to_numpy(zero_copy_only=False)[text]
         out.append(
             pa.table(
                 {
                     "doc_id": part["doc_id"],
                     "digest": part["digest"],
                     "held_out": part["held_out"],
-                    "n_tokens": np.bincount(text, minlength=part.num_rows),
-                    "n_known": np.add.reduceat(count > 0, first, dtype=np.int64),
-                    "base_score": np.add.reduceat(np.log10(single), first),
-                    "score": np.add.reduceat(np.where(mine, chance, 0.0), first),
+                    "n_tokens": np.bincount(text, minlength=n),
+                    "n_known": np.bincount(text[count > 0], minlength=n),
+                    "base_score": np.bincount(text, np.log10(single), n),
+                    "scores": _mixed(single[mine], pair[mine], before[mine], text[mine], n),
+                    "trials": _mixed(single[learned], pair[learned] - 1, before[learned] - 1, text[learned], n),
                 }
             )
         )
@@ -163,8 +182,8 @@ def _score(docs: pa.Table, answers: pa.Table, pairs: PairFilter, span: tuple[int
 
 
 SCORES = pa.schema(
-    [("doc_id", pa.int64()), ("digest", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64())]
-    + [("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
+    [("doc_id", pa.int64()), ("digest", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64())]
+    + [("base_score", pa.float64()), ("scores", pa.list_(pa.float64())), ("trials", pa.list_(pa.float64()))]
 )
 
 
@@ -197,20 +216,22 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         pairs = docs.sparkSession.sparkContext.broadcast(PairFilter(n_buckets, [tuple(r) for r in part.collect()]))
         return by_block.cogroup(words.groupBy("block")).applyInArrow(
             lambda rows, known: _score(rows, known, pairs.value, (first, last), n_tokens, n_words),
-            "doc_id long, digest long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
+            "doc_id long, digest long, held_out boolean, n_tokens long, n_known long, "
+            "base_score double, scores array<double>, trials array<double>",
         )
 
     scores = [scored_by(k * n_buckets // passes, (k + 1) * n_buckets // passes) for k in range(passes)]
-    scored = scores[0]
+    scored = materialize(reduce(DataFrame.unionAll, scores))
+    trials = scored.agg(*(F.sum(F.col("trials")[k]) for k in range(len(WEIGHTS)))).first()
+    scored = scored.withColumn("score", F.col("scores")[int(np.argmax([x or 0.0 for x in trials]))])
     if passes > 1:
         # Equal rows have equal scores, so each pass holds as many of them.
-        facts = ["doc_id", "digest", "held_out", "n_tokens", "n_known"]
-        total = reduce(DataFrame.unionAll, scores).groupBy(*facts).agg(
-            F.sum("base_score").alias("base_score"), F.sum("score").alias("score"), F.count("*").alias("rows")
-        )
-        copies = F.col("rows") / passes
-        total = total.withColumns({"base_score": F.col("base_score") / F.col("rows"), "score": F.col("score") / copies})
-        scored = total.withColumn("copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
+        copies = F.count("*") / passes
+        scored = scored.groupBy("doc_id", "digest", "held_out", "n_tokens", "n_known").agg(
+            F.avg("base_score").alias("base_score"),
+            (F.sum("score") / copies).alias("score"),
+            F.sequence(F.lit(1), copies.cast("int")).alias("copies"),
+        ).withColumn("copy", F.explode("copies"))
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(n_tokens)).cast("long").alias("train_tokens"), "base_score", "score"
     )
