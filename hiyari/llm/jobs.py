@@ -8,7 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiyari.llm import language_model, quality, repeats
+from hiyari.llm import language_model, licences, near_duplicates, quality, repeated_lines, repeats, url_rules
+
+
+URL_RULES = [
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -30,3 +39,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score of every document by a model learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_texts(_read(spark, folder, "documents"), held_out)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document under a shingle similarity of 75 percent."""
+    return near_duplicates.near_duplicates(_read(spark, folder, "documents"))
+
+
+def url_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict of ``URL_RULES`` on every page."""
+    return url_rules.judge_urls(_read(spark, folder, "pages"), url_rules.rule_table(spark, URL_RULES))
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences found in each document."""
+    return licences.find_licences(_read(spark, folder, "documents"), licences.template_table(spark, licences.TEMPLATES))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without runs of lines that an earlier document or place already holds."""
+    return repeated_lines.remove_repeated_lines(_read(spark, folder, "documents"))
