@@ -5,10 +5,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiyari.llm import language_model, licences, near_duplicates, quality, repeated_lines, repeats, url_rules
+from hiyari.llm import language_model, licences, near_duplicates, packing, quality, repeated_lines, repeats, url_rules
 
 
 URL_RULES = [
@@ -59,3 +61,10 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without runs of lines that an earlier document or place already holds."""
     return repeated_lines.remove_repeated_lines(_read(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all tokenized documents and their place in sequences of 2,048 ids, with a checksum of their ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_texts(_read(spark, folder, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
