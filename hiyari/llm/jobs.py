@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiyari.llm import language_model, licences, near_duplicates, packing, quality, repeated_lines, repeats, url_rules
+from hiyari.llm import decontamination, language_model, licences, near_duplicates, packing, quality, repeated_lines, repeats, url_rules
 
 
 URL_RULES = [
@@ -68,3 +68,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack_texts(_read(spark, folder, "documents"), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items they hold."""
+    return decontamination.find_contamination(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
