@@ -78,16 +78,20 @@ class Seeds:
         self.keys, self.item = found[place], words.text[place]
         self.place = place - words.first[self.item]
         self.ids, self.sizes = [i for i, _ in items], words.counts
+        # Most windows of a document begin no seed; one look at their first bits tells.
+        self.begins = np.zeros(1 << 24, dtype=bool)
+        self.begins[self.keys >> np.uint64(40)] = True
 
     def compare(self, part: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, int]]:
         """Rows of ``FOUND`` for the items that tiles cover well enough."""
         words = split_words(part["text"])
         found, whole = windows(words, words.hashes(lower=True), MIN_MATCH)
-        first, last = (np.searchsorted(self.keys, found, side=side) for side in ("left", "right"))
+        places = np.flatnonzero(whole & self.begins[found >> np.uint64(40)])
+        first, last = (np.searchsorted(self.keys, found[places], side=side) for side in ("left", "right"))
         shared = defaultdict(list)
-        for at in np.flatnonzero(whole & (first < last)):
+        for at, begin, end in zip(places, first, last, strict=True):
             text = words.text[at]
-            for seed in range(first[at], last[at]):
+            for seed in range(begin, end):
                 shared[text, self.item[seed]].append((int(self.place[seed]), int(at - words.first[text])))
         for (text, item), pairs in shared.items():
             size = int(self.sizes[item])
