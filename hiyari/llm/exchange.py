@@ -31,6 +31,15 @@ def blocks_of(docs: DataFrame, key: Column, text: str = "text") -> tuple[DataFra
     return docs.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks))), size // BUCKET_BYTES + 1
 
 
+def planes(values: np.ndarray) -> bytes:
+    """64-bit values as their first bytes, then their second bytes, and so on.
+
+    Sorted keys and small amounts hardly differ in most of their bytes, so laid
+    out like this they compress well on their way through a shuffle.
+    """
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
 def pack(block: int, keys: np.ndarray, amounts: np.ndarray, n_buckets: int) -> pa.Table:
     """Rows of ``PACKED`` for sorted distinct keys; the high bits of a key name its bucket."""
     edges = np.array([(b << 64) // n_buckets for b in range(n_buckets)], dtype=np.uint64)
@@ -41,15 +50,16 @@ def pack(block: int, keys: np.ndarray, amounts: np.ndarray, n_buckets: int) -> p
         {
             "block": pa.array([block] * len(full), pa.int64()),
             "bucket": pa.array(full, pa.int32()),
-            "keys": pa.array([keys[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
-            "amounts": pa.array([amounts[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
+            "keys": pa.array([planes(keys[cuts[b] : cuts[b + 1]]) for b in full], pa.binary()),
+            "amounts": pa.array([planes(amounts[cuts[b] : cuts[b + 1]]) for b in full], pa.binary()),
         }
     )
 
 
 def unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """All packed values of a binary column, one after the other."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+    """All values that ``planes`` packed into a binary column, one row after the other."""
+    parts = [np.frombuffer(x, np.uint8).reshape(8, -1).T for x in column.to_pylist()]
+    return np.ascontiguousarray(np.concatenate([np.zeros((0, 8), np.uint8), *parts])).view(kind).ravel()
 
 
 def reduce_keys(keys: np.ndarray, amounts: np.ndarray, how: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,8 +92,8 @@ def answer(packed: DataFrame, how: np.ufunc, wanted: Callable[[np.ndarray, np.nd
         out_keys, out_amounts = [], []
         for begin, end in zip(np.r_[0, ends[:-1]], ends, strict=True):
             part = keep[begin:end]
-            out_keys.append(keys[begin:end][part].tobytes())
-            out_amounts.append(total[begin:end][part].tobytes())
+            out_keys.append(planes(keys[begin:end][part]))
+            out_amounts.append(planes(total[begin:end][part]))
         first = np.arange(len(ends)) == 0
         return pa.table(
             {

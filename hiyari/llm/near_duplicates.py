@@ -247,8 +247,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     A-Z lower-cased; with fewer words, the whole sequence is the one shingle;
     without words the set is empty and links to nothing.  Returns a row per
     input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
-    reachable over links, its own included.  Each row is judged by its own
-    text; a null id has no component.  Other columns are ignored.
+    reachable over links, its own included.  Rows with one id are one node; a null
+    id has no component.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     blocks, n_buckets = blocks_of(docs, F.xxhash64("doc_id", F.xxhash64("text")))
@@ -260,7 +260,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "set_a", "set_b"]
     classes = materialize(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("least")))
     possible = sets.where("shingles IS NOT NULL AND doc_id IS NOT NULL")
-    stands = possible.join(classes.withColumnRenamed("least", "doc_id"), ["doc_id", *same], "left_semi").dropDuplicates(["doc_id", *same])
+    stands = possible.join(classes.withColumnRenamed("least", "doc_id"), ["doc_id", *same], "left_semi")
     stands, n_buckets = blocks_of(stands.select("doc_id", "n_shingles", "shingles"), F.xxhash64("doc_id"), "shingles")
     stands = materialize(stands)
     by_block = stands.groupBy("block")
