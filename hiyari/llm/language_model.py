@@ -17,11 +17,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiyari.llm.exchange import PACKED, answer, blocks_of, heard, look_up, pack, reduce_keys, unpack
-from hiyari.llm.words import Words, mix, slices, split_words
+from hiyari.llm.exchange import BLOCK_BYTES, PACKED, answer, blocks_of, heard, look_up, pack, reduce_keys, unpack
+from hiyari.llm.words import Words, distinct, mix, slices, split_words
 from hiyari.operators.materialize import materialize
 
 END = np.uint64(0xE0D0F0A11D0C5)
@@ -53,7 +54,8 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _pairs(tokens: np.ndarray) -> np.ndarray:
     """Key of each token together with the one before it; a text's first token follows an end."""
     before = np.r_[END, tokens[:-1]]
-    return mix(mix(before) ^ tokens)
+    # A filter errs more often than 48 bits do, and the others need not travel.
+    return mix(mix(before) ^ tokens) & np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def _send_words(docs: pa.Table, n_buckets: int) -> pa.Table:
@@ -62,22 +64,22 @@ def _send_words(docs: pa.Table, n_buckets: int) -> pa.Table:
     for part in slices(docs):
         tokens, text, _ = _tokens(split_words(part["text"]))
         learns = ~part["held_out"].to_numpy(zero_copy_only=False)[text]
-        distinct, counts, _ = reduce_keys(tokens, learns.astype(np.int64), np.add)
-        keys.append(distinct)
+        kinds, counts, _ = reduce_keys(tokens, learns.astype(np.int64), np.add)
+        keys.append(kinds)
         amounts.append(counts)
-    distinct, counts, _ = reduce_keys(np.concatenate(keys), np.concatenate(amounts), np.add)
-    return pack(docs["block"][0].as_py(), distinct, counts, n_buckets)
+    kinds, counts, _ = reduce_keys(np.concatenate(keys), np.concatenate(amounts), np.add)
+    return pack(docs["block"][0].as_py(), kinds, counts, n_buckets)
 
 
-def _send_pairs(docs: pa.Table, n_buckets: int) -> pa.Table:
-    """A block's distinct word pairs with their count in its training texts."""
-    keys = [np.zeros(0, np.uint64)]
-    for part in slices(docs):
-        tokens, text, _ = _tokens(split_words(part["text"]))
-        keys.append(_pairs(tokens)[~part["held_out"].to_numpy(zero_copy_only=False)[text]])
-    keys = np.concatenate(keys)
-    distinct, counts, _ = reduce_keys(keys, np.ones(len(keys), np.int64), np.add)
-    return pack(docs["block"][0].as_py(), distinct, counts, n_buckets)
+def _send_counts(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Distinct words (block 0) and word pairs (block 1) of training texts, with their counts."""
+    for batch in batches:
+        for part in slices(batch, limit=BLOCK_BYTES):
+            tokens, text, _ = _tokens(split_words(part["text"]))
+            learns = ~part["held_out"].to_numpy(zero_copy_only=False)[text]
+            for kind, keys in enumerate((tokens, _pairs(tokens))):
+                found, counts, _ = reduce_keys(keys[learns], np.ones(learns.sum(), np.int64), np.add)
+                yield from pack(kind, found, counts, n_buckets).to_batches()
 
 
 def _probes(keys: np.ndarray, level: int, n_bits: np.ndarray) -> Iterator[Callable[[np.ndarray], np.ndarray]]:
@@ -90,8 +92,11 @@ def _probes(keys: np.ndarray, level: int, n_bits: np.ndarray) -> Iterator[Callab
 
 
 def _segment(rows: pa.Table) -> pa.Table:
-    """The filter of one bucket's pairs."""
-    keys, counts, _ = reduce_keys(unpack(rows["keys"], np.uint64), unpack(rows["amounts"], np.int64), np.add)
+    """The filter of one bucket's pairs, and the number of its words and their occurrences."""
+    words, pairs = (rows.filter(pc.equal(rows["block"], kind)) for kind in (0, 1))
+    n_words = len(distinct(unpack(words["keys"], np.uint64)))
+    n_tokens = int(unpack(words["amounts"], np.int64).sum())
+    keys, counts, _ = reduce_keys(unpack(pairs["keys"], np.uint64), unpack(pairs["amounts"], np.int64), np.add)
     often = counts >= MIN_PAIR_COUNT
     keys, levels = keys[often], np.frexp(counts[often].astype(float))[1]
     bits = np.zeros((int(levels.sum()) * BITS_PER_ENTRY // 8 + 1) * 8, dtype=bool)
@@ -99,7 +104,8 @@ def _segment(rows: pa.Table) -> pa.Table:
         stored = keys[levels >= level]
         for probe in _probes(stored, level, np.full(len(stored), len(bits), dtype=np.uint64)):
             bits[probe(slice(None))] = True
-    return pa.table({"bucket": rows["bucket"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+    packed = pa.array([np.packbits(bits).tobytes()], pa.binary())
+    return pa.table({"bucket": rows["bucket"][:1], "bits": packed, "n_words": [n_words], "n_tokens": [n_tokens]})
 
 
 class PairFilter:
@@ -203,16 +209,16 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     words = answer(
         by_block.applyInArrow(lambda rows: _send_words(rows, n_buckets), PACKED), np.add, lambda total, own: total > 0
     )
-    words = materialize(words)
-    n_words, n_tokens = (x or 0 for x in words.agg(F.sum("n_keys"), F.sum("total")).first())
-
-    sent = by_block.applyInArrow(lambda rows: _send_pairs(rows, n_buckets), PACKED)
-    segments = materialize(sent.groupBy("bucket").applyInArrow(_segment, "bucket int, bits binary"))
-    size = segments.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
+    sent = docs.mapInArrow(lambda batches: _send_counts(batches, n_buckets), PACKED)
+    segments = sent.groupBy("bucket").applyInArrow(_segment, "bucket int, bits binary, n_words long, n_tokens long")
+    segments = materialize(segments)
+    size, n_words, n_tokens = (
+        x or 0 for x in segments.agg(F.sum(F.octet_length("bits")), F.sum("n_words"), F.sum("n_tokens")).first()
+    )
     passes = min(n_buckets, size // FILTER_BYTES + 1)
 
     def scored_by(first: int, last: int) -> DataFrame:
-        part = segments.where((F.col("bucket") >= first) & (F.col("bucket") < last))
+        part = segments.where((F.col("bucket") >= first) & (F.col("bucket") < last)).select("bucket", "bits")
         pairs = docs.sparkSession.sparkContext.broadcast(PairFilter(n_buckets, [tuple(r) for r in part.collect()]))
         return by_block.cogroup(words.groupBy("block")).applyInArrow(
             lambda rows, known: _score(rows, known, pairs.value, (first, last), n_tokens, n_words),
