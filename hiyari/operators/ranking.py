@@ -1,17 +1,10 @@
 """Ranks and positions.
 
-``rank_ascending`` computes SQL ``rank()`` (ties share a rank, gaps follow):
-rows are collapsed to one row per distinct (group, value) with its
-multiplicity, ranks come from a running sum over those, and the ranks are
-joined back on (group, value) — a join whose key includes the value, so a hot
-group is spread over many tasks.  ``ordinal`` numbers rows.  Both check the
-size of the largest group first, the way a broadcast is checked: groups under
-the window limit are ordered with a plain window, larger ones with
-``prefix_sum``, a range-partitioned running sum that never puts one group in
-one task.
-
-``first_appearance`` numbers the distinct values of a column inside a group
-by where each first appears in a given order, again by aggregating first.
+``rank_ascending`` is SQL ``rank()``: ties share a rank and gaps follow.
+``ordinal`` numbers the rows of a group of any size with ``prefix_sum``, a
+range-partitioned running sum that never puts one group in one task.
+``first_appearance`` numbers the distinct values of a column inside a group by
+where each first appears in a given order, aggregating first.
 """
 
 from __future__ import annotations
@@ -22,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiyari.operators.joins import attach
+from hiyari.operators.materialize import materialize
 
 
 def prefix_sum(
@@ -32,12 +26,15 @@ def prefix_sum(
     Rows are range-partitioned on (group, order), so a group holding a large
     share of the rows spans several tasks.  Each task sums its own rows; a
     small table of totals per (group, partition) supplies the offsets that
-    turn partial sums into sums over the whole group.  ``order`` must be a
-    total order within a group.
+    turn partial sums into sums over the whole group.  The partitioned rows are
+    materialised before the totals are taken: range boundaries come from a
+    sample, so a second evaluation could put rows elsewhere.  ``order`` must be
+    a total order within a group.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group]
     ranged = rows.repartitionByRange(parts, *keys, *order).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(ranged)
     before = Window.partitionBy(*group, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
     sizes = ranged.groupBy(*group, "_part").agg(F.sum(weight).alias("_size"))
@@ -47,45 +44,14 @@ def prefix_sum(
     return summed.withColumn(out, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")
 
 
-# Largest group, in rows, that one task may order with a plain window; larger
-# groups take the distributed prefix sum.  Settable per session.
-WINDOW_ROWS_SETTING = "hiyari.ranking.maxWindowRows"
-DEFAULT_WINDOW_ROWS = 2_000_000
-
-
-def _largest_group(rows: DataFrame, group: Sequence[str]) -> int:
-    """Row count of the largest group (one small aggregation; a single number reaches the driver)."""
-    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows")) if group else rows.select(F.lit(1).alias("_rows"))
-    largest = sizes.agg(F.max("_rows") if group else F.count(F.lit(1))).first()[0]
-    return int(largest or 0)
-
-
-def _window_limit(rows: DataFrame, limit: int | None) -> int:
-    if limit is not None:
-        return limit
-    return int(rows.sparkSession.conf.get(WINDOW_ROWS_SETTING, str(DEFAULT_WINDOW_ROWS)))
-
-
-def rank_ascending(
-    rows: DataFrame, group: Sequence[str], value: str, out: str, max_window_rows: int | None = None
-) -> DataFrame:
+def rank_ascending(rows: DataFrame, group: Sequence[str], value: str, out: str) -> DataFrame:
     """Add ``out`` = 1 + number of rows of the same group with a strictly smaller ``value``.
 
     NULL values rank after all others and tie with each other; NULL group keys
-    form groups of their own.  Rows are first collapsed to distinct
-    (group, value) with their multiplicity.  When no group has more distinct
-    values than the window limit, a running sum over a window orders each
-    group in one task; otherwise the distributed ``prefix_sum`` is used.
+    form groups of their own.  Each group is ordered in one task, so this is for
+    groups that stay small, such as one driver's events of a risk in a round.
     """
-    counts = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
-    order = [F.col(value).asc_nulls_last()]
-    if _largest_group(counts, group) <= _window_limit(rows, max_window_rows):
-        before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        ranks = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    else:
-        ranks = prefix_sum(counts, group, order, "_n", "_before")
-    ranks = ranks.select(*group, value, (F.col("_before") + 1).cast("int").alias(out))
-    return attach(rows, ranks, [*group, value])
+    return rows.withColumn(out, F.rank().over(Window.partitionBy(*group).orderBy(F.col(value).asc_nulls_last())))
 
 
 def nulls_last_key(*cols: str | Column) -> Column:
@@ -110,18 +76,12 @@ def first_appearance(
     return firsts.withColumn(out, F.row_number().over(w)).drop("_first")
 
 
-def ordinal(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], out: str, max_window_rows: int | None = None
-) -> DataFrame:
+def ordinal(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], out: str) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its group in ``order``.
 
-    ``row_number`` over a window when every group fits the window limit,
-    otherwise a prefix sum of ones over a range partitioning, so no large
-    group is numbered in a single task.  ``order`` should be a total order;
-    ties are numbered arbitrarily.
+    A prefix sum of ones, whatever the size of a group.  ``order`` should be a
+    total order; ties are numbered arbitrarily.
     """
     sort = [F.col(c) if isinstance(c, str) else c for c in order]
-    if _largest_group(rows, group) <= _window_limit(rows, max_window_rows):
-        return rows.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*sort)))
     numbered = prefix_sum(rows.withColumn("_one", F.lit(1)), group, sort, "_one", "_before")
     return numbered.withColumn(out, (F.col("_before") + 1).cast("int")).drop("_one", "_before")

@@ -20,13 +20,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiyari import config
 from hiyari.functions import columns as C
 from hiyari.operators.joins import attach
 from hiyari.operators.ranking import first_appearance, ordinal
-from hiyari.plans.risk_table import risk_rows_sql
 from hiyari.plans.summaries import latest_round
-from hiyari.plans.trajectories import EVENT_TRAJECTORIES_SQL
 
 DECK_KEYS = ["cohort_id", "round_no", "group_name"]
 
@@ -106,101 +103,3 @@ def scene_captions(scenes: DataFrame) -> DataFrame:
 def risk_sections(scenes: DataFrame) -> DataFrame:
     """Section list of each deck: risk name and number of scenes, in section order."""
     return scenes.groupBy(*DECK_KEYS, "section_no", "risk_name").agg(F.count(F.lit(1)).alias("scenes"))
-
-
-def scene_rows_sql(version: int, cohort: int, rounds_sql: str) -> str:
-    """SQL of the scenes of one cohort in the rounds selected by ``rounds_sql``, numbered like ``scene_rows``."""
-    prio = "AND session_priority < 3" if version == 2 else ""
-    order = "user_id NULLS LAST, risk_id NULLS LAST" + (", session_priority NULLS LAST" if version == 2 else "")
-    tone = (
-        "CASE session_priority WHEN 0 THEN 'happy' WHEN 1 THEN 'worry' WHEN 2 THEN 'little_bad' END"
-        if version == 2 else "'worry'"
-    )
-    return f"""
-WITH rt AS ({risk_rows_sql(version, cohort)}),
-sc AS (SELECT * FROM rt WHERE round_no IN ({rounds_sql}) AND comment IS NOT NULL {prio}),
-firsts AS (
-  SELECT round_no, group_name, risk_name, min(rn) AS first_rn FROM (
-    SELECT *, row_number() OVER (PARTITION BY round_no, group_name ORDER BY {order}) AS rn FROM sc
-  ) o GROUP BY round_no, group_name, risk_name
-),
-sections AS (
-  SELECT round_no, group_name, risk_name,
-    CAST(row_number() OVER (PARTITION BY round_no, group_name ORDER BY first_rn) AS INTEGER) AS section_no
-  FROM firsts
-)
-SELECT sc.*, s.section_no,
-  CAST(row_number() OVER (PARTITION BY sc.round_no, sc.group_name, s.section_no
-       ORDER BY full_name DESC NULLS LAST, location_users DESC, home_rank DESC, user_id NULLS LAST,
-                risk_id, map_link NULLS LAST) AS INTEGER) AS scene_no,
-  {tone} AS tone
-FROM sc JOIN sections s
-  ON sc.round_no = s.round_no AND sc.group_name = s.group_name AND sc.risk_name IS NOT DISTINCT FROM s.risk_name
-"""
-
-
-def latest_round_sql(cohort: int) -> str:
-    return f"SELECT max(round_no) FROM risk_events WHERE cohort_id = {cohort} AND visible_status IN (0, 2)"
-
-
-_DEFAULT_SCENES_SQL = scene_rows_sql(2, config.DEFAULT_COHORT, latest_round_sql(config.DEFAULT_COHORT))
-
-# Scenes of the default cohort's latest round, second version.
-SCENE_AGENDA_SQL = f"SELECT {', '.join(SCENE_COLUMNS)} FROM ({_DEFAULT_SCENES_SQL}) a"
-
-# Scenes of the default cohort's latest round, first version.
-SCENE_AGENDA_V1_SQL = (
-    f"SELECT {', '.join(SCENE_V1_COLUMNS)} FROM "
-    f"({scene_rows_sql(1, config.DEFAULT_COHORT, latest_round_sql(config.DEFAULT_COHORT))}) a"
-)
-
-# Scenes of every round of the default cohort.
-SCENE_AGENDA_ALL_ROUNDS_SQL = (
-    "SELECT round_no, group_name, section_no, risk_name, scene_no, risk_id, tone FROM "
-    f"({scene_rows_sql(2, config.DEFAULT_COHORT, ', '.join(str(r) for r in config.ALL_ROUNDS))}) a"
-)
-
-# Titles and caption of every scene of the default cohort's latest round.
-SCENE_CAPTIONS_SQL = f"""
-SELECT group_name, risk_id,
-  COALESCE(full_name, '') || 'さん_' || label || 'の場所_NO:' || CAST(risk_id AS VARCHAR) AS map_title,
-  COALESCE(full_name, '') || 'さん_' || label || '動画_NO:' || CAST(risk_id AS VARCHAR) AS video_title,
-  CASE WHEN session_priority = 0 THEN spoken || 'で' || good || 'がちゃんとできてるシーンを見つけたよ！すごい！'
-       WHEN session_priority IN (1, 2) THEN spoken || 'に' || risk_name || 'を見つけたよ。' || chr(10) || '自宅から'
-         || distance_band || 'の場所で、今まで' || CAST(repeat_count AS VARCHAR) || '回目だね。'
-  END AS caption
-FROM (
-  SELECT *, CASE WHEN session_priority = 0 THEN good ELSE risk_name END AS label,
-    CAST(month(started_at) AS VARCHAR) || '月' || CAST(day(started_at) AS VARCHAR) || '日'
-      || CAST(hour(started_at) AS VARCHAR) || '時' || CAST(minute(started_at) AS VARCHAR) || '分' AS spoken
-  FROM (
-    SELECT *, CASE risk_name
-      WHEN '一時不停止' THEN '一時停止' WHEN '踏切不停止' THEN '踏切の停止'
-      WHEN '巻き込み確認不足' THEN '巻き込み確認' WHEN '左右の安全確認不足' THEN '左右の安全確認'
-      WHEN 'スピード違反' THEN '安全な速度維持' WHEN '脇見' THEN '前方の注視'
-      WHEN '車間距離不保持' THEN '車間距離' WHEN '信号無視' THEN '信号の順守'
-      WHEN '急ブレーキ' THEN '適切なブレーキ操作' WHEN '急加速' THEN '適切な加速操作'
-      WHEN '急ハンドル' THEN '適切なハンドル操作' ELSE '' END AS good
-    FROM ({_DEFAULT_SCENES_SQL}) s
-  ) g
-) c
-"""
-
-# Sections of each group's deck for the default cohort's latest round.
-RISK_SECTIONS_SQL = f"""
-SELECT group_name, section_no, risk_name, count(*) AS scenes FROM ({_DEFAULT_SCENES_SQL}) s
-GROUP BY group_name, section_no, risk_name
-"""
-
-# Map centre and moving-point count of every scene of the default cohort's latest round.
-SCENE_MAP_LAYERS_SQL = f"""
-WITH sc AS (SELECT * FROM ({_DEFAULT_SCENES_SQL}) s),
-centres AS (SELECT risk_id, min(mm_latitude) AS centre_latitude, min(mm_longitude) AS centre_longitude
-            FROM sc GROUP BY risk_id),
-points AS (SELECT risk_id, count(*) FILTER (WHERE heading IS NOT NULL) AS n_points
-           FROM ({EVENT_TRAJECTORIES_SQL}) tr WHERE risk_id IN (SELECT risk_id FROM sc) GROUP BY risk_id)
-SELECT g.group_name, g.risk_id, c.centre_latitude, c.centre_longitude, CAST(COALESCE(p.n_points, 0) AS INTEGER) AS n_points
-FROM (SELECT DISTINCT group_name, risk_id FROM sc) g
-JOIN centres c ON c.risk_id = g.risk_id
-LEFT JOIN points p ON p.risk_id = g.risk_id
-"""

@@ -19,8 +19,6 @@ from hiyari import config
 from hiyari.functions import columns as C
 from hiyari.operators.ranking import first_appearance
 from hiyari.plans import agenda as ag
-from hiyari.plans.risk_table import risk_rows_sql
-from hiyari.plans.summaries import AGE_BAND_SCORES_SQL
 
 FIXED_SLIDES = 6
 
@@ -172,100 +170,6 @@ def driver_round_summary(tickets: DataFrame, risk_rows: DataFrame, scenes: DataF
     )
 
 
-def _rt(cohort) -> str:
-    return risk_rows_sql(2, cohort)
-
-
-_COHORT = config.DEFAULT_COHORT
-_LATEST = ag.latest_round_sql(_COHORT)
-_SCENES = ag.scene_rows_sql(2, _COHORT, _LATEST)
-
-_GROUP_LIST = f"""
-SELECT group_name, CAST(row_number() OVER (ORDER BY first_rn) AS INTEGER) AS position FROM (
-  SELECT group_name, min(rn) AS first_rn FROM (
-    SELECT group_name, row_number() OVER (
-      ORDER BY round_no NULLS LAST, user_id NULLS LAST, risk_id NULLS LAST, session_priority NULLS LAST) AS rn
-    FROM ({_rt(_COHORT)}) rt
-  ) o GROUP BY group_name
-) f
-"""
-
-# Groups of the default cohort in deck order.
-GROUP_LIST_SQL = _GROUP_LIST
-
-# Slide counts of every group's deck for the default cohort's latest round.
-DECK_SIZES_SQL = f"""
-SELECT g.group_name, COALESCE(c.sections, 0) AS sections, COALESCE(c.scenes, 0) AS scenes,
-  6 + COALESCE(c.sections, 0) + 2 * COALESCE(c.scenes, 0) AS slides
-FROM ({_GROUP_LIST}) g LEFT JOIN (
-  SELECT group_name, count(DISTINCT section_no) AS sections, count(*) AS scenes FROM ({_SCENES}) s GROUP BY group_name
-) c ON c.group_name = g.group_name
-"""
-
-# Chart title and file name of each deck of the default cohort's latest round.
-DECK_NAMES_SQL = f"""
-SELECT g.group_name, g.group_name || '_' || CAST(r.r AS VARCHAR) || '回目' AS chart_title,
-  n.name || '_' || g.group_name || '_' || CAST(r.r AS VARCHAR) || '回目.pptx' AS file_name
-FROM ({_GROUP_LIST}) g, ({_LATEST}) AS r(r), (SELECT name FROM cohorts WHERE cohort_id = {_COHORT}) n
-"""
-
-# Events per group, risk name and round of the default cohort, risk names ordered by total.
-GROUP_RISK_MATRIX_SQL = f"""
-SELECT group_name, risk_name, round1, round2, round3, round4, round5,
-  COALESCE(round1, 0) + COALESCE(round2, 0) + COALESCE(round3, 0) + COALESCE(round4, 0) + COALESCE(round5, 0) AS total,
-  CAST(row_number() OVER (PARTITION BY group_name ORDER BY
-    COALESCE(round1, 0) + COALESCE(round2, 0) + COALESCE(round3, 0) + COALESCE(round4, 0) + COALESCE(round5, 0),
-    risk_name) AS INTEGER) AS position
-FROM (
-  SELECT group_name, risk_name,
-    NULLIF(count(*) FILTER (WHERE round_no = 1), 0) AS round1, NULLIF(count(*) FILTER (WHERE round_no = 2), 0) AS round2,
-    NULLIF(count(*) FILTER (WHERE round_no = 3), 0) AS round3, NULLIF(count(*) FILTER (WHERE round_no = 4), 0) AS round4,
-    NULLIF(count(*) FILTER (WHERE round_no = 5), 0) AS round5
-  FROM ({_rt(_COHORT)}) rt
-  WHERE group_name IS NOT NULL AND risk_name IS NOT NULL AND round_no IS NOT NULL
-  GROUP BY group_name, risk_name
-) m
-"""
-
-# Every group of the default cohort with the cohort-wide score summary.
-GROUP_SCORES_SQL = f"""
-SELECT g.group_name, s.round_no, s.age_band, s.avg_score, s.participants, s.score_label
-FROM (SELECT DISTINCT group_name FROM ({_rt(_COHORT)}) rt) g, ({AGE_BAND_SCORES_SQL}) s
-"""
-
-# Per ticket of the default cohort: events, scenes and worst repeat count.
-DRIVER_ROUND_SUMMARY_SQL = f"""
-SELECT t.ticket_id, t.user_id, t.round_no,
-  CASE WHEN t.age <= 74 THEN '74歳以下' WHEN t.age >= 75 THEN '75歳以上' END AS age_band, t.score,
-  COALESCE(e.events, 0) AS events, COALESCE(s.scenes, 0) AS scenes, e.max_repeat
-FROM tickets t
-LEFT JOIN (SELECT user_id, round_no, count(DISTINCT risk_id) AS events, max(repeat_count) AS max_repeat
-           FROM ({_rt(_COHORT)}) rt WHERE user_id IS NOT NULL GROUP BY user_id, round_no) e
-  ON e.user_id = t.user_id AND e.round_no = t.round_no
-LEFT JOIN (SELECT user_id, round_no, count(DISTINCT risk_id) AS scenes
-           FROM ({ag.scene_rows_sql(2, _COHORT, ', '.join(str(r) for r in config.ALL_ROUNDS))}) sc
-           WHERE user_id IS NOT NULL GROUP BY user_id, round_no) s
-  ON s.user_id = t.user_id AND s.round_no = t.round_no
-WHERE t.cohort_id = {_COHORT}
-"""
-
-_ALL_ROUNDS = ", ".join(f"({r})" for r in config.ALL_ROUNDS)
-
-# Deck sizes of every cohort, group and round.
-ALL_COHORT_DECK_SIZES_SQL = f"""
-WITH rt AS ({_rt(None)}),
-groups AS (SELECT DISTINCT cohort_id, group_name FROM rt),
-decks AS (SELECT g.cohort_id, r.round_no, g.group_name FROM groups g, (VALUES {_ALL_ROUNDS}) AS r(round_no)
-          WHERE g.cohort_id IN (SELECT DISTINCT cohort_id FROM risk_events)),
-sc AS (SELECT * FROM rt WHERE comment IS NOT NULL AND session_priority < 3),
-firsts AS (SELECT cohort_id, round_no, group_name, count(DISTINCT risk_name) + count(DISTINCT CASE WHEN risk_name IS NULL THEN 1 END)
-             AS sections, count(*) AS scenes FROM sc GROUP BY ALL)
-SELECT d.cohort_id, d.round_no, d.group_name, COALESCE(f.sections, 0) AS sections, COALESCE(f.scenes, 0) AS scenes,
-  6 + COALESCE(f.sections, 0) + 2 * COALESCE(f.scenes, 0) AS slides
-FROM decks d LEFT JOIN firsts f ON f.cohort_id = d.cohort_id AND f.round_no = d.round_no AND f.group_name = d.group_name
-"""
-
-
 def group_round_trend(risk_rows: DataFrame, tickets: DataFrame, drivers: DataFrame) -> DataFrame:
     """Per cohort, discussion group and round: shown events per participating driver and its change.
 
@@ -293,31 +197,3 @@ def group_round_trend(risk_rows: DataFrame, tickets: DataFrame, drivers: DataFra
     trend = trend.withColumn("events_per_driver", F.round(F.col("events") / F.col("participants"), 3))
     w = Window.partitionBy("cohort_id", "group_name").orderBy("round_no")
     return trend.withColumn("change", F.round(F.col("events_per_driver") - F.lag("events_per_driver").over(w), 3))
-
-
-# Shown events per participating driver by group and round, with the change from the previous round.
-GROUP_ROUND_TREND_SQL = f"""
-WITH groups AS (
-  SELECT user_id,
-    COALESCE(NULLIF(trim(split_part(replace(replace(tags, '{{', ''), '}}', ''), ',', 2), ' '), ''), '個人') AS group_name
-  FROM drivers
-),
-taking AS (
-  SELECT t.cohort_id, COALESCE(g.group_name, '個人') AS group_name, t.round_no, count(DISTINCT t.user_id) AS participants
-  FROM tickets t LEFT JOIN groups g ON g.user_id = t.user_id GROUP BY ALL
-),
-shown AS (
-  SELECT cohort_id, group_name, round_no, count(DISTINCT risk_id) AS events, count(DISTINCT user_id) AS drivers_with_events
-  FROM ({risk_rows_sql(2, None)}) rt GROUP BY ALL
-),
-trend AS (
-  SELECT t.cohort_id, t.group_name, t.round_no, t.participants,
-    COALESCE(s.drivers_with_events, 0) AS drivers_with_events, COALESCE(s.events, 0) AS events,
-    round(COALESCE(s.events, 0) / t.participants, 3) AS events_per_driver
-  FROM taking t LEFT JOIN shown s
-    ON s.cohort_id = t.cohort_id AND s.group_name = t.group_name AND s.round_no = t.round_no
-)
-SELECT *, round(events_per_driver - lag(events_per_driver) OVER (PARTITION BY cohort_id, group_name ORDER BY round_no), 3)
-  AS change
-FROM trend
-"""

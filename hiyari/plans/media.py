@@ -183,18 +183,3 @@ SELECT relative_path, risk_id,
 FROM ({_CATALOG}) c
 WHERE risk_id IS NULL OR risk_id NOT IN (SELECT risk_id FROM risk_events) OR length = 0
 """
-
-# Assets still to produce for the scenes of the default cohort's latest round.
-MEDIA_WORKLIST_SQL = f"""
-WITH ids AS (SELECT DISTINCT risk_id FROM ({agenda.SCENE_AGENDA_SQL}) a),
-keys AS (SELECT k.* FROM ({MEDIA_KEYS_SQL}) k JOIN ids USING (risk_id)),
-assets AS (
-  SELECT risk_id, 'map' AS kind, 'map/' || CAST(risk_id AS VARCHAR) || '.png' AS relative_path,
-         CAST(NULL AS VARCHAR) AS source_key FROM keys
-  UNION ALL
-  SELECT risk_id, 'clip', 'movies/resize/' || CAST(risk_id AS VARCHAR) || '.mp4', movie_key FROM keys
-  UNION ALL
-  SELECT risk_id, 'thumbnail', 'movies/' || CAST(risk_id AS VARCHAR) || '.jpg', thumbnail_key FROM keys
-)
-SELECT * FROM assets WHERE '{config.OUTPUT_ROOT}/' || relative_path NOT IN (SELECT path FROM output_files)
-"""

@@ -124,40 +124,3 @@ def build_review_decks(
     todo.select(*ag.DECK_KEYS, "file_name").write.mode("append").parquet(path("deck_index"))
 
     return summary.select(*SUMMARY_COLUMNS)
-
-
-def _summary_sql(cohort: int, rounds: Iterable[int]) -> str:
-    rounds_list = ", ".join(str(int(r)) for r in rounds)
-    scenes = ag.scene_rows_sql(2, cohort, rounds_list)
-    return f"""
-WITH sc AS ({scenes}),
-groups AS ({dk.GROUP_LIST_SQL}),
-decks AS (SELECT r.round_no, g.group_name FROM groups g, (SELECT unnest([{rounds_list}]) AS round_no) r),
-counts AS (SELECT round_no, group_name, count(DISTINCT section_no) AS sections, count(*) AS scenes
-           FROM sc GROUP BY round_no, group_name),
-keys AS (SELECT m.* FROM ({md.MEDIA_KEYS_SQL}) m WHERE risk_id IN (SELECT risk_id FROM sc)),
-assets AS (
-  SELECT risk_id, 'map/' || CAST(risk_id AS VARCHAR) || '.png' AS relative_path FROM keys
-  UNION ALL SELECT risk_id, 'movies/resize/' || CAST(risk_id AS VARCHAR) || '.mp4' FROM keys
-  UNION ALL SELECT risk_id, 'movies/' || CAST(risk_id AS VARCHAR) || '.jpg' FROM keys
-),
-pending AS (SELECT * FROM assets WHERE '{config.OUTPUT_ROOT}/' || relative_path NOT IN (SELECT path FROM output_files)),
-per_deck AS (
-  SELECT d.round_no, d.group_name, count(*) AS pending_assets
-  FROM (SELECT DISTINCT round_no, group_name, risk_id FROM sc) d JOIN pending p ON p.risk_id = d.risk_id
-  GROUP BY d.round_no, d.group_name
-)
-SELECT d.round_no, d.group_name,
-  (SELECT name FROM cohorts WHERE cohort_id = {cohort}) || '_' || d.group_name || '_' || CAST(d.round_no AS VARCHAR)
-    || '回目.pptx' AS file_name,
-  COALESCE(c.sections, 0) AS sections, COALESCE(c.scenes, 0) AS scenes,
-  6 + COALESCE(c.sections, 0) + 2 * COALESCE(c.scenes, 0) AS slides,
-  COALESCE(p.pending_assets, 0) AS pending_assets
-FROM decks d
-LEFT JOIN counts c ON c.round_no = d.round_no AND c.group_name = d.group_name
-LEFT JOIN per_deck p ON p.round_no = d.round_no AND p.group_name = d.group_name
-"""
-
-
-# Per-deck summary of a first run over every round of the default cohort.
-BUILD_REVIEW_DECKS_SQL = _summary_sql(config.DEFAULT_COHORT, config.ALL_ROUNDS)

@@ -186,75 +186,5 @@ def write_risk_table(table: DataFrame, path: str, partition_by: str | None = Non
     writer.parquet(path)
 
 
-def risk_rows_sql(version: int, cohort: int | None, users_sql: str | None = None) -> str:
-    statuses = ", ".join(str(s) for s in SHOWN_STATUSES[version])
-    cohort_filter = f"AND e.cohort_id = {cohort}" if cohort is not None else ""
-    user_filter = f"AND e.user_id IN ({users_sql})" if users_sql else ""
-    counted = "visible_status IN (0, 1)" if version == 2 else "TRUE"
-    members_join = "LEFT JOIN group_members m ON e.user_id = m.user_id" if version == 1 else ""
-    group_expr = (
-        "COALESCE(NULLIF(m.group_name, ''), '個人')" if version == 1 else
-        "COALESCE(NULLIF(trim(split_part(replace(replace(d.tags, '{', ''), '}', ''), ',', 2), ' '), ''), '個人')"
-    )
-    comment = "NULLIF(e.review_comment, '')" if version == 1 else "NULLIF(e.session_comment, '')"
-    part = "PARTITION BY cohort_id, user_id, risk_name, link_id"
-    return f"""
-WITH j AS (
-  SELECT e.*, d.full_name, {group_expr} AS group_name, {comment} AS comment,
-         t.time_second AS fix_time, t.latitude, t.longitude, t.mm_latitude, t.mm_longitude,
-         t.link_id, t.home_distance
-  FROM risk_events e
-  LEFT JOIN drivers d ON e.user_id = d.user_id
-  {members_join}
-  LEFT JOIN timeline t ON e.ticket_id = t.ticket_id AND e.ended_at = t.time_second
-  WHERE e.visible_status IN ({statuses}) {cohort_filter} {user_filter}
-)
-SELECT cohort_id, user_id, round_no, ticket_id, CAST(fix_time AS DATE) AS event_date, group_name, full_name,
-  risk_name, risk_id,
-  '{config.VIDEO_BASE}' || ticket_id || '?riskEventId=' || CAST(risk_id AS VARCHAR) AS video_link,
-  '{config.MAP_BASE}' || CAST(latitude AS VARCHAR) || ',' || CAST(longitude AS VARCHAR) AS map_link,
-  link_id, session_priority, comment, CAST(NULL AS INTEGER) AS display_priority,
-  count(CASE WHEN round_no = 1 AND {counted} THEN risk_id END) OVER ({part}) AS round1_count,
-  count(CASE WHEN round_no = 2 AND {counted} THEN risk_id END) OVER ({part}) AS round2_count,
-  count(CASE WHEN round_no = 3 AND {counted} THEN risk_id END) OVER ({part}) AS round3_count,
-  count(CASE WHEN round_no = 4 AND {counted} THEN risk_id END) OVER ({part}) AS round4_count,
-  count(CASE WHEN {counted} THEN risk_id END) OVER ({part}) AS repeat_count,
-  count(DISTINCT user_id) OVER (PARTITION BY cohort_id, risk_name, link_id) AS location_users,
-  movie_path, thumbnail_path,
-  CAST(rank() OVER (PARTITION BY cohort_id, user_id, risk_name, round_no
-                    ORDER BY home_distance ASC NULLS LAST) AS INTEGER) AS home_rank,
-  home_distance / 1000.0 AS home_km,
-  CASE WHEN home_distance <= 500 THEN '500m以内' WHEN home_distance <= 1000 THEN '1km以内'
-       WHEN home_distance <= 5000 THEN '5km以内' ELSE '5km以上' END AS distance_band,
-  mm_latitude, mm_longitude, started_at, ended_at
-FROM j
-"""
-
-
-def _project(sql: str, cols: list[str]) -> str:
-    return f"SELECT {', '.join(cols)} FROM ({sql}) AS risk_table"
-
-
-# Second-version risk table of the default cohort.
-RISK_TABLE_V2_SQL = _project(risk_rows_sql(2, config.DEFAULT_COHORT), V2_COLUMNS)
-
-# First-version risk table of the default cohort.
-RISK_TABLE_V1_SQL = _project(risk_rows_sql(1, config.DEFAULT_COHORT), V1_COLUMNS)
-
-# Second-version risk table of every cohort, statistics kept within each cohort.
-RISK_TABLE_ALL_COHORTS_SQL = _project(
-    risk_rows_sql(2, None),
-    ["cohort_id", "user_id", "round_no", "risk_id", "group_name", "risk_name", "link_id", "session_priority",
-     "comment", "round1_count", "round2_count", "round3_count", "round4_count", "repeat_count",
-     "location_users", "home_rank", "home_km", "distance_band"],
-)
-
 # Drivers of the default cohort who took part in round 1: the driver list used by the driver-list table.
 ROUND_ONE_DRIVERS_SQL = f"SELECT user_id FROM tickets WHERE cohort_id = {config.DEFAULT_COHORT} AND round_no = 1"
-
-# Second-version risk table narrowed to the round-one drivers before every statistic.
-RISK_TABLE_FOR_DRIVERS_SQL = _project(
-    risk_rows_sql(2, config.DEFAULT_COHORT, ROUND_ONE_DRIVERS_SQL),
-    ["user_id", "round_no", "risk_id", "risk_name", "link_id", "round1_count", "round2_count", "round3_count",
-     "round4_count", "repeat_count", "location_users", "home_rank", "distance_band"],
-)

@@ -50,8 +50,7 @@ def test_rank_from_multiplicities_equals_sql_rank(spark, rows):
                                "id long, g int, v double")
     want = {r.id: r.r for r in df.withColumn(
         "r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").asc_nulls_last()))).collect()}
-    for limit in (None, 0):
-        assert {r.id: r.r for r in rank_ascending(df, ["g"], "v", "r", max_window_rows=limit).collect()} == want
+    assert {r.id: r.r for r in rank_ascending(df, ["g"], "v", "r").collect()} == want
 
 
 @SETTINGS
@@ -59,8 +58,7 @@ def test_rank_from_multiplicities_equals_sql_rank(spark, rows):
 def test_distributed_positions_equal_row_number(spark, rows):
     df = spark.createDataFrame(rows, "g string, k int") if rows else spark.createDataFrame([], "g string, k int")
     want = {(r.g, r.k): r.p for r in df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy("k"))).collect()}
-    for limit in (None, 0):
-        assert {(r.g, r.k): r.p for r in ordinal(df, ["g"], ["k"], "p", max_window_rows=limit).collect()} == want
+    assert {(r.g, r.k): r.p for r in ordinal(df, ["g"], ["k"], "p").collect()} == want
 
 
 @SETTINGS
@@ -123,7 +121,7 @@ def test_hot_group_spans_partitions(spark):
     # One group holds every row, with many ties and some NULLs.
     values = [None if i % 97 == 0 else float(i % 400) for i in range(6000)]
     df = spark.createDataFrame([(i, "hot", v) for i, v in enumerate(values)], "id long, g string, v double")
-    ranked = rank_ascending(df, ["g"], "v", "r", max_window_rows=100)
+    ranked = rank_ascending(df, ["g"], "v", "r")
     parts = df.repartitionByRange(8, "g", F.col("v").asc_nulls_last()).select(F.spark_partition_id()).distinct().count()
     assert parts > 1
     present = sorted(v for v in values if v is not None)
@@ -132,8 +130,13 @@ def test_hot_group_spans_partitions(spark):
         first.setdefault(v, pos + 1)
     want = {i: (first[v] if v is not None else len(present) + 1) for i, v in enumerate(values)}
     assert {r.id: r.r for r in ranked.collect()} == want
-    positions = ordinal(df.filter(F.col("v").isNotNull()), ["g"], [F.col("v").asc(), F.col("id").asc()], "p",
-                        max_window_rows=100)
+    positions = ordinal(df.filter(F.col("v").isNotNull()), ["g"], [F.col("v").asc(), F.col("id").asc()], "p")
     got = sorted((r.p, r.v, r.id) for r in positions.collect())
     assert [p for p, _, _ in got] == list(range(1, len(present) + 1))
     assert [v for _, v, _ in got] == present
+
+
+def test_ordinal_numbers_one_large_group_like_row_number(spark):
+    rows = spark.range(400_000).select(F.lit(1).alias("g"), F.xxhash64("id").alias("v"), F.concat(F.lit("kept "), "id").alias("other"))
+    want = F.row_number().over(Window.partitionBy("g").orderBy("v"))
+    assert ordinal(rows, ["g"], ["v"], "p").withColumn("want", want).where("p <> want").isEmpty()
