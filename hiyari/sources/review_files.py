@@ -50,22 +50,16 @@ def decoded_text(files: DataFrame) -> DataFrame:
 
 
 def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(2**31 - 1)  # comments may be of any length
     for batch in batches:
-        out_path, out_no, out_n, out_fields = [], [], [], []
         for path, text in zip(batch["path"], batch["text"]):
             if text is None:
                 continue
-            reader = csv.reader(io.StringIO(text, newline=""))
-            number = 0
-            for record in reader:
-                if not record:
-                    continue
-                out_path.append(path)
-                out_no.append(number)
-                out_n.append(len(record))
-                out_fields.append(record)
-                number += 1
-        yield pd.DataFrame({"path": out_path, "record_no": out_no, "n_fields": out_n, "fields": out_fields})
+            records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+            yield pd.DataFrame({
+                "path": [path] * len(records), "record_no": range(len(records)),
+                "n_fields": [len(r) for r in records], "fields": records,
+            })
 
 
 def csv_records(files: DataFrame) -> DataFrame:

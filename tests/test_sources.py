@@ -1,5 +1,6 @@
 """File sources read from folders built here."""
 
+from hiyari.sources import review_files
 from hiyari.functions import columns as C
 from hiyari.plans import inspections, media
 from hiyari.sources import files
@@ -56,3 +57,11 @@ def test_speed_colours_run_green_to_red(spark):
     df = spark.createDataFrame([(None,), (0,), (6,), (11,)], "s int")
     assert [r[0] for r in df.select(C.speed_colour("s")).collect()] == [None, "#008000", "#ffe800", "#ff0000"]
     assert len(C.SPEED_PALETTE) == C.SPEED_STEPS
+
+
+def test_reviewer_file_with_a_very_long_comment(spark):
+    # Made-up file contents: one comment of a million characters beside a short file.
+    files = [("a.csv", f"id,comment\n1,{'x' * 1_000_000}\n".encode()), ("b.csv", b"id,comment\n\n2,short\n")]
+    records = review_files.csv_records(spark.createDataFrame(files, "path string, content binary")).collect()
+    assert sorted((r.path, r.record_no, r.n_fields, len(r.fields[1])) for r in records) == [
+        ("a.csv", 0, 2, 7), ("a.csv", 1, 2, 1_000_000), ("b.csv", 0, 2, 7), ("b.csv", 1, 2, 5)]
