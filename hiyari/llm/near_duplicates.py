@@ -16,6 +16,7 @@ different components are compared, so a group never turns into all its pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 from hiyari.llm.components import components, saved
 from hiyari.llm.exchange import PACKED, answer, blocks_of, heard, look_up, pack, reduce_keys
 from hiyari.llm.words import Words, mix, slices, split_words, windows
-from hiyari.operators.materialize import materialize
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -36,6 +36,9 @@ PERCENT = 75
 MAP_WORDS = 8
 """64-bit words of a parity map."""
 
+SHINGLE_BITS = np.uint64(0xFFFFFFFFFFFF0000)
+"""Two shingles share these 48 bits once in 10^14; the others need not travel."""
+
 SETS = "doc_id long, n_shingles long, set_a long, set_b long, shingles binary"
 
 
@@ -56,7 +59,7 @@ def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
         short = np.flatnonzero(counts == n)
         keys.append(mix(windows(words, hashes, n)[0][words.first[short]] + np.uint64(n)) if len(short) else found[:0])
         texts.append(short)
-    key, text = np.concatenate(keys), np.concatenate(texts)
+    key, text = np.concatenate(keys) & SHINGLE_BITS, np.concatenate(texts)
     order = np.argsort(key)
     order = order[np.argsort(text[order].astype(np.uint16 if len(counts) < 1 << 16 else np.int64), kind="stable")]
     key, text = key[order], text[order]
@@ -90,9 +93,19 @@ def _send_tested(docs: pa.Table, n_buckets: int) -> pa.Table:
     return pack(docs["block"][0].as_py(), keys, counts, n_buckets)
 
 
-def _cut(keys: np.ndarray, n: np.ndarray) -> list[bytes]:
-    ends = np.cumsum(n)
-    return [keys[a:b].tobytes() for a, b in zip(ends - n, ends, strict=True)]
+def _stored(keys: np.ndarray) -> bytes:
+    """Sorted shingles by their first bytes, then their second bytes and so on, without the unused ones."""
+    return keys.view(np.uint8).reshape(-1, 8)[:, 2:].T.tobytes()
+
+
+def _restored(stored: bytes) -> np.ndarray:
+    out = np.zeros((len(stored) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(stored, np.uint8).reshape(6, -1).T
+    return out.view(np.uint64).ravel()
+
+
+def _cut(keys: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    return np.split(keys, np.cumsum(n)[:-1]) if len(n) else []
 
 
 def _sets(docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -106,7 +119,7 @@ def _sets(docs: pa.Table, answers: pa.Table) -> pa.Table:
         sums = [np.r_[np.uint64(0), np.cumsum(x)] for x in (mix(keys), mix(keys ^ np.uint64(0x5851F42D4C957F2D)), common.astype(np.uint64))]
         ends = np.cumsum(n)
         set_a, set_b, hits = (x[ends] - x[ends - n] for x in sums)
-        full = [x if keep else None for x, keep in zip(_cut(keys, n), (hits >= asked) & (n > 0), strict=True)]
+        full = [_stored(x) if keep else None for x, keep in zip(_cut(keys, n), (hits >= asked) & (n > 0), strict=True)]
         out.append(
             pa.table(
                 {
@@ -122,7 +135,7 @@ def _sets(docs: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def _unpacked(sets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(sets["shingles"].to_pylist()), np.uint64), sets["n_shingles"].to_numpy()
+    return np.concatenate([_restored(x) for x in sets["shingles"].to_pylist()]), sets["n_shingles"].to_numpy()
 
 
 def _send_sets(sets: pa.Table, n_buckets: int) -> pa.Table:
@@ -144,42 +157,68 @@ def _rare_first(sets: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarr
     return keys[several], owner[several], place[several], often[several], n
 
 
-def _costs(sets: pa.Table, answers: pa.Table) -> pa.Table:
-    """Per power of two of the set size: pairs to enumerate, and list entries to scan."""
-    _, owner, place, often, n = _rare_first(sets, answers)
-    first = n - _least_common(n)
-    pairs = np.bincount(owner[place < (first + 2)[owner]], minlength=len(n))
-    scans = np.bincount(owner, often * (place < (first + 1)[owner]), len(n)).astype(float)
-    return pa.table({"size_class": np.frexp(n.astype(float))[1].astype(np.int32), "pairs": (pairs * (pairs - 1) // 2).astype(float), "scans": scans})
+LEADS = "doc_id long, n long, lead binary, n_single long, scans double, " + ", ".join(f"map_{k} long" for k in range(MAP_WORDS))
+
 
+def _leads(sets: pa.Table, answers: pa.Table) -> pa.Table:
+    """Each set's first shingles that other sets hold, the list entries they lead to, and its parity map.
 
-def _keys(sets: pa.Table, answers: pa.Table, boundary: int) -> pa.Table:
-    """The keys under which each set meets others, with its parity map."""
-    keys, owner, place, _, n = _rare_first(sets, answers)
+    One of the first n - c + 1 shingles is common to any linked set, and two
+    of the first n - c + 2; ``n_single`` of the ``lead`` belong to the former.
+    """
+    keys, owner, place, often, n = _rare_first(sets, answers)
     first = n - _least_common(n)
-    # A set just below the boundary can link to one above it, and so needs single shingles too.
-    single = (place < (first + 1)[owner]) & (100 * n >= PERCENT * boundary)[owner]
-    out_keys, out_owner = [keys[single]], [owner[single]]
-    light = np.flatnonzero((place < (first + 2)[owner]) & (n < boundary)[owner])
-    step = 1
-    while len(light) > step:
-        one, two = light[:-step], light[step:]
-        same = owner[one] == owner[two]
-        if not same.any():
-            break
-        a, b = keys[one[same]], keys[two[same]]
-        out_keys.append(mix(mix(np.minimum(a, b)) ^ np.maximum(a, b)))
-        out_owner.append(owner[one[same]])
-        step += 1
+    near, single = place < (first + 2)[owner], place < (first + 1)[owner]
     whole, _ = _unpacked(sets)
     bits = np.zeros((len(n), 64 * MAP_WORDS), dtype=np.uint8)
     np.add.at(bits, (np.repeat(np.arange(len(n)), n), (mix(whole) % np.uint64(64 * MAP_WORDS)).astype(np.int64)), 1)
     maps = np.packbits(bits & 1, axis=1).view(np.int64)
-    at = np.concatenate(out_owner)
+    lead = _cut(keys[near], np.bincount(owner[near], minlength=len(n)))
     return pa.table(
-        {"key": np.concatenate(out_keys).view(np.int64), "doc_id": sets["doc_id"].to_numpy()[at], "n": n[at]}
-        | {f"map_{k}": maps[at, k] for k in range(MAP_WORDS)}
+        {
+            "doc_id": sets["doc_id"],
+            "n": n,
+            "lead": pa.array([x.tobytes() for x in lead], pa.binary()),
+            "n_single": np.bincount(owner[single], minlength=len(n)),
+            "scans": np.bincount(owner, often * single, len(n)).astype(float),
+        }
+        | {f"map_{k}": maps[:, k] for k in range(MAP_WORDS)}
+    )
+
+
+def _boundary(leads: DataFrame) -> int:
+    """The set size from which scanning lists costs less than enumerating pairs, by powers of two."""
+    n_lead = F.octet_length("lead") / 8
+    costs = leads.groupBy(F.length(F.bin("n")).alias("size_class")).agg(
+        F.sum(n_lead * (n_lead - 1) / 2).alias("pairs"), F.sum("scans").alias("scans")
     )
+    return 1 << (min((r.size_class for r in costs.where("scans < pairs").collect()), default=40) - 1)
+
+
+def _keys(batches: Iterator[pa.RecordBatch], boundary: int) -> Iterator[pa.RecordBatch]:
+    """The keys under which each set meets others."""
+    for batch in batches:
+        for part in slices(batch, "lead", 1 << 19):
+            n, n_single = part["n"].to_numpy(), part["n_single"].to_numpy()
+            n_lead = pc.binary_length(part["lead"]).to_numpy() // 8
+            keys = np.frombuffer(b"".join(part["lead"].to_pylist()), np.uint64)
+            owner = np.repeat(np.arange(len(n)), n_lead)
+            # A set just below the boundary can link to one above it, and so needs single shingles too.
+            single = (_ranks(n_lead) < n_single[owner]) & (100 * n >= PERCENT * boundary)[owner]
+            out_keys, out_owner = [keys[single]], [owner[single]]
+            light = np.flatnonzero((n < boundary)[owner])
+            for step in range(1, len(light)):
+                one, two = light[:-step], light[step:]
+                same = owner[one] == owner[two]
+                if not same.any():
+                    break
+                a, b = keys[one[same]], keys[two[same]]
+                out_keys.append(mix(mix(np.minimum(a, b)) ^ np.maximum(a, b)))
+                out_owner.append(owner[one[same]])
+            at = np.concatenate(out_owner)
+            yield pa.RecordBatch.from_pydict(
+                {"key": np.concatenate(out_keys).view(np.int64), "doc_id": part["doc_id"].to_numpy()[at], "n": n[at]}
+            )
 
 
 def _may_link(a: str, b: str) -> Column:
@@ -197,45 +236,47 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def common(batches):
         for batch in batches:
             same = [
-                len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+                len(np.intersect1d(_restored(x), _restored(y), assume_unique=True))
                 for x, y in zip(batch["set_a"].to_pylist(), batch["set_b"].to_pylist(), strict=True)
             ]
             same = np.array(same, dtype=np.int64)
-            n = (pc.binary_length(batch["set_a"]).to_numpy() + pc.binary_length(batch["set_b"]).to_numpy()) // 8
+            n = (pc.binary_length(batch["set_a"]).to_numpy() + pc.binary_length(batch["set_b"]).to_numpy()) // 6
             yield batch.select(["a", "b"]).filter(pa.array(100 * same >= PERCENT * (n - same)))
 
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.select("a", "b").join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b").mapInArrow(common, "a long, b long")
+    # A written table has a known size: while the pairs are few, the sets are filtered where they lie.
+    pairs = saved(pairs.select("a", "b"))
+    one, two = (pairs.join(sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")), x) for x in ("a", "b"))
+    return one.join(two, ["a", "b"]).select("a", "b", "set_a", "set_b").mapInArrow(common, "a long, b long")
 
 
-def _still_open(keys: DataFrame, links: DataFrame) -> DataFrame:
-    """``keys`` with each set's component so far, without keys under which only one component meets."""
+def _still_open(keys: DataFrame, links: DataFrame, maps: DataFrame) -> DataFrame:
+    """``keys`` with each set's component so far and its map, without keys under which only one component meets."""
     groups = components(links).withColumnRenamed("node", "doc_id")
     keys = keys.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     several = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return materialize(keys.join(several.select("key"), "key"))
+    return saved(keys.join(several.select("key"), "key").join(maps, ["doc_id", "n"]))
 
 
-def _spanning_links(keys: DataFrame, sets: DataFrame) -> DataFrame:
+def _spanning_links(keys: DataFrame, maps: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that connect the sets meeting under ``keys`` into their components."""
-    maps = ["n", *(f"map_{k}" for k in range(MAP_WORDS))]
     links = sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
     apart = (F.col("x.key") == F.col("y.key")) & _may_link("x", "y")
     known = 0
     for turn in count():
-        met = _still_open(keys, links)
+        met = _still_open(keys, links, maps)
         # One pivot a key; choosing it by hash makes the keys of one group of copies agree on it.
-        first = F.min_by(F.struct("doc_id", "component", *maps), F.xxhash64("doc_id", F.lit(turn)))
+        first = F.min_by(F.struct("doc_id", "component", *maps.drop("doc_id").columns), F.xxhash64("doc_id", F.lit(turn)))
         pivots = met.groupBy("key").agg(first.alias("pivot")).select("key", "pivot.*")
         near = met.alias("x").join(pivots.alias("y"), apart & (F.col("x.component") != F.col("y.component")))
         best = near.groupBy(F.col("x.doc_id").alias("a")).agg(F.min_by("y.doc_id", F.xxhash64("y.doc_id", F.lit(turn))).alias("b"))
         links = saved(links.union(_linked(best, sets)))
         found, known = links.count() - known, links.count()
+        # Components only grow, so a key that is settled stays so.
+        keys = met.select("key", "doc_id", "n")
         if 20 * found <= known:
             break
     # Whatever the pivots left open is compared in full, but never within a component.
-    met = _still_open(keys, links)
+    met = _still_open(keys, links, maps)
     rest = met.alias("x").join(met.alias("y"), apart & (F.col("x.component") < F.col("y.component")))
     return links.union(_linked(rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), sets))
 
@@ -254,25 +295,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     blocks, n_buckets = blocks_of(docs, F.xxhash64("doc_id", F.xxhash64("text")))
     by_block = blocks.groupBy("block")
     shared = answer(by_block.applyInArrow(lambda rows: _send_tested(rows, n_buckets), PACKED), np.add, lambda total, own: total > 1)
-    sets = materialize(by_block.cogroup(shared.groupBy("block")).applyInArrow(_sets, SETS))
+    sets = saved(by_block.cogroup(shared.groupBy("block")).applyInArrow(_sets, SETS))
 
     # Equal sets are one class; its smallest document stands for it.
     same = ["n_shingles", "set_a", "set_b"]
-    classes = materialize(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("least")))
+    classes = saved(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("least")))
     possible = sets.where("shingles IS NOT NULL AND doc_id IS NOT NULL")
-    stands = possible.join(classes.withColumnRenamed("least", "doc_id"), ["doc_id", *same], "left_semi")
-    stands, n_buckets = blocks_of(stands.select("doc_id", "n_shingles", "shingles"), F.xxhash64("doc_id"), "shingles")
-    stands = materialize(stands)
-    by_block = stands.groupBy("block")
-    often = materialize(answer(by_block.applyInArrow(lambda rows: _send_sets(rows, n_buckets), PACKED), np.add, lambda total, own: total > 1))
-    met = by_block.cogroup(often.groupBy("block"))
-    costs = met.applyInArrow(_costs, "size_class int, pairs double, scans double").groupBy("size_class")
-    cheaper = [r.size_class for r in costs.agg(F.sum("pairs").alias("pairs"), F.sum("scans").alias("scans")).collect() if r.scans < r.pairs]
-    boundary = 1 << (min(cheaper, default=40) - 1)
-
-    fields = "key long, doc_id long, n long, " + ", ".join(f"map_{k} long" for k in range(MAP_WORDS))
-    keys = met.applyInArrow(lambda rows, told: _keys(rows, told, boundary), fields)
-    groups = components(_spanning_links(materialize(keys), stands))
+    stands, n_buckets = blocks_of(possible, F.xxhash64("doc_id"), "shingles")
+    stands = stands.join(classes.withColumnRenamed("least", "doc_id"), ["doc_id", *same], "left_semi")
+    by_block = stands.select("block", "doc_id", "n_shingles", "shingles").groupBy("block")
+    often = answer(by_block.applyInArrow(lambda rows: _send_sets(rows, n_buckets), PACKED), np.add, lambda total, own: total > 1)
+    leads = saved(by_block.cogroup(often.groupBy("block")).applyInArrow(_leads, LEADS))
+    boundary = _boundary(leads)
+    keys = leads.select("doc_id", "n", "lead", "n_single").mapInArrow(lambda b: _keys(b, boundary), "key long, doc_id long, n long")
+    maps = leads.drop("lead", "n_single", "scans").distinct()
+    groups = components(_spanning_links(saved(keys), maps, possible.select("doc_id", "shingles")))
     classes = classes.join(groups, classes.least == groups.node, "left").withColumn("found", F.coalesce("component", "least"))
     return sets.join(classes.select(*same, "found"), same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id")).alias("component_id")
