@@ -89,11 +89,7 @@ def map_link(latitude, longitude, base: str = config.MAP_BASE) -> Column:
     return F.concat(F.lit(base), _c(latitude).cast("string"), F.lit(","), _c(longitude).cast("string"))
 
 
-# Decimal places kept in headings (1e-6 degree is about 0.1 m of arc at 10 km).
-HEADING_DECIMALS = 6
-
-
-def bearing(lat1, lon1, lat2, lon2, decimals: int | None = HEADING_DECIMALS) -> Column:
+def bearing(lat1, lon1, lat2, lon2) -> Column:
     """Initial great-circle bearing from point 1 to point 2 in degrees, in [0, 360).
 
     atan2(sin dLon cos lat2, cos lat1 sin lat2 - sin lat1 cos lat2 cos dLon),
@@ -101,7 +97,7 @@ def bearing(lat1, lon1, lat2, lon2, decimals: int | None = HEADING_DECIMALS) ->
     sin^2(dLon / 2): the same value without the cancellation between two
     nearly equal products that points a few metres apart suffer from.
     NULL when point 2 is missing or equal to point 1 (a standing car has no
-    heading).  Rounded to ``decimals`` places unless that is None.
+    heading).
     """
     p1, p2 = F.radians(_c(lat1)), F.radians(_c(lat2))
     dlon = F.radians(_c(lon2) - _c(lon1))
@@ -110,9 +106,8 @@ def bearing(lat1, lon1, lat2, lon2, decimals: int | None = HEADING_DECIMALS) ->
     x = F.sin(dlat) + F.lit(2.0) * F.sin(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
     deg = F.degrees(F.atan2(y, x))
     deg = F.when(deg < 0, deg + F.lit(360.0)).otherwise(deg)
-    if decimals is not None:
-        deg = F.round(deg, decimals)
-        deg = F.when(deg >= 360, deg - F.lit(360.0)).otherwise(deg)
+    # A tiny negative angle plus 360 is 360 in floating point.
+    deg = F.when(deg >= 360, F.lit(0.0)).otherwise(deg)
     same = (_c(lat1) == _c(lat2)) & (_c(lon1) == _c(lon2))
     return F.when(~same, deg)
 

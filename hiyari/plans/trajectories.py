@@ -242,7 +242,7 @@ _ORDER = "ORDER BY time_second, mm_latitude NULLS FIRST, mm_longitude NULLS FIRS
 # Points of every event's padded window with the heading to the next point.
 EVENT_TRAJECTORIES_SQL = f"""
 SELECT risk_id, ticket_id, time_second, CAST(point_no AS INTEGER) AS point_no, mm_latitude, mm_longitude, speed,
-  CASE WHEN round(h2, 6) >= 360 THEN round(h2, 6) - 360 ELSE round(h2, 6) END AS heading
+  CASE WHEN h2 >= 360 THEN 0 ELSE h2 END AS heading
 FROM (SELECT *, CASE WHEN h < 0 THEN h + 360 ELSE h END AS h2 FROM (
   SELECT *, {_BEARING} AS h FROM (
     SELECT e.risk_id, t.ticket_id, t.time_second, t.mm_latitude, t.mm_longitude, t.speed,

@@ -8,12 +8,10 @@ per-cohort report for people, so it is written as one file.
 
 from __future__ import annotations
 
-import codecs
 import glob
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,30 +38,16 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
-_ENCODER = codecs.getincrementalencoder("cp932")
 
+def shift_jis_only(text: Column) -> Column:
+    """Remove every character that does not survive the writer's own encoding.
 
-def _encodable(ch: str) -> bool:
-    try:
-        _ENCODER().encode(ch)
-        return True
-    except UnicodeEncodeError:
-        return False
-
-
-@F.pandas_udf(T.StringType())
-def shift_jis_only(text: pd.Series) -> pd.Series:
-    """Remove every character Windows Shift-JIS cannot encode."""
-    def clean(s):
-        if s is None:
-            return None
-        try:
-            s.encode("cp932")
-            return s
-        except UnicodeEncodeError:
-            return "".join(ch for ch in s if _encodable(ch))
-
-    return text.map(clean)
+    Besides characters without a code, these are the few that Windows Shift-JIS
+    turns into a look-alike, such as the pound sign.
+    """
+    returned = lambda part: F.decode(F.encode(part, ENCODING), ENCODING)
+    kept = F.array_join(F.filter(F.split(text, ""), lambda ch: returned(ch) == ch), "")
+    return F.when(returned(text) == text, text).otherwise(kept)
 
 
 def export_risk_csv(table: DataFrame, path: str, headers: dict[str, str] = RISK_TABLE_HEADERS) -> None:

@@ -69,6 +69,11 @@ def _trajectory_inputs(spark, extra_event=False):
     return _events(spark, events), spark.createDataFrame(fixes, SCHEMAS["timeline"]), at
 
 
+def test_heading_just_under_north_stays_unrounded(spark):
+    almost_north = spark.range(1).select(C.bearing(F.lit(35.0), F.lit(139.0), F.lit(36.0), F.lit(139.0 - 1e-9)).alias("h")).first().h
+    assert 359.9999999 < almost_north < 360
+
+
 @pytest.mark.parametrize("extra_event", [False, True])
 def test_trajectory_headings_segments_and_markers(spark, extra_event):
     ev, tl, at = _trajectory_inputs(spark, extra_event)

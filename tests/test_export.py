@@ -21,8 +21,7 @@ def _cp932_only(text):
 
 def _encodable(ch):
     try:
-        ch.encode("cp932")
-        return True
+        return ch.encode("cp932").decode("cp932") == ch
     except UnicodeEncodeError:
         return False
 
@@ -38,6 +37,7 @@ def test_round_trip_of_made_up_rows(spark):
         (2, "emoji 😀 gone", None, dt.datetime(2025, 4, 7, 7, 40, 0)),
         (3, "", 12.25, None),
         (4, "😀", 1.0, dt.datetime(2025, 4, 7, 7, 41, 0)),
+        (5, "a〜b−c‖d£e～f", None, None),  # only the last sign is one that Windows Shift-JIS gives back
     ]
     df = spark.createDataFrame(rows, schema)
     path = os.path.join(tempfile.mkdtemp(prefix="hiyari-export-"), "risk.csv")
@@ -50,6 +50,7 @@ def test_round_trip_of_made_up_rows(spark):
         2: (2, "emoji  gone", None, dt.datetime(2025, 4, 7, 7, 40, 0)),
         3: (3, None, 12.25, None),
         4: (4, None, 1.0, dt.datetime(2025, 4, 7, 7, 41, 0)),
+        5: (5, "abcde～f", None, None),
     }
 
 
