@@ -176,7 +176,8 @@ def group_round_trend(risk_rows: DataFrame, tickets: DataFrame, drivers: DataFra
     Participants are the drivers of the group with a ticket in that round
     (group read from the driver's tags, as in the risk table).  The change is
     against the group's previous round that had participants; the window over
-    a group's rounds holds at most one row per round.
+    a group's rounds holds at most one row per round.  Events without a driver
+    count for no group.
     """
     groups = drivers.select("user_id", C.group_from_tags("tags").alias("group_name"))
     taking = (
@@ -185,7 +186,7 @@ def group_round_trend(risk_rows: DataFrame, tickets: DataFrame, drivers: DataFra
         .groupBy("cohort_id", "group_name", "round_no")
         .agg(F.countDistinct("user_id").alias("participants"))
     )
-    shown = risk_rows.groupBy("cohort_id", "group_name", "round_no").agg(
+    shown = risk_rows.filter(F.col("user_id").isNotNull()).groupBy("cohort_id", "group_name", "round_no").agg(
         F.countDistinct("risk_id").alias("events"),
         F.countDistinct("user_id").alias("drivers_with_events"),
     )

@@ -168,3 +168,13 @@ def test_deck_names_with_and_without_driver_list(spark):
     assert chosen == "南エリア 第1期_さくら班_2回目_(12, 5).pptx"
     named = decks.deck_names(groups, "南エリア 第1期", 2).first()
     assert (named.chart_title, named.file_name) == ("さくら班_2回目", plain)
+
+
+def test_group_trend_leaves_out_events_without_a_driver(spark):
+    shown = spark.createDataFrame(
+        [(1, "個人", 1, 10, 100), (1, "個人", 1, 11, None)], "cohort_id int, group_name string, round_no int, risk_id long, user_id long"
+    )
+    tickets = spark.createDataFrame([(1, 1, 100), (1, 1, 101)], "cohort_id int, round_no int, user_id long")
+    drivers = spark.createDataFrame([(100, None), (101, None)], "user_id long, tags string")
+    row = decks.group_round_trend(shown, tickets, drivers).first()
+    assert (row.group_name, row.participants, row.events, row.events_per_driver) == ("個人", 2, 1, 0.5)
