@@ -1,60 +1,61 @@
 """Remove runs of lines that an earlier place of the corpus already holds.
 
-The corpus is a sequence of line ids, and every place in it begins a suffix.
-Suffixes are ranked by prefix doubling: the rank over 2h lines comes from the
-rank over h lines at the place itself and h lines further on.  Suffixes of one
-rank form an interval of the suffix array with a common prefix of that many
-lines; its first place is the original, and every later place deletes the
-lines they share.  Overlapping deletions join into maximal runs, so doubling
-can stop once a prefix is as long as the shortest run to remove.
+A run is a sequence of neighbouring lines, blank ones skipped, with at least
+two words in all.  Runs of any length are found without comparing whole runs:
+every one is made of shortest runs, which hold no smaller run, and each of
+these repeats an earlier place too.  A shortest run is one line of two words,
+or a line of one word together with the line before or after it.  So the lines
+to remove are those of the shortest runs whose hash an earlier place has.
 
-Only ranks need to agree, not their order, so a rank is a 64-bit hash.
-Everything runs in Spark's own operators; a line that occurs everywhere costs
-one partial minimum a task.
+Everything runs in Spark's own operators.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DOUBLINGS = 1
-"""The shortest run that is removed has 2 to the power of this many lines."""
+WORD = r"[\p{L}\p{M}\p{N}'’]"
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
-MIN_CHARACTERS = 60
-"""A line this long is a passage of its own and need not be part of a run."""
+SEVERAL_WORDS = rf"{WORD}[^\p{{L}}\p{{M}}\p{{N}}'’]+{WORD}|{UNSPACED}{{2}}|.{{60}}"
+"""Found in lines of two words or more.
 
-
-def _places(ranks: Column, lines: int) -> Column:
-    """Positions and ranks as structs; positions whose prefix leaves the text have no rank."""
-    return F.transform(ranks, lambda rank, i: F.struct(F.lit(lines).alias("lines"), i.alias("position"), rank.alias("rank")))
+Scripts without spaces count by character, and 60 characters are more than a
+word in any script.
+"""
 
 
 def repeated_places(texts: DataFrame) -> DataFrame:
     """Lines (``position`` in a text's lines, from 0) that repeat an earlier place, by ``doc_id`` and ``digest``."""
-    lines = F.split("text", "\n")
-    ranks = F.transform(lines, lambda line: F.when(F.trim(line) != "", F.xxhash64(line)))
-    alone = F.transform(lines, lambda line: F.when(F.length(line) >= MIN_CHARACTERS, F.xxhash64(line)))
-    for k in range(DOUBLINGS):
-        ahead = F.slice(ranks, (1 << k) + 1, F.greatest(F.size(ranks) - (1 << k), F.lit(0)))
-        ranks = F.zip_with(ranks, ahead, lambda a, b: F.when(a.isNotNull() & b.isNotNull(), F.xxhash64(a, b)))
-    places = texts.select("doc_id", "digest", F.inline(F.concat(_places(alone, 1), _places(ranks, 1 << DOUBLINGS))))
-    places = places.where("rank IS NOT NULL")
+    lines = F.transform(
+        F.split("text", "\n"),
+        lambda line, i: F.struct(
+            i.alias("position"), i.alias("last"), F.when(line.rlike(r"\S"), F.xxhash64(line)).alias("rank"), line.rlike(SEVERAL_WORDS).alias("whole")
+        ),
+    )
+    texts = texts.select("doc_id", "digest", F.filter(lines, lambda line: line["rank"].isNotNull()).alias("lines"))
+    pairs = F.zip_with(
+        "lines",
+        F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1))),
+        lambda a, b: F.struct(
+            a["position"].alias("position"), b["position"].alias("last"), F.xxhash64(a["rank"], b["rank"]).alias("rank"), (~(a["whole"] & b["whole"])).alias("whole")
+        ),
+    )
+    places = texts.select("doc_id", "digest", F.inline(F.concat("lines", pairs))).where("whole AND last IS NOT NULL").drop("whole")
     place = F.struct("doc_id", "digest", "position")
-    first = places.groupBy("lines", "rank").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    later = places.join(first, ["lines", "rank"]).where(place > F.col("first"))
-    run = F.sequence("position", F.col("position") + F.col("lines") - 1)
-    return later.select("doc_id", "digest", F.explode(run).alias("position")).distinct()
+    first = places.groupBy("rank").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    later = places.join(first, "rank").where(place > F.col("first"))
+    return later.select("doc_id", "digest", F.explode(F.array("position", "last")).alias("position")).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines of runs that an earlier place already holds.
 
     Places are ordered by ``doc_id`` (null first), then by position.  A run has
-    two lines or more, none of them blank, or is one line of
-    ``MIN_CHARACTERS`` or more.  All columns and rows stay; a text that loses
-    every line is empty, a null text stays null.  Rows equal in id and text
-    count as one and are treated alike.
+    two words or more; blank lines neither end it nor are removed.  All columns
+    and rows stay; a text that loses every line is empty, a null text stays
+    null.  Rows equal in id and text count as one and are treated alike.
     """
     keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id"), F.col("text"), F.xxhash64("text").alias("digest"))
     gone = repeated_places(keyed.select("doc_id", "digest", "text"))

@@ -49,17 +49,17 @@ def test_licences(spark):
 
 
 def without_repeats(rows):
-    """The texts without lines of repeated runs, from the definition."""
+    """The texts without lines of repeated runs, trying runs of every length."""
     seen, gone = set(), set()
     for i, text in sorted(rows):
-        lines = (text or "").split("\n")
-        for k, line in enumerate(lines):
-            runs = [(line,)] if len(line) >= 60 else []
-            if line.strip(" ") and k + 1 < len(lines) and lines[k + 1].strip(" "):
-                runs.append((line, lines[k + 1]))
-            for run in runs:
+        lines = [(k, line) for k, line in enumerate((text or "").split("\n")) if line.strip()]
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                places, run = zip(*lines[start:end], strict=True)
+                if len(" ".join(run).split()) < 2:
+                    continue
                 if run in seen:
-                    gone |= {(i, k + j) for j in range(len(run))}
+                    gone |= {(i, k) for k in places}
                 seen.add(run)
     return {i: text if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if (i, k) not in gone) for i, text in rows}
 
@@ -75,3 +75,11 @@ def test_repeated_lines(spark):
     twice = spark.createDataFrame([(None, "x\ny\nz"), (1, "x\ny\nz"), (1, "x\ny\nz")], "doc_id long, text string")
     assert sorted(r.text for r in remove_repeated_lines(twice).collect()) == ["", "", "x\ny\nz"]
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_repeated_lines(spark):
+    verse = "\n\n".join(["Roses", "are red", "\t", "Violets", "blue"])
+    texts = [verse, f"Own start\n{verse}", "All rights reserved.", "Mine\nAll rights reserved.", "Roses", "青い空", "青い空"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in remove_repeated_lines(docs).collect()}
+    assert left == {0: verse.split(), 1: ["Own", "start"], 2: texts[2].split(), 3: ["Mine"], 4: ["Roses"], 5: ["青い空"], 6: []}
