@@ -35,9 +35,6 @@ BITS_PER_ENTRY = 20
 FILTER_BYTES = 64 << 20
 """Largest filter that is broadcast; more pairs make more filters and passes."""
 
-MIN_PAIR_COUNT = 2
-"""Pairs seen once say little about other texts and are most of all pairs."""
-
 WEIGHTS = (0.02, 0.05, 0.1, 0.2, 0.4, 0.6, 0.8)
 """Candidate shares of the pair estimate; the one that suits the training texts best is taken."""
 
@@ -97,8 +94,7 @@ def _segment(rows: pa.Table) -> pa.Table:
     n_words = len(distinct(unpack(words["keys"], np.uint64)))
     n_tokens = int(unpack(words["amounts"], np.int64).sum())
     keys, counts, _ = reduce_keys(unpack(pairs["keys"], np.uint64), unpack(pairs["amounts"], np.int64), np.add)
-    often = counts >= MIN_PAIR_COUNT
-    keys, levels = keys[often], np.frexp(counts[often].astype(float))[1]
+    levels = np.frexp(counts.astype(float))[1]
     bits = np.zeros((int(levels.sum()) * BITS_PER_ENTRY // 8 + 1) * 8, dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         stored = keys[levels >= level]

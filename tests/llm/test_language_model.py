@@ -47,5 +47,13 @@ def test_scores(spark, monkeypatch, filter_bytes):
     assert sum(r.score for r in unseen) > 0.75 * sum(r.base_score for r in unseen)
 
 
+def test_pairs_seen_once_raise_the_score(spark):
+    rows = [(1, "red fox sees blue bird"), (2, "red fox sees blue bird"), (9, "red sees bird blue fox")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") > 1).collect()}
+    assert math.isclose(got[2].base_score, got[9].base_score)
+    assert got[2].score > got[9].score + 0.01
+
+
 def test_empty_table(spark):
     assert language_model.score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).count() == 0
