@@ -7,7 +7,9 @@ minimum covariance determinant, and a document too far from the centre in
 Mahalanobis distance is rejected.  The estimate starts from medians and
 absolute deviations and repeats concentration steps: keep the half of the
 group that is nearest by the current estimate, and estimate again from it.
-Each step is one aggregation over all documents of all groups.
+Each step is one aggregation over all documents of all groups.  A group always
+has its own centre; its scatter is blended with the average scatter of its
+language's groups, which matters less the more documents the group has.
 """
 
 from __future__ import annotations
@@ -39,8 +41,8 @@ PRIOR_WORDS = 100
 FLOORS = (0.06, 0.05, 0.05, 0.05)
 """Smallest scatter of each feature that matters; most groups have no symbols or repeated lines at all."""
 
-MIN_GROUP = 200
-"""A source with fewer documents of a language is judged with the language's other small sources."""
+PRIOR_DOCUMENTS = 100
+"""How many documents the average scatter of a language's groups counts for in the scatter of each."""
 
 STEPS = 5
 """Concentration steps; each lowers the determinant, and it settles within a few."""
@@ -127,32 +129,50 @@ def _inverted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield part.drop(columns="scatter").assign(inverse=list(np.linalg.inv(scatter).reshape(-1, n * n)))
 
 
+def _steadied(groups: DataFrame, values: str, n: int) -> DataFrame:
+    """``groups`` with their ``n`` ``values`` blended with the average of their ``family``, weighted by ``size``."""
+    groups = materialize(groups)
+    # A group's centre comes from its own documents, which costs one of them.
+    others = F.greatest(F.sum(F.col("size") - 1), F.lit(1))
+    average = groups.groupBy("family").agg(F.array(*(F.sum(F.col(values)[i] * F.col("size")) / others for i in range(n))).alias("average"))
+    total = F.col("size") + PRIOR_DOCUMENTS
+    blended = F.zip_with(values, "average", lambda own, usual: (own * F.col("size") + usual * PRIOR_DOCUMENTS) / total)
+    return groups.join(average, "family").withColumn(values, blended)
+
+
 def robust_distances(rows: DataFrame, features: list[str]) -> DataFrame:
     """``rows`` with their squared distance from the robust centre of their ``peers``.
 
-    Adds ``distance`` and ``spread``, the median distance of the group.  Every
+    Adds ``distance`` and ``spread``, the median distance of the group.  Groups
+    of one ``family`` steady each other's scatter and spread.  Every
     concentration step reads all rows; only one small row a group moves on.
     """
     columns = [F.col(f) for f in features]
     n = range(len(columns))
 
-    def measured(scatters: DataFrame) -> DataFrame:
-        model = materialize(scatters.mapInPandas(_inverted, "peers string, centre array<double>, inverse array<double>"))
+    def measured(scatters: DataFrame) -> tuple[DataFrame, DataFrame]:
+        steady = _steadied(scatters, "scatter", len(columns) ** 2).select("peers", "centre", "scatter")
+        model = materialize(steady.mapInPandas(_inverted, "peers string, centre array<double>, inverse array<double>"))
         away = rows.join(model, "peers").withColumn("distance", _distance(columns)).drop("centre", "inverse")
-        return away.join(away.groupBy("peers").agg(F.percentile_approx("distance", 0.5).alias("spread")), "peers")
+        median = F.array(F.percentile_approx("distance", 0.5)).alias("spread")
+        return away, away.groupBy("family", "peers").agg(F.count("*").alias("size"), median)
 
     medians = rows.groupBy("peers").agg(F.array(*(F.percentile_approx(x, 0.5) for x in columns)).alias("centre"))
     deviations = [F.percentile_approx(F.abs(x - F.col("centre")[i]), 0.5) * 1.4826 for i, x in enumerate(columns)]
-    scatters = rows.join(medians, "peers").groupBy("peers", "centre").agg(
+    scatters = rows.join(medians, "peers").groupBy("family", "peers", "centre").agg(
+        F.count("*").alias("size"),
         F.array(*(F.pow(deviations[i], F.lit(2.0)) if i == j else F.lit(0.0) for i in n for j in n)).alias("scatter")
     )
     for _ in range(STEPS):
-        nearest = measured(scatters).where("distance <= spread")
-        scatters = nearest.groupBy("peers").agg(
+        away, spreads = measured(scatters)
+        nearest = away.join(spreads.select("peers", "spread"), "peers").where("distance <= spread[0]")
+        scatters = nearest.groupBy("family", "peers").agg(
+            F.count("*").alias("size"),
             F.array(*(F.avg(x) for x in columns)).alias("centre"),
             F.array(*(F.coalesce(F.covar_pop(columns[i], columns[j]), F.lit(0.0)) for i in n for j in n)).alias("scatter"),
         )
-    return measured(scatters)
+    away, spreads = measured(scatters)
+    return away.join(_steadied(spreads, "spread", 1).select("peers", F.col("spread")[0].alias("spread")), "peers")
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -171,10 +191,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     names = [f"feature_{i}" for i in range(len(FLOORS))]
     judged = rows.where("NOT base_failed").withColumns(dict(zip(names, _features(), strict=True)))
     judged = judged.withColumns({c: F.coalesce(c, F.lit("")) for c in ("lang", "source")})
-    sizes = judged.groupBy("lang", "source").agg(F.count("*").alias("size"))
-    judged = judged.join(sizes, ["lang", "source"]).withColumn(
-        "peers", F.concat_ws("\n", "lang", F.when(F.col("size") >= MIN_GROUP, F.concat(F.lit("from "), "source")))
-    )
+    judged = judged.withColumns({"family": F.col("lang"), "peers": F.concat_ws("\n", "lang", "source")})
     # The nearest half has a smaller scatter than the whole group; the median distance tells by how much.
     scale = F.greatest(F.col("spread") / CHI2_MEDIAN, F.lit(1.0))
     verdicts = robust_distances(judged, names).withColumn("kept", F.col("distance") <= MAX_DISTANCE**2 * scale)

@@ -45,5 +45,14 @@ def test_statistics_and_verdicts(spark):
     assert all(found[i].kept for i in range(500))
 
 
+def test_small_source_has_its_own_centre(spark):
+    rng = random.Random(5)
+    rows = [(i, plain_text(rng, rng.randint(60, 200)), "en", f"prose {i % 20}", None) for i in range(400)]
+    rows += [(1000 + i, " | ".join(plain_text(rng, rng.randint(60, 120)).split()), "en", "tables", None) for i in range(60)]
+    rows += [(2000, " ".join(w + "###" for w in plain_text(rng, 90).split()), "en", "prose 1", None)]
+    got = {r.doc_id: r.kept for r in quality_verdicts(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert [i for i, kept in got.items() if not kept] == [2000]
+
+
 def test_empty_table(spark):
     assert quality_verdicts(spark.createDataFrame([], COLUMNS)).count() == 0
