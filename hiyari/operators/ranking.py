@@ -1,7 +1,7 @@
 """Ranks and positions.
 
-``rank_ascending`` is SQL ``rank()``: ties share a rank and gaps follow.
-``ordinal`` numbers the rows of a group of any size with ``prefix_sum``, a
+``rank_ascending`` is SQL ``rank()``: ties share a rank and gaps follow.  It
+sums the counts of smaller values with ``prefix_sum``.  ``ordinal`` numbers the rows of a group of any size with ``prefix_sum``, a
 range-partitioned running sum that never puts one group in one task.
 ``first_appearance`` numbers the distinct values of a column inside a group by
 where each first appears in a given order, aggregating first.
@@ -48,10 +48,13 @@ def rank_ascending(rows: DataFrame, group: Sequence[str], value: str, out: str)
     """Add ``out`` = 1 + number of rows of the same group with a strictly smaller ``value``.
 
     NULL values rank after all others and tie with each other; NULL group keys
-    form groups of their own.  Each group is ordered in one task, so this is for
-    groups that stay small, such as one driver's events of a risk in a round.
+    form groups of their own.  Rows are counted per distinct value first, and no
+    task orders a whole group, so a group may hold any share of the rows.
     """
-    return rows.withColumn(out, F.rank().over(Window.partitionBy(*group).orderBy(F.col(value).asc_nulls_last())))
+    counts = rows.groupBy(*group, value).agg(F.count("*").alias("_rows"))
+    smaller = prefix_sum(counts, group, [F.col(value).asc_nulls_last()], "_rows", "_smaller")
+    ranks = smaller.select(*group, value, (F.col("_smaller") + 1).cast("int").alias(out))
+    return attach(rows, ranks, [*group, value])
 
 
 def nulls_last_key(*cols: str | Column) -> Column:

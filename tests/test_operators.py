@@ -122,6 +122,7 @@ def test_hot_group_spans_partitions(spark):
     values = [None if i % 97 == 0 else float(i % 400) for i in range(6000)]
     df = spark.createDataFrame([(i, "hot", v) for i, v in enumerate(values)], "id long, g string, v double")
     ranked = rank_ascending(df, ["g"], "v", "r")
+    assert "rank(" not in ranked._jdf.queryExecution().optimizedPlan().toString()
     parts = df.repartitionByRange(8, "g", F.col("v").asc_nulls_last()).select(F.spark_partition_id()).distinct().count()
     assert parts > 1
     present = sorted(v for v in values if v is not None)
