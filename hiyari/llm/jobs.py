@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiyari.llm import decontamination, language_model, licences, near_duplicates, packing, quality, repeated_lines, repeats, url_rules
+from hiyari.llm import decontamination, language_id, language_model, licences, near_duplicates, packing, quality, repeated_lines, repeats, url_rules
 
 
 URL_RULES = [
@@ -73,3 +73,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items they hold."""
     return decontamination.find_contamination(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by a model learned from a sample of three quarters of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return language_id.identify_languages(_read(spark, folder, "documents"), held_out)
