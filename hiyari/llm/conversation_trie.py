@@ -148,7 +148,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, block_
     prefixes = saved(_prefixes(turns))
     nodes = _nodes(prefixes, listed)
     arcs = saved(_tour(nodes))
-    sums = arcs.join(sums_before(arcs.drop("n_children"), ["leaves", "saved"], block_rows).toDF("item", "leaves_before", "saved_before"), "item")
+    before = sums_before(arcs.drop("n_children"), ["leaves", "saved"], block_rows)
+    sums = arcs.join(before.select("item", F.col("leaves").alias("leaves_before"), F.col("saved").alias("saved_before")), "item")
     subtree = sums.groupBy(F.floor(F.col("item") / 2).alias("id")).agg(
         F.max("n_children").alias("n_children"),
         (F.max("leaves_before") - F.min("leaves_before")).alias("n_leaves"),

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiyari.llm import decontamination, language_id, language_model, licences, near_duplicates, packing, quality, repeated_lines, repeats, url_rules
+from hiyari.llm import decontamination, language_id, language_model, licences, near_duplicates, packing, phrases, quality, repeated_lines, repeats, url_rules
 
 
 URL_RULES = [
@@ -79,3 +79,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document by a model learned from a sample of three quarters of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     return language_id.identify_languages(_read(spark, folder, "documents"), held_out)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of two and three words in each language of the documents."""
+    return phrases.mine_phrases(_read(spark, folder, "documents"))

@@ -79,7 +79,12 @@ def test_sums_along_shuffled_lists(spark):
     assert {r.item: r.weight for r in sums_before(links, ["weight"], block_rows=50).collect()} == want
 
 
-def test_a_circle_is_an_error(spark):
-    links = spark.createDataFrame([(1, 2, 0, 1), (2, 3, 0, 1), (3, 1, 0, 1), (4, None, 0, 1)], "item long, next long, home long, weight long")
-    with pytest.raises(Exception, match="circle"):
-        sums_before(links, ["weight"])
+@pytest.mark.parametrize("block_rows", [3, 100])
+def test_a_circle_begins_with_its_smallest_item(spark, block_rows):
+    rows = [(i, i % 9 + 1, 0, 1) for i in range(1, 10)] + [(20, 21, 0, 5), (21, None, 0, 5), (30, 30, 0, 1)]
+    links = spark.createDataFrame(rows, "item long, next long, home long, weight long")
+    got = {r.item: (r.list, r.weight) for r in sums_before(links, ["weight"], block_rows).collect()}
+    firsts = {got[i][0] for i in range(1, 10)}
+    assert len(firsts) == 1
+    assert sorted(got[i][1] for i in range(1, 10)) == list(range(9))
+    assert (got[20], got[21], got[30]) == ((20, 0), (20, 5), (30, 0))
