@@ -16,20 +16,29 @@ from pyspark.sql import functions as F
 from hiyari import config
 from hiyari.plans import agenda as ag
 from hiyari.plans import decks as dk
+from hiyari.plans import erasure as er
 from hiyari.plans import inspections as ins
 from hiyari.plans import locations as loc
 from hiyari.plans import media as md
 from hiyari.plans import priority as pr
+from hiyari.plans import progress as pg
 from hiyari.plans import review_decks as rd
+from hiyari.plans import reviewed_events as rv
 from hiyari.plans import risk_table as rt
 from hiyari.plans import summaries as sm
 from hiyari.plans import timeline as tl
 from hiyari.plans import trajectories as tr
+from hiyari.plans import votes as vt
 from hiyari.session import configure, scratch_path
 from hiyari.sources import export
 from hiyari.sources.tables import Tables
 
 
+def _folder(spark: SparkSession, job: str, out: str | None) -> str:
+    """Where a job writes its tables: ``out``, or a fresh folder under the checkpoint folder."""
+    return out or scratch_path(spark, f"{job}/{uuid.uuid4().hex}")
+
+
 def _tables(spark: SparkSession, root: str) -> Tables:
     configure(spark)
     return Tables(spark, root)
@@ -43,26 +52,33 @@ def round_one_drivers(t: Tables, cohort_id: int = config.DEFAULT_COHORT) -> Data
     )
 
 
-def risk_table_v2(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
-    """Second-version risk table of a cohort.
+def risk_table_v2(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, out: str | None = None) -> DataFrame:
+    """Write the second-version risk table of a cohort, in export order.
 
     Shown and discussion events with driver, tag group, end position, repeat
     counts, distinct drivers per link and distance from home.
     """
     t = _tables(spark, root)
-    return rt.risk_table(t.risk_events, t.drivers, t.timeline, cohort_id, version=2)
+    folder = _folder(spark, "risk_table_v2", out)
+    rt.write_risk_table(rt.risk_table(t.risk_events, t.drivers, t.timeline, cohort_id, version=2), folder)
+    return spark.read.parquet(folder)
 
 
-def risk_table_v1(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
-    """First-version risk table of a cohort: shown events with membership-list group and reviewer comment."""
+def risk_table_v1(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, out: str | None = None) -> DataFrame:
+    """Write the first-version risk table of a cohort: shown events with membership-list group and reviewer comment."""
     t = _tables(spark, root)
-    return rt.risk_table(t.risk_events, t.drivers, t.timeline, cohort_id, version=1, members=t.group_members)
+    folder = _folder(spark, "risk_table_v1", out)
+    table = rt.risk_table(t.risk_events, t.drivers, t.timeline, cohort_id, version=1, members=t.group_members)
+    rt.write_risk_table(table, folder, version=1)
+    return spark.read.parquet(folder)
 
 
-def risk_table_all_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    """Second-version risk table of every cohort in one run, statistics kept within each cohort."""
+def risk_table_all_cohorts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the second-version risk table of every cohort in one run, partitioned by cohort."""
     t = _tables(spark, root)
-    return rt.risk_table_all_cohorts(t.risk_events, t.drivers, t.timeline).select(
+    folder = _folder(spark, "risk_table_all_cohorts", out)
+    rt.write_risk_table(rt.risk_table_all_cohorts(t.risk_events, t.drivers, t.timeline), folder, partition_by="cohort_id")
+    return spark.read.parquet(folder).select(
         "cohort_id", "user_id", "round_no", "risk_id", "group_name", "risk_name", "link_id", "session_priority",
         "comment", "round1_count", "round2_count", "round3_count", "round4_count", "repeat_count",
         "location_users", "home_rank", "home_km", "distance_band",
@@ -377,11 +393,12 @@ def scene_map_layers(spark: SparkSession, root: str, cohort_id: int = config.DEF
     return chosen.join(layers, "risk_id").select("group_name", "risk_id", "centre_latitude", "centre_longitude", "n_points")
 
 
-def ingest_inspections(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
-    """Rows of every valid reviewer file as the 13-column inspections table."""
+def ingest_inspections(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME, out: str | None = None) -> DataFrame:
+    """Append the rows of every valid reviewer file to the 13-column inspections table and list rejected files."""
     t = _tables(spark, root)
-    rows, _ = ins.inspection_rows(t.review_files, load_time)
-    return rows
+    folder = _folder(spark, "ingest_inspections", out)
+    ins.load_inspections(t.review_files, load_time, f"{folder}/inspections", f"{folder}/rejected")
+    return spark.read.parquet(f"{folder}/inspections")
 
 
 def inspection_file_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -390,21 +407,27 @@ def inspection_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return ins.file_audit(t.review_files)
 
 
-def dedupe_inspections(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
-    """Inspection rows loaded more than once collapsed to one, with the earliest load time."""
+def dedupe_inspections(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME, out: str | None = None) -> DataFrame:
+    """Inspection rows loaded more than once collapsed to one, written to a table of their own."""
+    folder = _folder(spark, "dedupe_inspections", out)
+    ingest_inspections(spark, root, load_time, folder)
+    return ins.write_deduplicated(spark, f"{folder}/inspections", f"{folder}/deduplicated")
+
+
+def review_coverage(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME, out: str | None = None) -> DataFrame:
+    """Events with review results per cohort and round; review rows of unknown events go to a side table."""
     t = _tables(spark, root)
+    folder = _folder(spark, "review_coverage", out)
     rows, _ = ins.inspection_rows(t.review_files, load_time)
-    return ins.dedupe_inspections(rows).select(
-        "detection_id", "review_comment", "session_priority", "session_comment", "created_at", "round_no"
-    )
+    ins.write_review_coverage(rows, t.risk_events, f"{folder}/coverage", f"{folder}/unknown_events")
+    return spark.read.parquet(f"{folder}/coverage")
 
 
-def review_coverage(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
-    """Events with review results per cohort and round."""
+def apply_inspections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The event table with the latest review results of all files, written beside the original."""
     t = _tables(spark, root)
-    rows, _ = ins.inspection_rows(t.review_files, load_time)
-    coverage, _ = ins.review_coverage(rows, t.risk_events)
-    return coverage
+    folder = _folder(spark, "apply_inspections", out)
+    return rv.write_reviewed_events(t.risk_events, t.review_files, f"{folder}/risk_events", f"{folder}/rejected")
 
 
 def review_priority_conflicts(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
@@ -470,11 +493,12 @@ def timeline_quality(spark: SparkSession, root: str) -> DataFrame:
     return tl.timeline_quality(t.timeline)
 
 
-def timeline_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """One fix per ticket and second where all copies agree (conflicts are left out)."""
+def timeline_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One fix per ticket and second where all copies agree; conflicting ones go to a quarantine table."""
     t = _tables(spark, root)
-    clean, _ = tl.timeline_dedup(t.timeline)
-    return clean
+    folder = _folder(spark, "timeline_dedup", out)
+    tl.write_timeline_dedup(t.timeline, f"{folder}/timeline", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/timeline")
 
 
 def build_review_decks(
@@ -503,3 +527,55 @@ def group_round_trend(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2)
     return dk.group_round_trend(rows, t.tickets, t.drivers)
+
+
+def discussion_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How many repeated risks return in the next round, with and without a discussion in between."""
+    t = _tables(spark, root)
+    return pg.discussion_effect(t.risk_events, t.timeline, t.tickets)
+
+
+def score_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Whether scores rise because drivers improve or because weaker ones drop out."""
+    return pg.score_progress(_tables(spark, root).tickets)
+
+
+def driver_location_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rounds and risk names seen at each road link, per driver."""
+    t = _tables(spark, root)
+    return loc.driver_location_history(t.risk_events, t.timeline, t.drivers)
+
+
+def praised_examples(spark: SparkSession, root: str) -> DataFrame:
+    """For every scene to learn from, a praised event of another driver at the same place."""
+    t = _tables(spark, root)
+    return loc.praised_examples(t.risk_events, t.timeline, t.drivers)
+
+
+def agreed_priorities(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One priority per event from all reviewers' votes; each reviewer's reliability is written beside it."""
+    t = _tables(spark, root)
+    agreed, reliability = vt.agreed_priorities(t.priority_votes, t.risk_events)
+    reliability.write.parquet(f"{_folder(spark, 'agreed_priorities', out)}/reliability")
+    return agreed
+
+
+def absent_drivers(t: Tables) -> DataFrame:
+    """Drivers without a ticket in the latest round of any cohort they belong to: they no longer take part."""
+    rounds = t.tickets.groupBy("cohort_id").agg(F.max("round_no").alias("latest"))
+    last = t.tickets.join(rounds, "cohort_id").groupBy("user_id").agg(F.max(F.col("round_no") == F.col("latest")).alias("present"))
+    return last.filter(~F.col("present")).select("user_id")
+
+
+def erase_drivers(spark: SparkSession, root: str, user_ids=None, out: str | None = None) -> DataFrame:
+    """Remove drivers (by default those who no longer take part) from every table, and list their files to delete."""
+    t = _tables(spark, root)
+    if user_ids is None:
+        users = absent_drivers(t)
+    else:
+        users = spark.createDataFrame([(int(u),) for u in user_ids], "user_id long")
+    names = ["drivers", "group_members", "tickets", "risk_events", "timeline", "priority_votes", "output_files", "media_objects"]
+    tables = {name: getattr(t, name) for name in names}
+    records, _ = rv.reviewed_records(t.review_files)
+    tables["inspections"] = records.select(*[c for c in ins.INSPECTION_COLUMNS if c != "created_at"], "path")
+    return er.erase_drivers(tables, users, _folder(spark, "erase_drivers", out)).select("table_name", "removed", "kept")

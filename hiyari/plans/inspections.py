@@ -46,14 +46,15 @@ def file_audit(files: DataFrame) -> DataFrame:
     )
 
 
-def inspection_rows(files: DataFrame, load_time: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of the valid files as the 13-column inspections table, and the rejected files.
+def reviewed_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Data records of the valid files with their origin, and the rejected files.
 
-    ``load_time`` ('yyyy-MM-dd HH:mm:ss') is stamped as ``created_at``.
+    A record has the columns of ``FILE_FIELDS``, ``round_no``, and where it comes
+    from: ``path``, ``modification_time``, ``record_no`` and the file's ``columns``.
     """
     records = csv_records(files)
     header = records.filter(F.col("record_no") == 0).select("path", F.col("n_fields").alias("columns"))
-    rounds = files.select("path", C.round_from_path("path").alias("round_no"))
+    rounds = files.select("path", "modification_time", C.round_from_path("path").alias("round_no"))
     checks = header.join(rounds, "path", "right").withColumn("columns", F.coalesce("columns", F.lit(0)))
     valid = checks.filter(((F.col("columns") == 9) | (F.col("columns") >= 11)) & F.col("round_no").isNotNull())
     rejected = checks.join(valid.select("path"), "path", "left_anti").select(
@@ -69,17 +70,26 @@ def inspection_rows(files: DataFrame, load_time: str) -> tuple[DataFrame, DataFr
         if i >= 9:
             v = F.when(~nine, v)
         values.append(v.alias(name))
-    rows = data.select(*values, "round_no").select(
+    origin = ["path", "modification_time", "record_no", "columns"]
+    rows = data.select(*values, "round_no", *origin).select(
         F.col("detection_id").try_cast("bigint").alias("detection_id"),
         *FILE_FIELDS[1:9],
         F.col("session_priority").try_cast("int").alias("session_priority"),
-        "session_comment",
-        F.to_timestamp_ntz(F.lit(load_time)).alias("created_at"),
-        "round_no",
+        "session_comment", "round_no", *origin,
     )
     return rows, rejected
 
 
+def inspection_rows(files: DataFrame, load_time: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of the valid files as the 13-column inspections table, and the rejected files.
+
+    ``load_time`` ('yyyy-MM-dd HH:mm:ss') is stamped as ``created_at``.
+    """
+    rows, rejected = reviewed_records(files)
+    stamped = rows.withColumn("created_at", F.to_timestamp_ntz(F.lit(load_time)))
+    return stamped.select(*INSPECTION_COLUMNS), rejected
+
+
 def append_inspections(rows: DataFrame, target: str) -> None:
     """Append inspection rows to the Parquet table at ``target``."""
     rows.write.mode("append").parquet(target)

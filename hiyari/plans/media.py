@@ -9,6 +9,8 @@ attaches the bytes of objects with a ``binaryFile`` scan joined on paths.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +44,11 @@ def media_keys(events: DataFrame, prefix: str = config.MEDIA_PREFIX) -> DataFram
     )
 
 
-def artifact_catalog(listing: DataFrame, root: str = config.OUTPUT_ROOT) -> DataFrame:
+def artifact_catalog(listing: DataFrame, root: str = config.OUTPUT_ROOT, keep: Sequence[str] = ()) -> DataFrame:
     """Produced files with relative path, file name, kind, event id and modification time text.
 
+    ``keep`` names columns of the listing to carry along.
+
     ``listing`` has (path, modification_time, length), e.g. a ``binaryFile``
     scan of the output folder without its content column.
     """
@@ -65,7 +69,7 @@ def artifact_catalog(listing: DataFrame, root: str = config.OUTPUT_ROOT) -> Data
         kind.otherwise(F.lit("other")).alias("kind"),
         stem.try_cast("bigint").alias("risk_id"),
         F.date_format("modification_time", "yyyy-MM-dd HH:mm:ss").alias("modified_at"),
-        "length",
+        "length", *keep,
     )
 
 

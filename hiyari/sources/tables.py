@@ -73,6 +73,19 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("modification_time", T.TimestampNTZType()),
         T.StructField("length", T.LongType()),
     ]),
+    "media_objects": T.StructType([
+        T.StructField("path", T.StringType()),
+        T.StructField("modification_time", T.TimestampNTZType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
+    "priority_votes": T.StructType([
+        T.StructField("vote_id", T.LongType()),
+        T.StructField("risk_id", T.LongType()),
+        T.StructField("reviewer_id", T.LongType()),
+        T.StructField("voted_at", T.TimestampNTZType()),
+        T.StructField("priority", T.IntegerType()),
+    ]),
 }
 
 

@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = (
     "cohorts", "drivers", "group_members", "tickets", "risk_events", "timeline", "review_files", "output_files",
+    "media_objects", "priority_votes",
 )
 
 
