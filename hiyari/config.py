@@ -38,3 +38,6 @@ DEFAULT_LOAD_TIME = "2025-11-01 09:00:00"
 
 # Number of links kept per cohort and risk name in the top-locations report.
 TOP_LOCATIONS = 10
+
+# Title on the cover of every deck.
+SERIES_TITLE = "運転振り返り検討会"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiyari import config
+from hiyari.operators.materialize import materialize
 from hiyari.plans import agenda as ag
 from hiyari.plans import decks as dk
 from hiyari.plans import erasure as er
@@ -22,6 +23,7 @@ from hiyari.plans import locations as loc
 from hiyari.plans import media as md
 from hiyari.plans import priority as pr
 from hiyari.plans import progress as pg
+from hiyari.plans import refresh as rf
 from hiyari.plans import review_decks as rd
 from hiyari.plans import reviewed_events as rv
 from hiyari.plans import risk_table as rt
@@ -244,7 +246,7 @@ def trajectory_endpoints(spark: SparkSession, root: str) -> DataFrame:
 def map_layers(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
     """Centre, coloured polylines and markers of every event of a cohort's risk table."""
     t = _tables(spark, root)
-    rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2, cohort_id=cohort_id, materialize_result=True)
+    rows = rt.event_rows(t.risk_events, t.drivers, t.timeline, cohort_id=cohort_id)
     return tr.map_layers(rows, t.risk_events, t.timeline)
 
 
@@ -262,6 +264,17 @@ def _cohort_rows(t: Tables, cohort_id: int, version: int = 2) -> DataFrame:
     )
 
 
+def _cohort_events(t: Tables, cohort_id: int, with_fixes: bool = False) -> DataFrame:
+    """The cohort's shown events with driver, group and comment, for jobs that need no statistics."""
+    return rt.event_rows(t.risk_events, t.drivers, t.timeline if with_fixes else None, cohort_id=cohort_id)
+
+
+def _chosen_events(t: Tables, cohort_id: int, round_no: int | None, with_fixes: bool = False) -> DataFrame:
+    """Scenes of a round, not numbered."""
+    rows = ag.rounds_or_latest(_cohort_events(t, cohort_id, with_fixes), t.risk_events, None if round_no is None else [round_no])
+    return ag.select_scenes(rows)
+
+
 def _round_scenes(t: Tables, cohort_id: int, round_no: int | None, version: int = 2) -> DataFrame:
     rows = ag.rounds_or_latest(_cohort_rows(t, cohort_id, version), t.risk_events, None if round_no is None else [round_no])
     return ag.scene_rows(rows, version)
@@ -305,53 +318,45 @@ def scene_captions(spark: SparkSession, root: str, cohort_id: int = config.DEFAU
 def risk_sections(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
     """Section list of every group's deck for a round."""
     t = _tables(spark, root)
-    return ag.risk_sections(_round_scenes(t, cohort_id, round_no)).select("group_name", "section_no", "risk_name", "scenes")
+    return ag.risk_sections(ag.sectioned_scenes(_chosen_events(t, cohort_id, round_no, with_fixes=True))).select("group_name", "section_no", "risk_name", "scenes")
 
 
 def group_list(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
     """Discussion groups of a cohort in the order decks are produced."""
     t = _tables(spark, root)
-    return dk.group_list(_cohort_rows(t, cohort_id)).select("group_name", "position")
-
-
-def _decks(t: Tables, cohort_id: int, round_no: int | None) -> tuple[DataFrame, DataFrame]:
-    rows = _cohort_rows(t, cohort_id)
-    groups = dk.group_list(rows)
-    rounds = _deck_rounds(t, cohort_id, round_no)
-    scenes = ag.scene_rows(rows.join(rounds, ["cohort_id", "round_no"], "left_semi"))
-    return dk.deck_sizes(groups, scenes, rounds), scenes
+    return dk.group_list(_cohort_events(t, cohort_id)).select("group_name", "position")
 
 
 def deck_sizes(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
     """Sections, scenes and slide count of every group's deck for a round."""
     t = _tables(spark, root)
-    sizes, _ = _decks(t, cohort_id, round_no)
-    return sizes.select("group_name", "sections", "scenes", "slides")
+    rounds = _deck_rounds(t, cohort_id, round_no)
+    scenes = ag.select_scenes(_cohort_events(t, cohort_id, with_fixes=True)).join(rounds, ["cohort_id", "round_no"], "left_semi")
+    return dk.deck_sizes(dk.group_list(_cohort_events(t, cohort_id)), scenes, rounds).select("group_name", "sections", "scenes", "slides")
 
 
 def deck_names(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None, user_ids=None) -> DataFrame:
     """Chart title and file name of every group's deck for a round."""
     t = _tables(spark, root)
-    groups = dk.group_list(_cohort_rows(t, cohort_id)).join(_deck_rounds(t, cohort_id, round_no), "cohort_id")
+    groups = dk.group_list(_cohort_events(t, cohort_id)).join(_deck_rounds(t, cohort_id, round_no), "cohort_id")
     named = dk.file_names(groups, t.cohorts, user_ids)
     chart = F.concat(F.col("group_name"), F.lit("_"), F.col("round_no").cast("string"), F.lit("回目"))
     return named.select("group_name", chart.alias("chart_title"), "file_name")
 
 
-def deck_outline(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
-    """One row per slide of every group's deck for a round."""
+def deck_outline(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None, title: str = config.SERIES_TITLE) -> DataFrame:
+    """One row per slide of every group's deck for a round, chart figures and captions included."""
     t = _tables(spark, root)
-    sizes, scenes = _decks(t, cohort_id, round_no)
-    decks = dk.file_names(sizes, t.cohorts)
-    return dk.deck_outline(decks, scenes, ag.scene_captions(scenes)).select(
-        "group_name", "round_no", "slide_no", "kind", "title", "body", "link"
-    )
+    rows, rounds = _cohort_rows(t, cohort_id), _deck_rounds(t, cohort_id, round_no)
+    scenes = materialize(ag.with_captions(ag.scene_rows(rows.join(rounds, ["cohort_id", "round_no"], "left_semi"))))
+    decks = dk.with_figures(dk.deck_sizes(dk.group_list(rows), scenes, rounds), dk.group_risk_matrix(rows), sm.cohort_age_band_scores(t.tickets))
+    return dk.deck_outline(decks, scenes, title).select("group_name", "round_no", "slide_no", "kind", "title", "body", "link")
 
 
 def group_risk_matrix(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
     """Events per group, risk name and round, risk names ordered by total."""
     t = _tables(spark, root)
-    return dk.group_risk_matrix(_cohort_rows(t, cohort_id)).select(
+    return dk.group_risk_matrix(_cohort_events(t, cohort_id, with_fixes=True)).select(
         "group_name", "risk_name", "round1", "round2", "round3", "round4", "round5", "total", "position"
     )
 
@@ -359,7 +364,7 @@ def group_risk_matrix(spark: SparkSession, root: str, cohort_id: int = config.DE
 def group_scores(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT) -> DataFrame:
     """Every group of a cohort with the cohort-wide age-band score rows."""
     t = _tables(spark, root)
-    groups = _cohort_rows(t, cohort_id).select("cohort_id", "group_name").distinct()
+    groups = _cohort_events(t, cohort_id).select("cohort_id", "group_name").distinct()
     scores = sm.age_band_scores(t.tickets, cohort_id).withColumn("cohort_id", F.lit(cohort_id))
     return dk.group_scores(groups, scores)
 
@@ -375,10 +380,9 @@ def driver_round_summary(spark: SparkSession, root: str, cohort_id: int = config
 def all_cohort_deck_sizes(spark: SparkSession, root: str, rounds=config.ALL_ROUNDS) -> DataFrame:
     """Deck sizes of every cohort, group and round in one run."""
     t = _tables(spark, root)
-    rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2, materialize_result=True)
-    groups = dk.group_list(rows)
+    groups = dk.group_list(rt.event_rows(t.risk_events, t.drivers))
     round_rows = dk.round_table(t.risk_events, rounds)
-    scenes = ag.scene_rows(rows.filter(F.col("round_no").isin(list(rounds))))
+    scenes = ag.select_scenes(rt.event_rows(t.risk_events.filter(F.col("round_no").isin(list(rounds))), t.drivers, t.timeline))
     return dk.deck_sizes(groups, scenes, round_rows).select(
         "cohort_id", "round_no", "group_name", "sections", "scenes", "slides"
     )
@@ -387,7 +391,7 @@ def all_cohort_deck_sizes(spark: SparkSession, root: str, rounds=config.ALL_ROUN
 def scene_map_layers(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None) -> DataFrame:
     """Map layer of every scene chosen for a round, with its group."""
     t = _tables(spark, root)
-    scenes = _round_scenes(t, cohort_id, round_no)
+    scenes = _chosen_events(t, cohort_id, round_no, with_fixes=True)
     layers = tr.map_layers(scenes, t.risk_events, t.timeline)
     chosen = scenes.select("group_name", "risk_id").distinct()
     return chosen.join(layers, "risk_id").select("group_name", "risk_id", "centre_latitude", "centre_longitude", "n_points")
@@ -456,7 +460,7 @@ def stale_outputs(spark: SparkSession, root: str, output_root: str = config.OUTP
 
 
 def _scene_assets(t: Tables, cohort_id: int, round_no: int | None, prefix: str) -> DataFrame:
-    return md.scene_assets(_round_scenes(t, cohort_id, round_no), t.risk_events, prefix)
+    return md.scene_assets(_chosen_events(t, cohort_id, round_no), t.risk_events, prefix)
 
 
 def media_worklist(
@@ -470,11 +474,11 @@ def media_worklist(
 
 def media_scan(
     spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, round_no: int | None = None,
-    output_root: str = config.OUTPUT_ROOT, prefix: str = config.MEDIA_PREFIX,
+    prefix: str = config.MEDIA_PREFIX,
 ) -> DataFrame:
-    """Each scene's produced clip and thumbnail with size and bytes."""
+    """The bytes of each scene's clip and thumbnail from the object store; missing and empty objects are told apart."""
     t = _tables(spark, root)
-    return md.media_scan(spark, _scene_assets(t, cohort_id, round_no, prefix), t.output_files, output_root)
+    return md.media_scan(_scene_assets(t, cohort_id, round_no, prefix), t.media_objects, prefix)
 
 
 def risk_csv_export(spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, path: str | None = None) -> DataFrame:
@@ -505,13 +509,17 @@ def build_review_decks(
     spark: SparkSession, root: str, cohort_id: int = config.DEFAULT_COHORT, rounds=config.ALL_ROUNDS,
     out: str | None = None, user_ids=None,
 ) -> DataFrame:
-    """Run the deck job into ``out`` (a fresh folder under the checkpoint folder by default)."""
+    """Run the deck job into ``out``; a second run there goes on where the first stopped."""
     t = _tables(spark, root)
-    target = out or scratch_path(spark, f"review_decks/{uuid.uuid4().hex}")
-    return rd.build_review_decks(
-        spark, t.risk_events, t.drivers, t.timeline, t.tickets, t.cohorts, t.output_files, target,
-        cohort_id, rounds, user_ids,
-    )
+    return rd.build_review_decks(t, _folder(spark, "review_decks", out), cohort_id, rounds, user_ids)
+
+
+def refresh_review_decks(spark: SparkSession, root: str, title: str = config.SERIES_TITLE, out: str | None = None) -> DataFrame:
+    """Which decks of all cohorts change with the reviewers' results; only those are written anew."""
+    t = _tables(spark, root)
+    rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, materialize_result=True)
+    records, _ = rv.reviewed_records(t.review_files)
+    return rf.refresh_review_decks(rows, rv.latest_reviews(records), t.tickets, _folder(spark, "refresh_review_decks", out), title)
 
 
 def priority_suggestion(spark: SparkSession, root: str, load_time: str = config.DEFAULT_LOAD_TIME) -> DataFrame:
@@ -525,7 +533,7 @@ def priority_suggestion(spark: SparkSession, root: str, load_time: str = config.
 def group_round_trend(spark: SparkSession, root: str) -> DataFrame:
     """Shown events per participating driver by group and round, with the change between rounds."""
     t = _tables(spark, root)
-    rows = rt.risk_rows(t.risk_events, t.drivers, t.timeline, version=2)
+    rows = rt.event_rows(t.risk_events, t.drivers)
     return dk.group_round_trend(rows, t.tickets, t.drivers)
 
 

@@ -8,9 +8,8 @@ home rank (both descending), then driver and event id.
 
 Everything is keyed by (cohort_id, round_no, group_name), so one plan builds
 the agendas of every group, round and cohort together.  Sections come from an
-aggregation (``first_appearance``); scene numbers from ``ordinal``, a window
-over one section's scenes, or a distributed numbering if a section is
-larger than the window limit.
+aggregation (``first_appearance``), scene numbers from a distributed numbering
+(``ordinal``), which takes sections of any size.
 """
 
 from __future__ import annotations
@@ -53,15 +52,20 @@ def select_scenes(risk_rows: DataFrame, version: int = 2) -> DataFrame:
     return scenes
 
 
+def sectioned_scenes(risk_rows: DataFrame, version: int = 2) -> DataFrame:
+    """Scenes of the given risk rows with their section_no; needs no statistics."""
+    scenes = select_scenes(risk_rows, version)
+    order = ["user_id", "risk_id", "session_priority"] if version == 2 else ["user_id", "risk_id"]
+    sections = first_appearance(scenes, DECK_KEYS, "risk_name", order, "section_no")
+    return attach(scenes, sections, [*DECK_KEYS, "risk_name"])
+
+
 def scene_rows(risk_rows: DataFrame, version: int = 2) -> DataFrame:
     """Scenes of the given risk rows with section_no, scene_no and tone, keyed by cohort, round and group.
 
     ``risk_rows`` must already be narrowed to the rounds wanted.
     """
-    scenes = select_scenes(risk_rows, version)
-    order = ["user_id", "risk_id", "session_priority"] if version == 2 else ["user_id", "risk_id"]
-    sections = first_appearance(scenes, DECK_KEYS, "risk_name", order, "section_no")
-    scenes = attach(scenes, sections, [*DECK_KEYS, "risk_name"])
+    scenes = sectioned_scenes(risk_rows, version)
     order = [
         F.col("full_name").desc_nulls_last(),
         F.col("location_users").desc_nulls_last(),
@@ -78,8 +82,8 @@ def scene_agenda(scenes: DataFrame, version: int = 2) -> DataFrame:
     return scenes.select(*(SCENE_COLUMNS if version == 2 else SCENE_V1_COLUMNS))
 
 
-def scene_captions(scenes: DataFrame) -> DataFrame:
-    """Map and video slide titles and the spoken caption of every scene."""
+def with_captions(scenes: DataFrame) -> DataFrame:
+    """Add the map and video slide titles and the spoken caption of every scene."""
     when = C.spoken_time("started_at")
     good = C.positive_label("risk_name")
     priority = F.col("session_priority")
@@ -91,13 +95,16 @@ def scene_captions(scenes: DataFrame) -> DataFrame:
         when, F.lit("に"), F.col("risk_name"), F.lit("を見つけたよ。\n自宅から"), F.col("distance_band"),
         F.lit("の場所で、今まで"), F.col("repeat_count").cast("string"), F.lit("回目だね。"),
     )
-    caption = F.when(priority == 0, praise).when(priority.isin(1, 2), concern)
-    return scenes.select(
-        "group_name", "risk_id",
-        F.concat(name, F.lit("さん_"), label, F.lit("の場所_NO:"), risk_id).alias("map_title"),
-        F.concat(name, F.lit("さん_"), label, F.lit("動画_NO:"), risk_id).alias("video_title"),
-        caption.alias("caption"),
-    )
+    return scenes.withColumns({
+        "map_title": F.concat(name, F.lit("さん_"), label, F.lit("の場所_NO:"), risk_id),
+        "video_title": F.concat(name, F.lit("さん_"), label, F.lit("動画_NO:"), risk_id),
+        "caption": F.when(priority == 0, praise).when(priority.isin(1, 2), concern),
+    })
+
+
+def scene_captions(scenes: DataFrame) -> DataFrame:
+    """Slide titles and spoken caption of every scene."""
+    return with_captions(scenes).select("group_name", "risk_id", "map_title", "video_title", "caption")
 
 
 def risk_sections(scenes: DataFrame) -> DataFrame:

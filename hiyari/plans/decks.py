@@ -33,12 +33,13 @@ def group_list(risk_rows: DataFrame) -> DataFrame:
 def deck_sizes(groups: DataFrame, scenes: DataFrame, rounds: DataFrame) -> DataFrame:
     """Sections, scenes and slides of every (cohort, round, group) deck.
 
+    ``scenes`` need not be numbered: a section is a risk name among them.
     ``rounds`` lists (cohort_id, round_no) pairs; every group of the cohort
     gets a deck for each of them, with zeros when it has no scene there.
     """
     decks = groups.join(rounds, "cohort_id")
     counts = scenes.groupBy(*ag.DECK_KEYS).agg(
-        F.countDistinct("section_no").alias("sections"), F.count(F.lit(1)).alias("scenes")
+        F.countDistinct(F.struct("risk_name")).alias("sections"), F.count(F.lit(1)).alias("scenes")
     )
     sized = decks.join(counts, ag.DECK_KEYS, "left").select(
         *ag.DECK_KEYS, "position",
@@ -54,14 +55,6 @@ def round_table(cohort_ids: DataFrame, rounds: Iterable[int]) -> DataFrame:
     return cohort_ids.select("cohort_id").distinct().select("cohort_id", F.explode(values).alias("round_no"))
 
 
-def deck_names(groups: DataFrame, cohort_name: str, round_no: int, user_ids: Sequence[int] | None = None) -> DataFrame:
-    """Chart title and output file name of each group's deck."""
-    chart = F.concat(F.col("group_name"), F.lit(f"_{round_no}回目"))
-    suffix = "" if user_ids is None else "_(" + ", ".join(str(int(u)) for u in user_ids) + ")"
-    name = F.concat(F.lit(f"{cohort_name}_"), F.col("group_name"), F.lit(f"_{round_no}回目{suffix}.pptx"))
-    return groups.select("group_name", chart.alias("chart_title"), name.alias("file_name"))
-
-
 def file_names(decks: DataFrame, cohorts: DataFrame, user_ids: Sequence[int] | None = None) -> DataFrame:
     """Add each deck's output file name, taking the cohort's display name from ``cohorts``."""
     suffix = "" if user_ids is None else "_(" + ", ".join(str(int(u)) for u in user_ids) + ")"
@@ -73,11 +66,34 @@ def file_names(decks: DataFrame, cohorts: DataFrame, user_ids: Sequence[int] | N
     return named.withColumn("file_name", file_name).drop("_cohort_name")
 
 
-def deck_outline(decks: DataFrame, scenes: DataFrame, captions: DataFrame | None = None) -> DataFrame:
+def with_figures(decks: DataFrame, matrix: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add the text of both chart slides: ``risk_figures`` of the group and ``age_figures`` of its cohort.
+
+    ``matrix`` is ``group_risk_matrix``, ``scores`` ``cohort_age_band_scores``.  A
+    line per risk name, in chart order, lists the events of each round; a line
+    per round lists the mean score and drivers of each age band.
+    """
+    rounds = [c for c in matrix.columns if c.startswith("round")]
+    counts = F.concat_ws("、", *[F.concat(F.lit(f"{c[5:]}回目 "), F.col(c).cast("string"), F.lit("件")) for c in rounds])
+    line = F.struct("position", F.concat("risk_name", F.lit(": "), counts).alias("text"))
+    lines = lambda c: F.array_join(F.transform(F.array_sort(F.collect_list(c)), lambda x: x["text"]), "\n")
+    risks = matrix.groupBy("cohort_id", "group_name").agg(lines(line).alias("risk_figures"))
+    band = F.struct(F.col("age_band").alias("band"), F.concat_ws(" ", "age_band", "score_label").alias("text"))
+    scored = scores.filter(F.col("age_band").isNotNull() & F.col("score_label").isNotNull())
+    per_round = scored.groupBy("cohort_id", "round_no").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(band)), lambda x: x["text"]), "、").alias("bands")
+    )
+    line = F.struct("round_no", F.concat(F.col("round_no").cast("string"), F.lit("回目: "), "bands").alias("text"))
+    ages = per_round.groupBy("cohort_id").agg(lines(line).alias("age_figures"))
+    return decks.join(risks, ["cohort_id", "group_name"], "left").join(ages, "cohort_id", "left")
+
+
+def deck_outline(decks: DataFrame, scenes: DataFrame, title: str = config.SERIES_TITLE) -> DataFrame:
     """One row per slide of every deck: slide number, kind, title, body text and link.
 
-    ``captions`` holds the scene titles and captions; without it ``scenes``
-    must already carry them.
+    ``decks`` come from ``deck_sizes`` and ``with_figures``, ``scenes`` carry
+    their captions (``agenda.with_captions``).  ``title`` stands on the cover,
+    above the group and round.
     """
     keys = ag.DECK_KEYS
     sections = ag.risk_sections(scenes)
@@ -91,8 +107,6 @@ def deck_outline(decks: DataFrame, scenes: DataFrame, captions: DataFrame | None
         F.col("risk_name").alias("title"), F.lit(None).cast("string").alias("body"),
         F.lit(None).cast("string").alias("link"),
     )
-    if captions is not None:
-        scenes = scenes.join(captions.dropDuplicates(["group_name", "risk_id"]), ["group_name", "risk_id"], "left")
     titled = scenes.join(sections.select(*keys, "section_no", "_first_slide"), [*keys, "section_no"])
     map_slide = F.col("_first_slide") + 2 * F.col("scene_no") - 1
     scene_slides = titled.select(
@@ -105,19 +119,20 @@ def deck_outline(decks: DataFrame, scenes: DataFrame, captions: DataFrame | None
                      F.col("map_link").alias("link")),
         )).alias("s"),
     ).select(*keys, "s.*")
-    last = F.col("slides")
-    fixed = decks.select(
-        *keys,
-        F.explode(F.array(
-            F.struct(F.lit(1).alias("slide_no"), F.lit("cover").alias("kind"), F.col("file_name").alias("title")),
-            F.struct(F.lit(2).alias("slide_no"), F.lit("review_divider").alias("kind"), F.lit("振り返り").alias("title")),
-            F.struct(F.lit(3).alias("slide_no"), F.lit("risk_chart").alias("kind"),
-                     F.concat(F.col("group_name"), F.lit("_"), F.col("round_no").cast("string"), F.lit("回目")).alias("title")),
-            F.struct(F.lit(4).alias("slide_no"), F.lit("age_chart").alias("kind"), F.lit("年齢別の平均点").alias("title")),
-            F.struct((last - 1).cast("int").alias("slide_no"), F.lit("closing_divider").alias("kind"), F.lit("まとめ").alias("title")),
-            F.struct(last.cast("int").alias("slide_no"), F.lit("closing_prompt").alias("kind"), F.lit("感想をどうぞ").alias("title")),
-        )).alias("s"),
-    ).select(*keys, "s.*", F.lit(None).cast("string").alias("body"), F.lit(None).cast("string").alias("link"))
+    last, nothing = F.col("slides"), F.lit(None).cast("string")
+    deck_title = F.concat(F.col("group_name"), F.lit("_"), F.col("round_no").cast("string"), F.lit("回目"))
+    slide = lambda no, kind, title, body=nothing: F.struct(
+        F.lit(no).cast("int").alias("slide_no") if isinstance(no, int) else no.cast("int").alias("slide_no"),
+        F.lit(kind).alias("kind"), title.alias("title"), body.alias("body"),
+    )
+    fixed = decks.select(*keys, F.explode(F.array(
+        slide(1, "cover", F.lit(title), deck_title),
+        slide(2, "review_divider", F.lit("振り返り")),
+        slide(3, "risk_chart", deck_title, F.col("risk_figures")),
+        slide(4, "age_chart", F.lit("年齢別の平均点"), F.col("age_figures")),
+        slide(last - 1, "closing_divider", F.lit("まとめ")),
+        slide(last, "closing_prompt", F.lit("感想をどうぞ")),
+    )).alias("s")).select(*keys, "s.*", nothing.alias("link"))
     return fixed.unionByName(section_slides).unionByName(scene_slides).withColumn("slide_no", F.col("slide_no").cast("int"))
 
 

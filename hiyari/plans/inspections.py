@@ -149,5 +149,5 @@ def write_deduplicated(spark, source: str, target: str) -> DataFrame:
 def write_review_coverage(rows: DataFrame, events: DataFrame, coverage_path: str, unknown_path: str) -> None:
     """Write coverage per cohort and round, and review rows naming no event to a side table."""
     coverage, unknown = review_coverage(rows, events)
-    coverage.write.mode("overwrite").parquet(coverage_path)
-    unknown.write.mode("overwrite").parquet(unknown_path)
+    coverage.write.parquet(coverage_path)
+    unknown.write.parquet(unknown_path)

@@ -3,21 +3,20 @@
 Produced files (maps, resized clips, thumbnails) are named by event id under
 an output root.  Instead of checking files one by one, the listing of the
 output folder is a table (``artifact_catalog``) and the assets a round still
-needs are an anti join against it (``media_worklist``).  ``fetch_media``
-attaches the bytes of objects with a ``binaryFile`` scan joined on paths.
+needs are an anti join against it (``media_worklist``).  ``media_scan``
+attaches the bytes of the objects that scenes name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiyari import config
 from hiyari.functions import columns as C
 from hiyari.plans import agenda
-from hiyari.sources.files import path_exists
 
 # Relative path of each produced asset kind, by event id.
 ASSET_PATHS = {
@@ -105,50 +104,23 @@ def media_worklist(assets: DataFrame, listing: DataFrame, root: str = config.OUT
     return wanted.join(present, "_path", "left_anti").select("risk_id", "kind", "relative_path", "source_key")
 
 
-def fetch_media(spark: SparkSession, assets: DataFrame, store_root: str) -> DataFrame:
-    """Attach the bytes of each asset's source object found under ``store_root``.
+def media_scan(assets: DataFrame, objects: DataFrame, prefix: str = config.MEDIA_PREFIX) -> DataFrame:
+    """The bytes of each clip and thumbnail from the object store, with their ``state``.
 
-    The store is scanned with ``binaryFile`` and joined on the full path, so
-    only objects named by ``assets`` are returned; missing objects give NULL.
+    ``objects`` is the store's listing with contents.  ``state`` is ``found``,
+    ``empty`` for an object without bytes, ``missing`` if the store has none of
+    that name, and ``unnamed`` if the event names none; only the first two have a
+    ``content``.  Equal names in the listing count once.
     """
-    base = store_root.rstrip("/") + "/"
-    objects = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store_root)
-        .select(F.regexp_replace("path", r"^file:", "").alias("_object"), "content", F.col("length").alias("bytes"))
-    )
-    wanted = assets.filter(F.col("source_key").isNotNull()).withColumn(
-        "_object", F.concat(F.lit(base), F.col("source_key"))
-    )
-    return wanted.join(objects, "_object", "left").select("risk_id", "kind", "source_key", "bytes", "content")
-
-
-def media_scan(spark: SparkSession, assets: DataFrame, listing: DataFrame, root: str = config.OUTPUT_ROOT) -> DataFrame:
-    """Clip and thumbnail files of the scenes as produced in the output folder, with their bytes.
-
-    One row per scene clip or thumbnail: whether the produced file is listed,
-    its size, and its content read by a ``binaryFile`` scan of the output
-    folder joined on path (NULL when the folder or the file is missing).
-    """
-    base = root.rstrip("/") + "/"
-    wanted = assets.filter(F.col("kind").isin("clip", "thumbnail")).withColumn(
-        "path", F.concat(F.lit(base), F.col("relative_path"))
-    )
-    listed = listing.select("path", F.col("length").alias("listed_length"))
-    out = wanted.join(listed, "path", "left")
-    if path_exists(spark, root):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(
-            F.regexp_replace("path", r"^file:", "").alias("path"), "content"
-        )
-        out = out.join(files, "path", "left")
-    else:
-        out = out.withColumn("content", F.lit(None).cast("binary"))
-    return out.select(
-        "risk_id", "kind", "relative_path", "source_key",
-        F.col("listed_length").isNotNull().alias("produced"),
-        F.col("listed_length").alias("length"),
-        # File scans skip zero-length files; a listed empty file has empty bytes.
-        F.when(F.col("listed_length") == 0, F.unhex(F.lit(""))).otherwise(F.col("content")).alias("content"),
+    wanted = assets.filter(F.col("kind").isin("clip", "thumbnail")).withColumn("path", F.concat(F.lit(prefix), F.col("source_key")))
+    named = wanted.select("path").filter(F.col("path").isNotNull()).distinct()
+    # Only objects that a scene names go on to the join that carries contents.
+    stored = objects.join(named, "path", "left_semi").select("path", "length", "content").dropDuplicates(["path"])
+    state = (
+        F.when(F.col("path").isNull(), F.lit("unnamed")).when(F.col("length").isNull(), F.lit("missing"))
+        .when(F.col("length") == 0, F.lit("empty")).otherwise(F.lit("found"))
     )
+    return wanted.join(stored, "path", "left").select("risk_id", "kind", "relative_path", "path", state.alias("state"), "length", "content")
 
 
 # Object keys of every event's clip and thumbnail.

@@ -1,29 +1,25 @@
-"""The deck job end to end, resumable.
-
-For a cohort and its chosen rounds, ``build_review_decks`` writes, under one
-output folder:
-
-``risk_table/``        the second-version risk table, built once for all rounds
-``group_risk_matrix/`` event counts per group, risk name and round
-``score_summary/``     the cohort's age-band scores
-``scenes/``            agenda rows of every chosen round, with captions
-``map_layers/``        the map of every scene
-``assets/``            records of the maps, clips and thumbnails produced
-``decks/``             one outline per (round, group) deck, partitioned by round
-``deck_index/``        the decks finished so far
-``runs/<id>/``         the per-deck summary returned by the run
-
-Every stage is written and read back, which cuts the lineage so a lost
-executor recomputes from the last written stage.  A rerun finds finished
-decks in ``deck_index`` and produced assets in ``assets`` and skips them;
-pending assets are counted before anything is produced.
+"""The deck job end to end, for a cohort and its chosen rounds.
+
+Every stage writes one table under the output folder and is finished when its
+write is committed.  A run that finds a finished stage reads it, so a job that
+stopped goes on with the stage it was in.  A folder holds the decks of one state of the input
+tables; take a new one after they change.
+
+``risk_table/``            the second-version risk table of all chosen drivers
+``scenes/``                agenda rows of every chosen round, with captions
+``group_risk_matrix/``     event counts per group, risk name and round
+``score_summary/``         the cohort's age-band scores
+``pending/``               assets that the output folder lacks
+``assets/``                the maps drawn for them, and the clips and thumbnails found in the media store
+``deck_summary/``          the row per deck that the job returns
+``decks/round_no=N/``      the outlines of a round's decks, one stage per round
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,91 +32,75 @@ from hiyari.plans import media as md
 from hiyari.plans import risk_table as rt
 from hiyari.plans import summaries as sm
 from hiyari.plans import trajectories as tr
-from hiyari.sources.files import path_exists
+from hiyari.sources.files import matching_paths
+from hiyari.sources.tables import Tables
 
 SUMMARY_COLUMNS = ["round_no", "group_name", "file_name", "sections", "scenes", "slides", "pending_assets"]
 
 
-def _write_read(spark: SparkSession, df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> DataFrame:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+def finished_stage(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table under ``path``, made and written first unless an earlier run has committed it.
 
+    Every attempt writes a folder of its own, so what a stopped one left is never read.
+    """
+    done = matching_paths(spark, os.path.join(path, "attempt-*", "_SUCCESS"))
+    if done:
+        return spark.read.parquet(os.path.dirname(done[0]))
+    attempt = os.path.join(path, f"attempt-{uuid.uuid4().hex}")
+    make().write.parquet(attempt)
+    return spark.read.parquet(attempt)
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+def made_assets(pending: DataFrame, scenes: DataFrame, t: Tables, prefix: str) -> DataFrame:
+    """Contents of the pending assets: drawn maps as JSON text, clips and thumbnails as bytes.
+
+    Assets whose source the media store lacks are left out and stay pending.
+    """
+    maps = pending.filter(F.col("kind") == "map")
+    layers = tr.map_layers(scenes.join(maps, "risk_id", "left_semi"), t.risk_events, t.timeline)
+    coloured = F.transform("polylines", lambda p: F.struct(
+        p["speed_step"].alias("speed_step"), C.speed_colour(p["speed_step"]).alias("colour"), p["segments"].alias("segments")
+    ))
+    drawn = F.to_json(F.struct(coloured.alias("polylines"), "start", "end")).cast("binary")
+    maps = maps.join(layers.select("risk_id", drawn.alias("content")), "risk_id").select("risk_id", "kind", "relative_path", "content")
+    found = md.media_scan(pending, t.media_objects, prefix).filter(F.col("state") == "found")
+    return maps.unionByName(found.select("risk_id", "kind", "relative_path", "content"))
 
 
 def build_review_decks(
-    spark: SparkSession,
-    events: DataFrame,
-    drivers: DataFrame,
-    timeline: DataFrame,
-    tickets: DataFrame,
-    cohorts: DataFrame,
-    output_listing: DataFrame,
+    t: Tables,
     out: str,
     cohort_id: int,
     rounds: Iterable[int],
     user_ids: Sequence[int] | None = None,
     output_root: str = config.OUTPUT_ROOT,
     prefix: str = config.MEDIA_PREFIX,
-    run_id: str | None = None,
+    title: str = config.SERIES_TITLE,
 ) -> DataFrame:
     """Build every group's deck content for the chosen rounds and return one summary row per deck."""
-    rounds = [int(r) for r in rounds]
-    run = run_id or uuid.uuid4().hex
-    path = lambda name: os.path.join(out, name)
-
-    rows = rt.risk_rows(events, drivers, timeline, version=2, cohort_id=cohort_id, user_ids=user_ids)
-    rows = _write_read(spark, rows, path("risk_table"))
-
-    _write_read(spark, dk.group_risk_matrix(rows), path("group_risk_matrix"))
-    scores = sm.age_band_scores(tickets, cohort_id).withColumn("cohort_id", F.lit(cohort_id))
-    _write_read(spark, scores, path("score_summary"))
-
-    round_rows = spark.createDataFrame([(cohort_id, r) for r in rounds], "cohort_id int, round_no int")
-    scenes = ag.scene_rows(rows.join(round_rows, ["cohort_id", "round_no"], "left_semi"))
-    captions = ag.scene_captions(scenes).dropDuplicates(["group_name", "risk_id"])
-    scenes = _write_read(spark, scenes.join(captions, ["group_name", "risk_id"], "left"), path("scenes"))
-    layers = _write_read(spark, tr.map_layers(scenes, events, timeline), path("map_layers"))
-
-    assets = md.scene_assets(scenes, events, prefix)
-    produced = _read_if_exists(spark, path("assets"))
-    present = output_listing.select("path")
-    if produced is not None:
-        base = output_root.rstrip("/") + "/"
-        present = present.unionByName(produced.select(F.concat(F.lit(base), F.col("relative_path")).alias("path")))
-    pending = md.media_worklist(assets, present, output_root)
-    pending = _write_read(spark, pending, path(f"runs/{run}/pending"))
-
-    groups = dk.group_list(rows)
-    sizes = dk.file_names(dk.deck_sizes(groups, scenes, round_rows), cohorts, user_ids)
-    per_deck = (
-        scenes.select(*ag.DECK_KEYS, "risk_id").distinct()
-        .join(pending, "risk_id")
-        .groupBy(*ag.DECK_KEYS).agg(F.count(F.lit(1)).alias("pending_assets"))
-    )
-    summary = sizes.join(per_deck, ag.DECK_KEYS, "left").withColumn(
-        "pending_assets", F.coalesce("pending_assets", F.lit(0)).cast("bigint")
-    )
-    summary = _write_read(spark, summary.select(*SUMMARY_COLUMNS, "cohort_id"), path(f"runs/{run}/summary"))
-
-    coloured = F.transform(
-        "polylines", lambda p: F.struct(p["speed_step"].alias("speed_step"), C.speed_colour(p["speed_step"]).alias("colour"),
-                                        p["segments"].alias("segments"))
-    )
-    map_json = F.to_json(F.struct(coloured.alias("polylines"), "start", "end"))
-    made = pending.join(layers.select("risk_id", map_json.alias("map_json")), "risk_id", "left")
-    made = made.withColumn("map_json", F.when(F.col("kind") == "map", F.col("map_json")))
-    made.withColumn("produced_at", F.current_timestamp()).write.mode("append").parquet(path("assets"))
-
-    finished = _read_if_exists(spark, path("deck_index"))
-    todo = summary if finished is None else summary.join(finished.select(*ag.DECK_KEYS), ag.DECK_KEYS, "left_anti")
-    outline = dk.deck_outline(todo, scenes)
-    outline.write.mode("append").partitionBy("round_no").parquet(path("decks"))
-    todo.select(*ag.DECK_KEYS, "file_name").write.mode("append").parquet(path("deck_index"))
-
-    return summary.select(*SUMMARY_COLUMNS)
+    spark, rounds = t.spark, [int(r) for r in rounds]
+    stage = lambda name, make: finished_stage(spark, os.path.join(out, name), make)
+    chosen = F.col("round_no").isin(rounds)
+
+    rows = stage("risk_table", lambda: rt.risk_rows(t.risk_events, t.drivers, t.timeline, cohort_id=cohort_id, user_ids=user_ids))
+    scenes = stage("scenes", lambda: ag.with_captions(ag.scene_rows(rows.filter(chosen))))
+    matrix = stage("group_risk_matrix", lambda: dk.group_risk_matrix(rows))
+    scores = stage("score_summary", lambda: sm.cohort_age_band_scores(t.tickets.filter(F.col("cohort_id") == cohort_id)))
+    assets = lambda: md.scene_assets(scenes, t.risk_events, prefix)
+    pending = stage("pending", lambda: md.media_worklist(assets(), t.output_files, output_root))
+    stage("assets", lambda: made_assets(pending, scenes, t, prefix))
+
+    def summary() -> DataFrame:
+        of_cohort = spark.createDataFrame([(cohort_id, r) for r in rounds], "cohort_id int, round_no int")
+        sizes = dk.file_names(dk.deck_sizes(dk.group_list(rows), scenes, of_cohort), t.cohorts, user_ids)
+        waiting = scenes.select(*ag.DECK_KEYS, "risk_id").distinct().join(pending, "risk_id")
+        waiting = waiting.groupBy(*ag.DECK_KEYS).agg(F.count(F.lit(1)).alias("pending_assets"))
+        return sizes.join(waiting, ag.DECK_KEYS, "left").fillna(0, ["pending_assets"]).select(*SUMMARY_COLUMNS, "cohort_id")
+
+    decks = stage("deck_summary", summary)
+    for r in rounds:
+        own = F.col("round_no") == r
+        stage(f"decks/round_no={r}", lambda: dk.deck_outline(
+            dk.with_figures(decks.filter(own), matrix, scores), scenes.filter(own), title
+        ).drop("round_no"))
+    return decks.select(*SUMMARY_COLUMNS)

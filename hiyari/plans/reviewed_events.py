@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiyari.functions import columns as C
 from hiyari.plans.inspections import reviewed_records
 
 # Files with fewer header fields carry no session priority and comment.
@@ -56,6 +57,20 @@ def apply_reviews(events: DataFrame, latest: DataFrame) -> DataFrame:
     return joined.select(*columns, F.col("review").isNotNull().alias("reviewed"))
 
 
+def apply_to_risk_rows(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """Rows of the second-version risk table with the session values of their latest reviews.
+
+    No other column of these rows depends on reviews, so they need no second build.
+    """
+    joined = rows.join(latest.select("risk_id", "session"), "risk_id", "left")
+    reviewed, session = F.col("session").isNotNull(), F.col("session")
+    replaced = {
+        "session_priority": F.when(reviewed, session["session_priority"]).otherwise(F.col("session_priority")),
+        "comment": F.when(reviewed, C.blank_to_null(session["session_comment"])).otherwise(F.col("comment")),
+    }
+    return joined.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in rows.columns])
+
+
 def reviewed_events(events: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The events with the results of all reviewer files, and the files that were rejected."""
     records, rejected = reviewed_records(files)

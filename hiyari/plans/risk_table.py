@@ -73,6 +73,35 @@ def shown_events(
     return ev
 
 
+def event_rows(
+    events: DataFrame,
+    drivers: DataFrame,
+    timeline: DataFrame | None = None,
+    *,
+    version: int = 2,
+    members: DataFrame | None = None,
+    cohort_id: int | Iterable[int] | None = None,
+    user_ids: Iterable[int] | DataFrame | None = None,
+) -> DataFrame:
+    """The shown events with driver, group and comment, and with ``timeline`` their end fix, but no statistics.
+
+    An event with several fixes at its end has a row for each.  Jobs that need
+    no statistic start here: the plan is a chain of joins without a stage of its own.
+    """
+    ev = shown_events(events, version, cohort_id, user_ids)
+    ev = ev.join(drivers.select("user_id", "full_name", "tags"), "user_id", "left")
+    if version == 1:
+        if members is None:
+            raise ValueError("the first version needs the membership list")
+        ev = ev.join(members.select("user_id", F.col("group_name").alias("member_group")), "user_id", "left")
+        ev = ev.withColumn("group_name", C.default_group("member_group")).drop("member_group")
+        ev = ev.withColumn("comment", C.blank_to_null("review_comment"))
+    else:
+        ev = ev.withColumn("group_name", C.group_from_tags("tags"))
+        ev = ev.withColumn("comment", C.blank_to_null("session_comment"))
+    return ev if timeline is None else with_end_fix(ev, timeline)
+
+
 def risk_rows(
     events: DataFrame,
     drivers: DataFrame,
@@ -96,18 +125,7 @@ def risk_rows(
     build several outputs on the finished rows (agendas, decks, maps) also
     pass ``materialize_result`` so the statistics are not recomputed per output.
     """
-    ev = shown_events(events, version, cohort_id, user_ids)
-    ev = ev.join(drivers.select("user_id", "full_name", "tags"), "user_id", "left")
-    if version == 1:
-        if members is None:
-            raise ValueError("the first version needs the membership list")
-        ev = ev.join(members.select("user_id", F.col("group_name").alias("member_group")), "user_id", "left")
-        ev = ev.withColumn("group_name", C.default_group("member_group")).drop("member_group")
-        ev = ev.withColumn("comment", C.blank_to_null("review_comment"))
-    else:
-        ev = ev.withColumn("group_name", C.group_from_tags("tags"))
-        ev = ev.withColumn("comment", C.blank_to_null("session_comment"))
-    rows = with_end_fix(ev, timeline)
+    rows = event_rows(events, drivers, timeline, version=version, members=members, cohort_id=cohort_id, user_ids=user_ids)
     if materialized:
         rows = materialize(rows)
 
@@ -178,13 +196,9 @@ def export_order(table: DataFrame, version: int = 2) -> DataFrame:
 
 
 def write_risk_table(table: DataFrame, path: str, partition_by: str | None = None, version: int = 2) -> None:
-    """Write a risk table as Parquet, overwriting ``path``; partitioned by cohort when asked."""
+    """Write a risk table as Parquet to the new location ``path``; partitioned by cohort when asked."""
     out = export_order(table, version) if partition_by is None else table
-    writer = out.write.mode("overwrite")
+    writer = out.write
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-
-
-# Drivers of the default cohort who took part in round 1: the driver list used by the driver-list table.
-ROUND_ONE_DRIVERS_SQL = f"SELECT user_id FROM tickets WHERE cohort_id = {config.DEFAULT_COHORT} AND round_no = 1"

@@ -28,19 +28,23 @@ def rounded_mean(total: str, count: str, decimals: int = 1):
     return F.when(F.col(count) > 0, scaled / F.lit(float(scale)))
 
 
-def age_band_scores(tickets: DataFrame, cohort_id: int) -> DataFrame:
-    """Mean score (one decimal), scored tickets and label per round and age band of a cohort."""
-    banded = tickets.filter(F.col("cohort_id") == cohort_id).withColumn("age_band", C.age_band("age"))
-    sums = banded.groupBy("round_no", "age_band").agg(
+def cohort_age_band_scores(tickets: DataFrame) -> DataFrame:
+    """Mean score (one decimal), scored tickets and label per cohort, round and age band."""
+    sums = tickets.groupBy("cohort_id", "round_no", C.age_band("age").alias("age_band")).agg(
         F.sum("score").alias("_total"), F.count("score").alias("participants")
     )
     return sums.select(
-        "round_no", "age_band",
+        "cohort_id", "round_no", "age_band",
         rounded_mean("_total", "participants").alias("avg_score"),
         "participants",
     ).withColumn("score_label", C.score_label("avg_score", "participants"))
 
 
+def age_band_scores(tickets: DataFrame, cohort_id: int) -> DataFrame:
+    """Mean score (one decimal), scored tickets and label per round and age band of a cohort."""
+    return cohort_age_band_scores(tickets.filter(F.col("cohort_id") == cohort_id)).drop("cohort_id")
+
+
 def age_band_score_matrix(scores: DataFrame) -> DataFrame:
     """Wide form of ``age_band_scores``: one row per round, one column per age band."""
     shown = scores.filter(F.col("age_band").isNotNull() & F.col("round_no").isNotNull())

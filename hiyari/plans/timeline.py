@@ -83,10 +83,10 @@ def timeline_dedup(timeline: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_timeline_dedup(timeline: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the deduplicated timeline and its quarantine table (Parquet, overwriting)."""
+    """Write the deduplicated timeline and its quarantine table to new locations."""
     clean, quarantine = timeline_dedup(timeline)
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    clean.write.parquet(clean_path)
+    quarantine.write.parquet(quarantine_path)
 
 
 # Per-ticket quality counters of the timeline.

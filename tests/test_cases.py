@@ -120,10 +120,14 @@ def test_agenda_sections_scene_order_and_deck_size(spark):
     rounds = spark.createDataFrame([(1, 2)], "cohort_id int, round_no int")
     sizes = decks.deck_sizes(groups, scenes, rounds).collect()
     assert [(s.sections, s.scenes, s.slides) for s in sizes] == [(2, 4, 16)]
-    named = decks.file_names(decks.deck_sizes(groups, scenes, rounds),
-                             spark.createDataFrame([(1, "c")], SCHEMAS["cohorts"]))
-    outline = decks.deck_outline(named, scenes, agenda.scene_captions(scenes)).collect()
-    assert sorted(r.slide_no for r in outline) == list(range(1, 17))
+    tickets = spark.createDataFrame([("t1", 1, 1, 2, 70, 81), ("t2", 2, 1, 2, 80, 60)], SCHEMAS["tickets"])
+    full = decks.with_figures(decks.deck_sizes(groups, scenes, rounds), decks.group_risk_matrix(rows), summaries.cohort_age_band_scores(tickets))
+    outline = {r.slide_no: r for r in decks.deck_outline(full, agenda.with_captions(scenes), "Title").collect()}
+    assert sorted(outline) == list(range(1, 17))
+    assert (outline[1].title, outline[1].body) == ("Title", "g_2回目")
+    assert outline[3].body == "脇見: 2回目 3件\n急加速: 1回目 1件、2回目 4件"
+    assert outline[4].body == "2回目: 74歳以下 81.0点(1人)、75歳以上 60.0点(1人)"
+    assert (outline[5].kind, outline[6].title, outline[7].body) == ("section", "Bさん_脇見の場所_NO:4", "x")
     matrix = {r.risk_name: (r.round1, r.round2, r.position) for r in decks.group_risk_matrix(rows).collect()}
     assert matrix == {"脇見": (None, 3, 1), "急加速": (1, 4, 2)}
 
@@ -166,8 +170,6 @@ def test_deck_names_with_and_without_driver_list(spark):
     chosen = decks.file_names(groups, cohorts, user_ids=[12, 5]).first().file_name
     assert plain == "南エリア 第1期_さくら班_2回目.pptx"
     assert chosen == "南エリア 第1期_さくら班_2回目_(12, 5).pptx"
-    named = decks.deck_names(groups, "南エリア 第1期", 2).first()
-    assert (named.chart_title, named.file_name) == ("さくら班_2回目", plain)
 
 
 def test_group_trend_leaves_out_events_without_a_driver(spark):

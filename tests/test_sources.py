@@ -26,7 +26,20 @@ def test_review_folder_feeds_the_loader(spark, tmp_path):
     assert rejected.count() == 0
 
 
-def test_output_listing_and_media_bytes(spark, tmp_path):
+def test_media_bytes_tell_missing_and_empty_objects_apart(spark):
+    assets = spark.createDataFrame(
+        [(5, "clip", "r5", "c/5.mp4"), (5, "thumbnail", "r5t", "t/5.jpg"), (6, "clip", "r6", "c/6.mp4"), (7, "clip", "r7", None), (5, "map", "m5", None)],
+        "risk_id long, kind string, relative_path string, source_key string",
+    )
+    objects = spark.createDataFrame(
+        [("s3://store/c/5.mp4", 3, b"raw"), ("s3://store/c/5.mp4", 3, b"raw"), ("s3://store/t/5.jpg", 0, b""), ("s3://store/c/8.mp4", 1, b"x")],
+        "path string, length long, content binary",
+    )
+    got = sorted((r.risk_id, r.kind, r.state, r.content) for r in media.media_scan(assets, objects, "s3://store/").collect())
+    assert got == [(5, "clip", "found", b"raw"), (5, "thumbnail", "empty", b""), (6, "clip", "missing", None), (7, "clip", "unnamed", None)]
+
+
+def test_output_listing_and_worklist(spark, tmp_path):
     out = tmp_path / "out"
     (out / "movies" / "resize").mkdir(parents=True)
     (out / "map").mkdir()
@@ -41,14 +54,6 @@ def test_output_listing_and_media_bytes(spark, tmp_path):
          (6, "clip", "movies/resize/6.mp4", "c/6.mp4")],
         "risk_id long, kind string, relative_path string, source_key string",
     )
-    scanned = {(r.risk_id, r.kind): (r.produced, r.content) for r in media.media_scan(spark, assets, listing, str(out)).collect()}
-    assert scanned == {(5, "clip"): (True, b"clip"), (5, "thumbnail"): (True, b""), (6, "clip"): (False, None)}
-    store = tmp_path / "store" / "c"
-    store.mkdir(parents=True)
-    (store / "5.mp4").write_bytes(b"raw")
-    fetched = {r.risk_id: r.content for r in media.fetch_media(spark, assets.filter("kind = 'clip'"),
-                                                              str(tmp_path / "store")).collect()}
-    assert fetched == {5: b"raw", 6: None}
     pending = media.media_worklist(assets, listing, str(out)).collect()
     assert [(r.risk_id, r.kind) for r in pending] == [(6, "clip")]
 
