@@ -1,7 +1,9 @@
 """Documents whose sets of word shingles have a high Jaccard similarity, exactly.
 
 A size-aware join.  Only sets that share enough shingles with others stay in
-play.  Shingles are ordered from rare to frequent; two linked sets then share
+play.  A few minimum hashes link most copies first; shingles that only one
+component holds cannot lead to a new link and are dropped before the join.
+The others are ordered from rare to frequent; two linked sets then share
 members among their first few.  A small set sends every pair of its first
 shingles, so only sets with two in common meet; a large set would have too
 many pairs and sends the shingles themselves, whose inverted lists are scanned.
@@ -9,6 +11,7 @@ The boundary is the size at which scanning gets cheaper than enumerating.
 
 Sets that meet are compared by 512-bit parity maps first: the maps of two sets
 differ in no more bits than the sets differ in members, so no link is lost.
+A pair is also dropped where too few members follow the shingle it met under.
 What remains is verified on the sets themselves.  Within a large group of
 copies each set is first compared with one pivot, and then only sets of
 different components are compared, so a group never turns into all its pairs.
@@ -33,6 +36,9 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 """Least share of common shingles among all shingles of two linked documents."""
 
+SKETCH_HASHES = 4
+"""Minimum hashes of a set; they only save work, so a link they miss is still found."""
+
 MAP_WORDS = 8
 """64-bit words of a parity map."""
 
@@ -157,14 +163,15 @@ def _rare_first(sets: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarr
     return keys[several], owner[several], place[several], often[several], n
 
 
-LEADS = "doc_id long, n long, lead binary, n_single long, scans double, " + ", ".join(f"map_{k} long" for k in range(MAP_WORDS))
+LEADS = "doc_id long, n long, lead binary, rooms binary, n_single long, sketch binary, " + ", ".join(f"map_{k} long" for k in range(MAP_WORDS))
 
 
 def _leads(sets: pa.Table, answers: pa.Table) -> pa.Table:
-    """Each set's first shingles that other sets hold, the list entries they lead to, and its parity map.
+    """Each set's first shingles that other sets hold, its minimum hashes and its parity map.
 
     One of the first n - c + 1 shingles is common to any linked set, and two
     of the first n - c + 2; ``n_single`` of the ``lead`` belong to the former.
+    ``rooms`` counts the members from each of them to the set's end.
     """
     keys, owner, place, often, n = _rare_first(sets, answers)
     first = n - _least_common(n)
@@ -173,22 +180,54 @@ def _leads(sets: pa.Table, answers: pa.Table) -> pa.Table:
     bits = np.zeros((len(n), 64 * MAP_WORDS), dtype=np.uint8)
     np.add.at(bits, (np.repeat(np.arange(len(n)), n), (mix(whole) % np.uint64(64 * MAP_WORDS)).astype(np.int64)), 1)
     maps = np.packbits(bits & 1, axis=1).view(np.int64)
-    lead = _cut(keys[near], np.bincount(owner[near], minlength=len(n)))
+    sketch = np.stack([np.minimum.reduceat(mix(whole + np.uint64(k + 1)), np.cumsum(n) - n) for k in range(SKETCH_HASHES)], axis=1)
+    n_lead = np.bincount(owner[near], minlength=len(n))
     return pa.table(
         {
             "doc_id": sets["doc_id"],
             "n": n,
-            "lead": pa.array([x.tobytes() for x in lead], pa.binary()),
+            "lead": pa.array([x.tobytes() for x in _cut(keys[near], n_lead)], pa.binary()),
+            "rooms": pa.array([x.tobytes() for x in _cut((n[owner] - place)[near], n_lead)], pa.binary()),
             "n_single": np.bincount(owner[single], minlength=len(n)),
-            "scans": np.bincount(owner, often * single, len(n)).astype(float),
+            "sketch": pa.array([x.tobytes() for x in sketch], pa.binary()),
         }
         | {f"map_{k}": maps[:, k] for k in range(MAP_WORDS)}
     )
 
 
+KEYS = "key long, doc_id long, n long, room long, prior long"
+"""What sets meet under; two sets have at most the lesser ``room`` in common if they first meet there.
+
+``prior`` is the shingle before it in the set.  Sets that share it too have
+met before.
+"""
+
+
+def _sketch_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = np.repeat(np.arange(batch.num_rows), SKETCH_HASHES)
+        keys, n = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.int64), batch["n"].to_numpy()[at]
+        yield pa.RecordBatch.from_pydict({"key": keys, "doc_id": batch["doc_id"].to_numpy()[at], "n": n, "room": n, "prior": pa.nulls(len(n), pa.int64())})
+
+
+LEAD_KEYS = "key long, doc_id long, n long, room long, single boolean"
+
+
+def _lead_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each first shingle of a set."""
+    for batch in batches:
+        for part in slices(batch, "lead", 1 << 20):
+            n_lead = pc.binary_length(part["lead"]).to_numpy() // 8
+            at = np.repeat(np.arange(part.num_rows), n_lead)
+            keys, rooms = (np.frombuffer(b"".join(part[c].to_pylist()), np.int64) for c in ("lead", "rooms"))
+            single = _ranks(n_lead) < part["n_single"].to_numpy()[at]
+            rows = {"key": keys, "doc_id": part["doc_id"].to_numpy()[at], "n": part["n"].to_numpy()[at], "room": rooms, "single": single}
+            yield pa.RecordBatch.from_pydict(rows)
+
+
 def _boundary(leads: DataFrame) -> int:
     """The set size from which scanning lists costs less than enumerating pairs, by powers of two."""
-    n_lead = F.octet_length("lead") / 8
+    n_lead = F.size("lead")
     costs = leads.groupBy(F.length(F.bin("n")).alias("size_class")).agg(
         F.sum(n_lead * (n_lead - 1) / 2).alias("pairs"), F.sum("scans").alias("scans")
     )
@@ -196,38 +235,38 @@ def _boundary(leads: DataFrame) -> int:
 
 
 def _keys(batches: Iterator[pa.RecordBatch], boundary: int) -> Iterator[pa.RecordBatch]:
-    """The keys under which each set meets others."""
+    """The keys under which each set meets others: single shingles of large sets, pairs of small ones."""
     for batch in batches:
-        for part in slices(batch, "lead", 1 << 19):
-            n, n_single = part["n"].to_numpy(), part["n_single"].to_numpy()
-            n_lead = pc.binary_length(part["lead"]).to_numpy() // 8
-            keys = np.frombuffer(b"".join(part["lead"].to_pylist()), np.uint64)
-            owner = np.repeat(np.arange(len(n)), n_lead)
+        for begin in range(batch.num_rows):
+            part = batch.slice(begin, 1)
+            doc_id, n, lead = part["doc_id"][0].as_py(), part["n"][0].as_py(), part["lead"].flatten()
+            keys, rooms = lead.field("key").to_numpy().view(np.uint64), lead.field("room").to_numpy()
             # A set just below the boundary can link to one above it, and so needs single shingles too.
-            single = (_ranks(n_lead) < n_single[owner]) & (100 * n >= PERCENT * boundary)[owner]
-            out_keys, out_owner = [keys[single]], [owner[single]]
-            light = np.flatnonzero((n < boundary)[owner])
-            for step in range(1, len(light)):
-                one, two = light[:-step], light[step:]
-                same = owner[one] == owner[two]
-                if not same.any():
-                    break
-                a, b = keys[one[same]], keys[two[same]]
-                out_keys.append(mix(mix(np.minimum(a, b)) ^ np.maximum(a, b)))
-                out_owner.append(owner[one[same]])
-            at = np.concatenate(out_owner)
-            yield pa.RecordBatch.from_pydict(
-                {"key": np.concatenate(out_keys).view(np.int64), "doc_id": part["doc_id"].to_numpy()[at], "n": n[at]}
-            )
+            single = lead.field("single").to_numpy(zero_copy_only=False) & (100 * n >= PERCENT * boundary)
+            prior = pa.array(np.r_[0, keys[:-1].view(np.int64)], mask=np.arange(len(keys)) == 0)
+            found = [(keys[single], rooms[single], np.flatnonzero(single))]
+            if n < boundary:
+                for k in range(1, len(keys)):
+                    one, two = keys[k:], keys[k - 1]
+                    pair = mix(mix(np.minimum(one, two)) ^ np.maximum(one, two))
+                    found.append((pair, rooms[k:] + 1, np.full(len(pair), k - 1)))
+            key, room, place = (np.concatenate(x) for x in zip(*found, strict=True))
+            for at in range(0, len(key), 1 << 16):
+                some = slice(at, at + (1 << 16))
+                rows = {"key": key[some].view(np.int64), "room": room[some], "prior": prior.take(pa.array(place[some]))}
+                same = {"doc_id": np.full(len(rows["key"]), doc_id), "n": np.full(len(rows["key"]), n)}
+                yield pa.RecordBatch.from_pydict(rows | same).select(["key", "doc_id", "n", "room", "prior"])
 
 
 def _may_link(a: str, b: str) -> Column:
-    """False only for sets whose sizes or parity maps rule a link out."""
+    """False only for sets that cannot be linked, by size, parity map or room, or that have met under an earlier key."""
     one, two = (lambda c, x=x: F.col(f"{x}.{c}") for x in (a, b))
     apart = sum((F.bit_count(one(f"map_{k}").bitwiseXOR(two(f"map_{k}"))) for k in range(MAP_WORDS)), F.lit(0))
     sizes = (100 * one("n") >= PERCENT * two("n")) & (100 * two("n") >= PERCENT * one("n"))
     # With union u and common part c: u - c members differ, u + c = n + m, and 100 c >= PERCENT u.
-    return sizes & (apart * (100 + PERCENT) <= (100 - PERCENT) * (one("n") + two("n")))
+    room = F.least(one("room"), two("room")) * (100 + PERCENT) >= PERCENT * (one("n") + two("n"))
+    first = one("prior").isNull() | two("prior").isNull() | (one("prior") != two("prior"))
+    return sizes & room & first & (apart * (100 + PERCENT) <= (100 - PERCENT) * (one("n") + two("n")))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -249,35 +288,54 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return one.join(two, ["a", "b"]).select("a", "b", "set_a", "set_b").mapInArrow(common, "a long, b long")
 
 
-def _still_open(keys: DataFrame, links: DataFrame, maps: DataFrame) -> DataFrame:
-    """``keys`` with each set's component so far and its map, without keys under which only one component meets."""
+def _still_open(keys: DataFrame, links: DataFrame) -> DataFrame:
+    """``keys`` with each set's component so far, without keys under which only one component meets.
+
+    ``held`` is the number of sets that meet under a key.
+    """
     groups = components(links).withColumnRenamed("node", "doc_id")
     keys = keys.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    several = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return saved(keys.join(several.select("key"), "key").join(maps, ["doc_id", "n"]))
+    several = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("held"))
+    return keys.join(several.where("low <> high").select("key", "held"), "key")
 
 
-def _spanning_links(keys: DataFrame, maps: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links that connect the sets meeting under ``keys`` into their components."""
-    links = sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
-    apart = (F.col("x.key") == F.col("y.key")) & _may_link("x", "y")
-    known = 0
+def _pivot_links(keys: DataFrame, links: DataFrame, maps: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``links`` and those found by comparing the sets under each key with one of them; and the keys still open."""
+    known = links.count()
     for turn in count():
-        met = _still_open(keys, links, maps)
+        met = saved(_still_open(keys, links).drop("held").join(maps, ["doc_id", "n"]))
         # One pivot a key; choosing it by hash makes the keys of one group of copies agree on it.
-        first = F.min_by(F.struct("doc_id", "component", *maps.drop("doc_id").columns), F.xxhash64("doc_id", F.lit(turn)))
+        first = F.min_by(F.struct("doc_id", "component", "room", "prior", *maps.drop("doc_id").columns), F.xxhash64("doc_id", F.lit(turn)))
         pivots = met.groupBy("key").agg(first.alias("pivot")).select("key", "pivot.*")
-        near = met.alias("x").join(pivots.alias("y"), apart & (F.col("x.component") != F.col("y.component")))
+        apart = (F.col("x.key") == F.col("y.key")) & _may_link("x", "y") & (F.col("x.component") != F.col("y.component"))
+        near = met.alias("x").join(pivots.alias("y"), apart)
         best = near.groupBy(F.col("x.doc_id").alias("a")).agg(F.min_by("y.doc_id", F.xxhash64("y.doc_id", F.lit(turn))).alias("b"))
         links = saved(links.union(_linked(best, sets)))
         found, known = links.count() - known, links.count()
         # Components only grow, so a key that is settled stays so.
-        keys = met.select("key", "doc_id", "n")
+        keys = met.select("key", "doc_id", "n", "room", "prior")
         if 20 * found <= known:
-            break
+            return links, keys
+
+
+def _spanning_links(leads: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that connect all similar sets into their components."""
+    maps = leads.drop("lead", "rooms", "n_single", "sketch").distinct()
+    none = sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    links, _ = _pivot_links(leads.select("doc_id", "n", "sketch").mapInArrow(_sketch_keys, KEYS), none, maps, sets)
+
+    # A missing link needs shingles that two components share.
+    singles = leads.select("doc_id", "n", "lead", "rooms", "n_single").mapInArrow(_lead_keys, LEAD_KEYS)
+    shared = _still_open(singles, links).groupBy("doc_id", "n")
+    shared = saved(shared.agg(F.sort_array(F.collect_list(F.struct("room", "key", "single")), asc=False).alias("lead"), F.sum(F.when(F.col("single"), F.col("held"))).alias("scans")))
+    boundary = _boundary(shared)
+    keys = saved(shared.select("doc_id", "n", "lead").mapInArrow(lambda b: _keys(b, boundary), KEYS))
+    links, keys = _pivot_links(keys, links, maps, sets)
+
     # Whatever the pivots left open is compared in full, but never within a component.
-    met = _still_open(keys, links, maps)
-    rest = met.alias("x").join(met.alias("y"), apart & (F.col("x.component") < F.col("y.component")))
+    met = saved(_still_open(keys, links).drop("held").join(maps, ["doc_id", "n"]))
+    apart = (F.col("x.key") == F.col("y.key")) & _may_link("x", "y") & (F.col("x.component") < F.col("y.component"))
+    rest = met.alias("x").join(met.alias("y"), apart)
     return links.union(_linked(rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), sets))
 
 
@@ -306,10 +364,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     by_block = stands.select("block", "doc_id", "n_shingles", "shingles").groupBy("block")
     often = answer(by_block.applyInArrow(lambda rows: _send_sets(rows, n_buckets), PACKED), np.add, lambda total, own: total > 1)
     leads = saved(by_block.cogroup(often.groupBy("block")).applyInArrow(_leads, LEADS))
-    boundary = _boundary(leads)
-    keys = leads.select("doc_id", "n", "lead", "n_single").mapInArrow(lambda b: _keys(b, boundary), "key long, doc_id long, n long")
-    maps = leads.drop("lead", "n_single", "scans").distinct()
-    groups = components(_spanning_links(saved(keys), maps, possible.select("doc_id", "shingles")))
+    groups = components(_spanning_links(leads, possible.select("doc_id", "shingles")))
     classes = classes.join(groups, classes.least == groups.node, "left").withColumn("found", F.coalesce("component", "least"))
     return sets.join(classes.select(*same, "found"), same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id")).alias("component_id")
