@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -88,12 +89,18 @@ class PieceTokenizer:
         return [np.append(x, np.uint32(END_ID)) for x in np.split(ids, cuts[:-1])]
 
 
+@lru_cache(maxsize=1)
+def piece_tokenizer(path: str) -> PieceTokenizer:
+    """The tokenizer of this worker process; tasks after the first find most pieces known."""
+    return PieceTokenizer(path)
+
+
 TEXTS = "doc_id long, doc_tokens long, ids binary, task int, rest int, number long, full_before long"
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], path: str, size: int) -> Iterator[pa.RecordBatch]:
     """Ids of each text; its number in this task among remainders of its length, and the full sequences before it."""
-    tokenizer = PieceTokenizer(path)
+    tokenizer = piece_tokenizer(path)
     kind = np.uint16 if tokenizer.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
     task, seen, full = TaskContext.get().partitionId(), np.zeros(size, dtype=np.int64), 0
     for batch in batches:
