@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hiyari.llm.components import saved
 from hiyari.llm.exchange import planes, unpack
 from hiyari.llm.list_ranking import sums_before
-from hiyari.llm.words import mix, split_words, text_bytes
+from hiyari.llm.words import mix, slices, split_words, text_bytes
 
 BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
@@ -108,9 +108,9 @@ def _pack(n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             for lang in pc.unique(rows["lang"]).to_pylist():
                 yield _block_rows(lang, rows["text"].filter(pc.equal(rows["lang"], lang)).combine_chunks(), n_buckets)
 
-        for batch in batches:
-            held.append(batch)
-            size += batch["text"].nbytes
+        for part in (part for batch in batches for part in slices(batch)):
+            held.append(part)
+            size += pc.sum(pc.binary_length(part["text"])).as_py()
             if size >= BLOCK_BYTES:
                 yield from packed()
                 held, size = [], 0
