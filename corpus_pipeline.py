@@ -24,7 +24,7 @@ from hiyari.llm.repeated_lines import remove_repeated_lines
 def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """``docs`` whose id is (``left_semi``) or is not (``left_anti``) among ``ids``; null matches null."""
     ids = ids.select(F.col("doc_id").alias("listed")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("listed")), how)
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["listed"]), how)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """URL rules, licence scan and line removal against plain Python on small invented rows."""
 
 import random
+import re
+
+import pytest
 
 from hiyari.llm.jobs import URL_RULES
 from hiyari.llm.licences import TEMPLATES, find_licences, template_table
@@ -48,15 +51,15 @@ def test_licences(spark):
     assert find_licences(docs, templates.limit(0)).count() == 0
 
 
-def without_repeats(rows):
+def without_repeats(rows, min_words):
     """The texts without lines of repeated runs, trying runs of every length."""
     seen, gone = set(), set()
     for i, text in sorted(rows):
-        lines = [(k, line) for k, line in enumerate((text or "").split("\n")) if line.strip()]
+        lines = [(k, line) for k, line in enumerate((text or "").split("\n")) if re.search(r"\w", line)]
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 places, run = zip(*lines[start:end], strict=True)
-                if len(" ".join(run).split()) < 2:
+                if len(" ".join(run).split()) < min_words:
                     continue
                 if run in seen:
                     gone |= {(i, k) for k in places}
@@ -64,22 +67,29 @@ def without_repeats(rows):
     return {i: text if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if (i, k) not in gone) for i, text in rows}
 
 
-def test_repeated_lines(spark):
-    rng = random.Random(4)
-    lines = ["a", "b", "c", "d", "", " ", "long line " * 7, "another long line " * 5, *(f"own {k}" for k in range(12))]
-    rows = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randint(0, 14)))) for i in range(80)] + [(90, None), (91, ""), (92, "\n\n")]
+@pytest.mark.parametrize("min_words", [3, 8])
+def test_repeated_lines(spark, min_words):
+    rng = random.Random(min_words)
+    lines = ["a", "b", "a b", "", " ", "---", "five words in one line", "a line of eight words is long enough", *(f"own {k}" for k in range(4))]
+    rows = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randint(0, 14)))) for i in range(60)] + [(90, None), (91, ""), (92, "\n\n")]
+    rows += [(70 + i, "\n".join(f"{k}" for k in range(i, 40))) for i in range(3)] + [(80, rows[5][1]), (81, rows[5][1])]
     docs = spark.createDataFrame([(i, text, "x", i) for i, text in rows], "doc_id long, text string, lines string, gone long")
-    got = remove_repeated_lines(docs)
+    got = remove_repeated_lines(docs, min_words)
     assert got.columns == docs.columns
-    assert {r.doc_id: r.text for r in got.collect()} == without_repeats(rows)
-    twice = spark.createDataFrame([(None, "x\ny\nz"), (1, "x\ny\nz"), (1, "x\ny\nz")], "doc_id long, text string")
-    assert sorted(r.text for r in remove_repeated_lines(twice).collect()) == ["", "", "x\ny\nz"]
-    assert remove_repeated_lines(docs.limit(0)).count() == 0
+    assert {r.doc_id: r.text for r in got.collect()} == without_repeats(rows, min_words)
+
+
+def test_repeated_lines_of_odd_rows(spark):
+    text = "x y z\nfour more words here\nend"
+    twice = spark.createDataFrame([(None, text), (1, text), (1, text)], "doc_id long, text string")
+    assert sorted(r.text for r in remove_repeated_lines(twice).collect()) == ["", "", text]
+    assert remove_repeated_lines(twice.limit(0)).count() == 0
 
 
-def test_short_repeated_lines(spark):
-    verse = "\n\n".join(["Roses", "are red", "\t", "Violets", "blue"])
-    texts = [verse, f"Own start\n{verse}", "All rights reserved.", "Mine\nAll rights reserved.", "Roses", "青い空", "青い空"]
+def test_code_and_headings_stay(spark):
+    passage = "\n\n".join(["Roses are red", "\t", "Violets are blue", "Sugar is sweet"])
+    code = "import os\n\n\ndef {}():\n    return None"
+    texts = [passage, f"Own start\n{passage}", code.format("first"), code.format("second"), "Contents", "Contents", "青い空と白い雲が広がる海の上", "青い空と白い雲が広がる海の上"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    left = {r.doc_id: r.text.split() for r in remove_repeated_lines(docs).collect()}
-    assert left == {0: verse.split(), 1: ["Own", "start"], 2: texts[2].split(), 3: ["Mine"], 4: ["Roses"], 5: ["青い空"], 6: []}
+    left = {r.doc_id: r.text.split() for r in remove_repeated_lines(docs, 7).collect()}
+    assert left == {i: text.split() for i, text in enumerate(texts)} | {1: ["Own", "start"], 7: []}
