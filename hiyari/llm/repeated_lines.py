@@ -26,18 +26,27 @@ MIN_WORDS = 8
 """Shortest run that is removed: about a sentence, more than a heading or an import statement."""
 
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"[{UNSPACED}]{{1,2}}|[\p{{L}}\p{{M}}\p{{N}}'’&&[^{UNSPACED}]]{{1,20}}"
-"""A word; scripts without spaces count by two characters, very long words by twenty."""
+WORD = rf"[{UNSPACED}]{{1,2}}|[\p{{L}}\p{{M}}\p{{N}}'’&&[^{UNSPACED}]]+"
+"""A word; scripts without spaces count by two characters."""
+
+WORD_CHARS = 20
+"""A line with so many characters for each word asked for is long enough without a count."""
 
 PLACE = ["doc_id", "digest", "n"]
 
 
 def _repeated_places(texts: DataFrame, min_words: int) -> DataFrame:
-    """Places whose line occurs elsewhere too; ``n`` counts a text's lines with a word, ``stretch`` tells neighbours."""
-    worded = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    words = F.least(F.regexp_count("line", F.lit(WORD)), F.lit(min_words)).alias("words")
-    lines = texts.select("doc_id", "digest", F.posexplode(worded).alias("n", "line"))
-    lines = saved(lines.select(*PLACE, F.shiftrightunsigned(F.xxhash64("line"), 1).alias("line"), words))
+    """Places whose line occurs elsewhere too.
+
+    ``position`` counts all lines of a text, ``n`` those with a word; ``stretch``
+    is equal for places that follow each other.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("position"), line.alias("line")))
+    worded = F.filter(lines, lambda at: at["line"].rlike(r"[\p{L}\p{N}]"))
+    counted = F.least(F.regexp_count("line", F.lit(WORD)), F.lit(min_words))
+    words = F.when(F.length("line") >= WORD_CHARS * min_words, min_words).otherwise(counted).alias("words")
+    lines = texts.select("doc_id", "digest", F.posexplode(worded).alias("n", "at")).select(*PLACE, "at.*")
+    lines = saved(lines.select(*PLACE, "position", F.shiftrightunsigned(F.xxhash64("line"), 1).alias("line"), words))
     common = lines.groupBy("line").agg(F.count("*").alias("times")).where("times > 1")
     places = lines.join(common, "line", "left_semi").distinct()
     in_text = Window.partitionBy("doc_id", "digest").orderBy("n")
@@ -45,7 +54,7 @@ def _repeated_places(texts: DataFrame, min_words: int) -> DataFrame:
 
 
 def _suffix_array(places: DataFrame, depth: int) -> DataFrame:
-    """``places`` with ``rank``, the number of places whose next ``depth`` lines come before, and those lines as ``run``."""
+    """``place``, ``rank`` (how many places have next ``depth`` lines that come before) and those lines as ``run``."""
     ahead = Window.partitionBy("doc_id", "digest", "stretch").orderBy("n")
     run = F.collect_list(F.struct("line", "words")).over(ahead.rangeBetween(0, depth - 1))
     ranked, known = places.withColumn("rank", F.col("line")), 1
@@ -56,7 +65,8 @@ def _suffix_array(places: DataFrame, depth: int) -> DataFrame:
         ranks = prefix_sum(sizes, [], [F.col("rank"), F.col("following")], "size", "smaller")
         ranked = saved(pairs.join(ranks.drop("size"), ["rank", "following"]).drop("rank", "following").withColumnRenamed("smaller", "rank"))
         known *= 2
-    return ranked.select(F.struct(*PLACE).alias("place"), "rank", run.alias("run"))
+    positions = F.collect_list("position").over(ahead.rangeBetween(0, depth - 1)).alias("positions")
+    return ranked.select(*PLACE, positions, "rank", run.alias("run")).select(F.struct(*PLACE, "positions").alias("place"), "rank", "run")
 
 
 def _common_lines(a: Column, b: Column) -> Column:
@@ -73,9 +83,9 @@ def _long_enough(run: Column, lines: Column, min_words: int) -> Column:
 def repeated_runs(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``place`` and ``lines``: runs of ``min_words`` words or more that an earlier place holds.
 
-    A place is the struct of ``doc_id``, ``digest`` and the number of lines with
-    a word before it in the text.  Runs longer than the ranks look come as
-    several that overlap.
+    A place is a struct of ``doc_id``, ``digest``, the number of lines with a
+    word before it in the text, and the ``positions`` of the lines from there
+    on.  Runs longer than the ranks look come as several that overlap.
     """
     depth = 1 << (min_words - 1).bit_length()
     array = saved(_suffix_array(_repeated_places(texts, min_words), depth).where(_long_enough(F.col("run"), F.size("run"), min_words)))
@@ -107,14 +117,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """
     keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id"), F.col("text"), F.xxhash64("text").alias("digest"))
     runs = repeated_runs(keyed.select("doc_id", "digest", "text"), min_words)
-    lines = F.explode(F.sequence("place.n", F.col("place.n") + F.col("lines") - 1))
-    gone = runs.select(F.col("place.doc_id").alias("id"), F.col("place.digest").alias("of"), lines.alias("n"))
-    gone = gone.groupBy("id", "of").agg(F.collect_set("n").alias("gone"))
-    whole = keyed.select(F.col("row").dropFields("text").alias("row"), "doc_id", "digest", "text")
+    lines = F.explode(F.slice("place.positions", 1, F.col("lines"))).alias("position")
+    gone = runs.select(F.col("place.doc_id").alias("id"), F.col("place.digest").alias("of"), lines)
+    gone = gone.groupBy("id", "of").agg(F.collect_set("position").alias("gone"))
+    whole = keyed.select(F.col("row").dropFields("text").alias("row"), "doc_id", "digest", F.split("text", "\n").alias("lines"))
     joined = whole.join(gone, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of")), "left")
-    split = F.split("text", "\n")
-    places = F.sequence(F.lit(0), F.size(split) - 1)
-    worded = F.filter(places, lambda i: F.get(split, i).rlike(WORD))
-    left = F.array_except(places, F.transform("gone", lambda n: F.get(worded, n)))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("gone", F.array().cast("array<int>")))
+    text = F.when(F.col("lines").isNotNull(), F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
     return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
