@@ -73,12 +73,14 @@ def _block_rows(lang: str, texts: pa.Array, n_buckets: int) -> pa.RecordBatch:
     plain = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(_PLAIN[data]))
     words = split_words(plain)
     x = words.hashes()
-    breaks = np.cumsum(np.r_[False, words.data == 0x0A])
-    piece = breaks[words.start] + words.text  # both only grow, so equal sums mean one piece
+    piece = np.searchsorted(np.flatnonzero(words.data == 0x0A), words.start)
+    piece += words.text  # both only grow, so equal sums mean one piece
     y, z = np.zeros((2, len(x)), dtype=np.uint64)
-    y[:-1] = np.where(piece[1:] == piece[:-1], x[1:], 0)
-    z[:-2] = np.where(piece[2:] == piece[:-2], x[2:], 0)
+    np.multiply(x[1:], piece[1:] == piece[:-1], out=y[:-1])
+    np.multiply(x[2:], piece[2:] == piece[:-2], out=z[:-2])
+    del piece
     (x_, y_, z_), n = _summed([x, y, z], np.ones(len(x), dtype=np.int64))
+    del y, z
     deal = lambda keys: ((keys >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int32)
     bucket = deal(_node(x_, y_))
     order = np.argsort(bucket, kind="stable")

@@ -14,9 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 """Texts are handled in slices of about this many bytes; a longer text is a slice of its own."""
 
+HASH_BYTES = 1 << 18
+"""Words are hashed in runs of about this many bytes, whose sums fit the processor's cache."""
+
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -43,7 +46,7 @@ def _powers_of_base(n: int) -> tuple[np.ndarray, np.ndarray]:
     if not _powers or len(_powers["up"]) < n:
         inverse = pow(int(_BASE), -1, 1 << 64)
         for name, base in (("up", int(_BASE)), ("down", inverse)):
-            powers = np.ones(max(n, SLICE_BYTES + 1), dtype=np.uint64)
+            powers = np.ones(max(n, HASH_BYTES + 1), dtype=np.uint64)
             powers[1:] = base
             _powers[name] = np.multiply.accumulate(powers)
     return _powers["up"], _powers["down"]
@@ -82,11 +85,21 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """A 64-bit hash of each word; ``lower`` takes A-Z as a-z."""
-        up, down = _powers_of_base(len(self.data) + 1)
-        with np.errstate(over="ignore"):
-            sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-            np.cumsum((_LOWER_CODES if lower else _CODES)[self.data] * up[: len(self.data)], out=sums[1:])
-            return mix((sums[self.end] - sums[self.start]) * down[self.start])
+        codes = _LOWER_CODES if lower else _CODES
+        out = np.empty(len(self.start), dtype=np.uint64)
+        begin = 0
+        while begin < len(out):
+            # A word's hash does not depend on where it stands, so each run counts from its own first byte.
+            origin = self.start[begin]
+            stop = max(begin + 1, int(np.searchsorted(self.end, origin + HASH_BYTES, side="right")))
+            start, end = self.start[begin:stop] - origin, self.end[begin:stop] - origin
+            up, down = _powers_of_base(end[-1] + 1)
+            with np.errstate(over="ignore"):
+                sums = np.zeros(end[-1] + 1, dtype=np.uint64)
+                np.cumsum(codes[self.data[origin : origin + end[-1]]] * up[: end[-1]], out=sums[1:])
+                out[begin:stop] = mix((sums[end] - sums[start]) * down[start])
+            begin = stop
+        return out
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
