@@ -42,6 +42,9 @@ SKETCH_HASHES = 4
 MAP_WORDS = 8
 """64-bit words of a parity map."""
 
+SCANS_PER_PAIR = 100
+"""Entries of a list that are compared in the time it takes to make, send and group one pair of shingles."""
+
 SHINGLE_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 """Two shingles share these 48 bits once in 10^14; the others need not travel."""
 
@@ -226,12 +229,18 @@ def _lead_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _boundary(leads: DataFrame) -> int:
-    """The set size from which scanning lists costs less than enumerating pairs, by powers of two."""
+    """The set size, a power of two, from which sets are scanned so that all work together costs least."""
     n_lead = F.size("lead")
     costs = leads.groupBy(F.length(F.bin("n")).alias("size_class")).agg(
-        F.sum(n_lead * (n_lead - 1) / 2).alias("pairs"), F.sum("scans").alias("scans")
+        F.sum(n_lead * (n_lead - 1) / 2).alias("pairs"), F.coalesce(F.sum("scans"), F.lit(0)).alias("scans")
     )
-    return 1 << (min((r.size_class for r in costs.where("scans < pairs").collect()), default=40) - 1)
+    return cheapest_boundary({r.size_class: (r.pairs, r.scans) for r in costs.collect()})
+
+
+def cheapest_boundary(costs: dict[int, tuple[float, int]]) -> int:
+    """The boundary for the ``pairs`` and ``scans`` of each size class (the bits of the set size)."""
+    total = lambda first: sum(scans / SCANS_PER_PAIR if size >= first else pairs for size, (pairs, scans) in costs.items())
+    return 1 << (min(range(1, 42), key=total) - 1)
 
 
 def _keys(batches: Iterator[pa.RecordBatch], boundary: int) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from hiyari.llm import exchange
+from hiyari.llm import near_duplicates as module
 from hiyari.llm.near_duplicates import near_duplicates
 
 
@@ -33,8 +34,9 @@ def brute_force(rows):
     return sorted((i, len(s), find(i)) for i, s in sets)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_equals_all_pairs(spark, monkeypatch, seed):
+@pytest.mark.parametrize(("seed", "scans_per_pair"), [(1, 100), (2, 0.001)])
+def test_equals_all_pairs(spark, monkeypatch, seed, scans_per_pair):
+    monkeypatch.setattr(module, "SCANS_PER_PAIR", scans_per_pair)
     monkeypatch.setattr(exchange, "BLOCK_BYTES", 20000)
     monkeypatch.setattr(exchange, "BUCKET_BYTES", 60000)
     rng = random.Random(seed)
@@ -56,6 +58,14 @@ def test_equals_all_pairs(spark, monkeypatch, seed):
     assert sorted(map(tuple, got)) == brute_force(rows)
 
 
+def test_boundary_weighs_all_sizes_together():
+    # Many sets of 128 to 255 shingles that share a passage: pairs would be ten times the shingles.
+    assert module.cheapest_boundary({5: (293, 316), 8: (802_784, 67_863_953), 10: (1_444, 238)}) == 1
+    # Lists so long that pairs cost less; larger sets are still scanned.
+    assert module.cheapest_boundary({5: (293, 316), 8: (802_784, 900_000_000), 10: (1_000_444, 238)}) == 256
+    assert module.cheapest_boundary({}) == 1
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c", 1), (3, "a b c", 1), (3, "a b c", 2), (9, "A b c", 0)], "doc_id long, text string, block int")
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in near_duplicates(docs).collect()) == [(-1, -1), (3, 3), (3, 3), (9, 3)]
