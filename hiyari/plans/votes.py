@@ -4,7 +4,9 @@ How far a reviewer can be trusted and what an event deserves depend on each
 other, so both are estimated in turns: an event's belief in each code weighs
 its votes by their reviewers' reliability, and a reviewer is as reliable as
 the beliefs in the codes they chose.  A turn is two aggregations over the
-votes; only four mean beliefs pass through Spark's driver.
+votes.  Only the few reviewers' reliability is broadcast; tables of events are
+merged with the votes where both lie, so what passes through Spark's driver does
+not grow with events or votes.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ def counting_votes(votes: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _reliability(votes: DataFrame, beliefs: DataFrame) -> DataFrame:
-    chosen = votes.join(beliefs, "risk_id").withColumn("belief", F.element_at("beliefs", F.col("code") + 1))
+    chosen = votes.join(beliefs.hint("merge"), "risk_id").withColumn("belief", F.element_at("beliefs", F.col("code") + 1))
     return chosen.groupBy("reviewer_id").agg(((1 + F.sum("belief")) / (2 + F.count(F.lit(1)))).alias("reliability"))
 
 
@@ -44,11 +46,11 @@ def agreed_priorities(votes: DataFrame, events: DataFrame, turns: int = TURNS) -
         known = [math.log(m) if m else -math.inf for m in means]
         right, wrong = F.log("reliability"), F.log((1 - F.col("reliability")) / 3)
         weights = [F.sum(F.when(F.col("code") == k, right).otherwise(wrong)) + F.lit(known[k]) for k in CODES]
-        weighed = votes.join(trust, "reviewer_id").groupBy("risk_id").agg(F.array(*weights).alias("w"))
+        weighed = votes.join(F.broadcast(trust), "reviewer_id").groupBy("risk_id").agg(F.array(*weights).alias("w"))
         scaled = weighed.select("risk_id", F.transform("w", lambda x: F.exp(x - F.array_max("w"))).alias("w"))
         total = F.aggregate("w", F.lit(0.0), lambda a, x: a + x)
         beliefs = materialize(scaled.select("risk_id", F.transform("w", lambda x: x / total).alias("beliefs")))
     counts = votes.groupBy("risk_id").agg(F.count(F.lit(1)).alias("votes"))
     belief = F.array_max("beliefs")
     code = F.array_position(F.transform("beliefs", lambda b: b >= belief - SAME_BELIEF), True) - 1
-    return counts.join(beliefs, "risk_id").select("risk_id", "votes", code.cast("int").alias("priority"), belief.alias("belief")), trust
+    return counts.join(beliefs.hint("merge"), "risk_id").select("risk_id", "votes", code.cast("int").alias("priority"), belief.alias("belief")), trust

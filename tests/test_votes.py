@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from hiyari.plans.votes import agreed_priorities
+from hiyari.plans.votes import _reliability, agreed_priorities
 from hiyari.sources.tables import SCHEMAS
 
 START = dt.datetime(2025, 5, 1)
@@ -55,3 +55,13 @@ def test_agreed_priorities_match_a_plain_version_and_find_the_truth(spark):
     assert all(got[e][:2] == want[e][:2] and got[e][2] == pytest.approx(want[e][2], abs=1e-9) for e in want)
     assert {r.reviewer_id: pytest.approx(r.reliability) for r in reliability.collect()} == trust
     assert sum(got[e][1] == truth[e] for e in got) > 0.85 * len(got)
+
+
+def test_tables_of_events_are_not_broadcast(spark):
+    votes = spark.createDataFrame([(k, k % 50, k % 7, START, k % 4) for k in range(200)], SCHEMAS["priority_votes"])
+    agreed, _ = agreed_priorities(votes, spark.range(50).withColumnRenamed("id", "risk_id"), turns=1)
+    beliefs = spark.createDataFrame([(1, [0.25] * 4)], "risk_id long, beliefs array<double>")
+    chosen = _reliability(spark.createDataFrame([(1, 2, 3)], "risk_id long, reviewer_id long, code int"), beliefs)
+    for result in (agreed, chosen):
+        result.collect()
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
