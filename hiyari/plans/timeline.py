@@ -1,8 +1,9 @@
 """GPS timeline checks and cleaning.
 
 Both jobs start by collapsing the timeline to distinct whole rows with their
-multiplicity (a partial aggregation, so duplicate uploads shrink before the
-shuffle).  From there:
+multiplicity.  Rows are dealt by (ticket, second) for that, so whatever else is
+asked about a second is answered where its rows lie, without another shuffle.
+From there:
 
 * ``timeline_quality`` counts duplicates, conflicting seconds, sentinel
   positions and missing values per ticket;
@@ -22,7 +23,8 @@ TIMELINE_COLUMNS = [f.name for f in SCHEMAS["timeline"].fields]
 
 def distinct_fixes(timeline: DataFrame) -> DataFrame:
     """Distinct whole timeline rows (NULLs equal) with ``copies``, their number of occurrences."""
-    return timeline.groupBy(*TIMELINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    dealt = timeline.repartition("ticket_id", "time_second")
+    return dealt.groupBy(*TIMELINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def timeline_quality(timeline: DataFrame) -> DataFrame:
