@@ -13,7 +13,7 @@ From there:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiyari.sources.tables import SCHEMAS
@@ -68,20 +68,11 @@ def timeline_dedup(timeline: DataFrame) -> tuple[DataFrame, DataFrame]:
     The quarantine keeps every source row of a conflicting second, copies
     included, with ``conflicts`` = the number of distinct versions.
     """
-    fixes = distinct_fixes(timeline)
-    values = [c for c in TIMELINE_COLUMNS if c not in ("ticket_id", "time_second")]
-    per_second = fixes.groupBy("ticket_id", "time_second").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.min(F.struct(*values)).alias("_fix"),
-    )
-    clean = per_second.filter(F.col("versions") == 1).select("ticket_id", "time_second", "_fix.*")
-    conflicts = per_second.filter(F.col("versions") > 1).select(
-        F.col("ticket_id").alias("_t"), F.col("time_second").alias("_s"), F.col("versions").alias("conflicts")
-    )
-    quarantine = fixes.join(
-        conflicts, (fixes["ticket_id"] == conflicts["_t"]) & (fixes["time_second"] == conflicts["_s"])
-    ).select(*TIMELINE_COLUMNS, "copies", "conflicts")
-    return clean.select(*TIMELINE_COLUMNS), quarantine
+    second = Window.partitionBy("ticket_id", "time_second")
+    fixes = distinct_fixes(timeline).withColumn("conflicts", F.count(F.lit(1)).over(second))
+    clean = fixes.filter(F.col("conflicts") == 1).select(*TIMELINE_COLUMNS)
+    quarantine = fixes.filter(F.col("conflicts") > 1).select(*TIMELINE_COLUMNS, "copies", "conflicts")
+    return clean, quarantine
 
 
 def write_timeline_dedup(timeline: DataFrame, clean_path: str, quarantine_path: str) -> None:

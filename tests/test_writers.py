@@ -41,3 +41,11 @@ def test_timeline_dedup_writes_clean_and_quarantine(spark, data_root, tmp_path):
     assert quarantine.filter(F.col("conflicts") < 2).count() == 0
     distinct_conflicts = Counter((r.ticket_id, r.time_second) for r in quarantine.collect())
     assert all(n >= 2 for n in distinct_conflicts.values())
+
+
+def test_timeline_jobs_shuffle_whole_rows_once(spark, data_root):
+    fixes = spark.read.parquet(f"{data_root}/sf0.01/timeline.parquet")
+    for result in (*timeline.timeline_dedup(fixes), timeline.timeline_quality(fixes)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        # The only other shuffle sums a ticket's counters.
+        assert [line.split("hashpartitioning(")[1].count("#") for line in plan.splitlines() if "hashpartitioning" in line] in ([2], [1, 2])
