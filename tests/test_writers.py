@@ -1,12 +1,13 @@
 """Jobs that write tables: risk table export order and partitioning, timeline dedup with quarantine."""
 
+import datetime as dt
 import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from hiyari.plans import risk_table, timeline
-from hiyari.sources.tables import Tables
+from hiyari.sources.tables import SCHEMAS, Tables
 
 
 def test_risk_table_writers(spark, data_root, tmp_path):
@@ -43,8 +44,10 @@ def test_timeline_dedup_writes_clean_and_quarantine(spark, data_root, tmp_path):
     assert all(n >= 2 for n in distinct_conflicts.values())
 
 
-def test_timeline_jobs_shuffle_whole_rows_once(spark, data_root):
-    fixes = spark.read.parquet(f"{data_root}/sf0.01/timeline.parquet")
+def test_timeline_jobs_shuffle_whole_rows_once(spark):
+    start = dt.datetime(2025, 5, 1)
+    rows = [(f"t{k % 3}", start + dt.timedelta(seconds=k), 35.0, 139.0, 35.0, 139.0, 1.0, k, 2.0) for k in range(20)]
+    fixes = spark.createDataFrame(rows, SCHEMAS["timeline"])
     for result in (*timeline.timeline_dedup(fixes), timeline.timeline_quality(fixes)):
         plan = result._jdf.queryExecution().executedPlan().toString()
         # The only other shuffle sums a ticket's counters.
