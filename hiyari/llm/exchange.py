@@ -9,10 +9,11 @@ block, never one per occurrence, and no set of keys has to fit a broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 24 << 20
 """Text per block and per bucket: both bound what one task holds, whatever the corpus."""
 
+RANGE_KEYS = 1 << 18
+"""Keys of a bucket that are sorted at a time."""
+
 PACKED = "block long, bucket int, keys binary, amounts binary"
 ANSWERS = "block long, keys binary, amounts binary, n_keys long, total long"
 
@@ -58,8 +62,13 @@ def pack(block: int, keys: np.ndarray, amounts: np.ndarray, n_buckets: int) -> p
 
 def unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     """All values that ``planes`` packed into a binary column, one row after the other."""
-    parts = [np.frombuffer(x, np.uint8).reshape(8, -1).T for x in column.to_pylist()]
-    return np.ascontiguousarray(np.concatenate([np.zeros((0, 8), np.uint8), *parts])).view(kind).ravel()
+    out = np.empty((int(pc.sum(pc.binary_length(column)).as_py() or 0) // 8, 8), np.uint8)
+    at = 0
+    for value in column:
+        part = np.frombuffer(value.as_buffer(), np.uint8).reshape(8, -1).T
+        out[at : at + len(part)] = part
+        at += len(part)
+    return out.view(kind).ravel()
 
 
 def reduce_keys(keys: np.ndarray, amounts: np.ndarray, how: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,6 +83,55 @@ def reduce_keys(keys: np.ndarray, amounts: np.ndarray, how: np.ufunc) -> tuple[n
     return ranked[fresh], how.reduceat(amounts[order], np.flatnonzero(fresh)), place
 
 
+def count_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[first], np.diff(np.r_[first, len(keys)])
+
+
+def key_ranges(keys: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of all keys, a range of the keys at a time, so that equal keys come together.
+
+    ``keys`` holds sorted runs that end at ``ends``.  Keys are hashes, so ranges
+    of one width hold about as many each.
+    """
+    if not len(keys):
+        return
+    low, width = int(keys.min()), int(keys.max()) - int(keys.min()) + 1
+    n_ranges = len(keys) // RANGE_KEYS + 1
+    edges = np.array([low + width * k // n_ranges for k in range(n_ranges)], dtype=np.uint64)
+    begins = np.r_[0, ends[:-1]]
+    cuts = np.array([np.r_[begin + np.searchsorted(keys[begin:end], edges), end] for begin, end in zip(begins, ends, strict=True)])
+    for first, last in zip(cuts.T[:-1], cuts.T[1:], strict=True):
+        n = last - first
+        yield np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+
+
+def _answer_bucket(rows: pa.Table, how: np.ufunc, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+    keys, amounts = unpack(rows["keys"], np.uint64), unpack(rows["amounts"], np.int64)
+    ends = np.cumsum(pc.binary_length(rows["keys"]).to_numpy() // 8)
+    keep = np.zeros(len(keys), dtype=bool)
+    n_keys = total = 0
+    for at in key_ranges(keys, ends):
+        own = amounts[at]
+        _, sums, place = reduce_keys(keys[at], own, how)
+        amounts[at] = sums[place]
+        keep[at] = wanted(sums[place], own)
+        n_keys, total = n_keys + (sums > 0).sum(), total + sums.sum()
+    told = [slice(begin, end) for begin, end in zip(np.r_[0, ends[:-1]], ends, strict=True)]
+    first = np.arange(len(ends)) == 0
+    return pa.table(
+        {
+            "block": rows["block"],
+            "keys": pa.array((planes(keys[x][keep[x]]) for x in told), pa.binary()),
+            "amounts": pa.array((planes(amounts[x][keep[x]]) for x in told), pa.binary()),
+            "n_keys": np.where(first, n_keys, 0),
+            "total": np.where(first, total, 0),
+        }
+    )
+
+
 def answer(packed: DataFrame, how: np.ufunc, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Reduce each key's amounts over all blocks; answer each block with the keys it wants.
 
@@ -81,31 +139,7 @@ def answer(packed: DataFrame, how: np.ufunc, wanted: Callable[[np.ndarray, np.nd
     ``total`` count a bucket's keys with a positive amount and sum the amounts;
     they stand on one row of each bucket, so their sums hold for the corpus.
     """
-
-    def bucket(rows: pa.Table) -> pa.Table:
-        own = unpack(rows["amounts"], np.int64)
-        keys = unpack(rows["keys"], np.uint64)
-        _, amounts, place = reduce_keys(keys, own, how)
-        total = amounts[place]
-        keep = wanted(total, own)
-        ends = np.cumsum([len(x) // 8 for x in rows["keys"].to_pylist()])
-        out_keys, out_amounts = [], []
-        for begin, end in zip(np.r_[0, ends[:-1]], ends, strict=True):
-            part = keep[begin:end]
-            out_keys.append(planes(keys[begin:end][part]))
-            out_amounts.append(planes(total[begin:end][part]))
-        first = np.arange(len(ends)) == 0
-        return pa.table(
-            {
-                "block": rows["block"],
-                "keys": pa.array(out_keys, pa.binary()),
-                "amounts": pa.array(out_amounts, pa.binary()),
-                "n_keys": np.where(first, (amounts > 0).sum(), 0),
-                "total": np.where(first, amounts.sum(), 0),
-            }
-        )
-
-    return packed.groupBy("bucket").applyInArrow(bucket, ANSWERS)
+    return packed.groupBy("bucket").applyInArrow(lambda rows: _answer_bucket(rows, how, wanted), ANSWERS)
 
 
 def heard(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiyari.llm.components import components, saved
-from hiyari.llm.exchange import PACKED, answer, blocks_of, heard, look_up, pack, reduce_keys
+from hiyari.llm.exchange import PACKED, answer, blocks_of, count_keys, heard, look_up, pack
 from hiyari.llm.words import Words, mix, slices, split_words, windows
 
 SHINGLE_WORDS = 5
@@ -97,9 +97,7 @@ def _send_tested(docs: pa.Table, n_buckets: int) -> pa.Table:
     for part in slices(docs):
         keys, n = shingle_sets(split_words(part["text"]))
         found.append(keys[_ranks(n) < np.repeat(_tested(n)[0], n)])
-    found = np.concatenate(found)
-    keys, counts, _ = reduce_keys(found, np.ones(len(found), np.int64), np.add)
-    return pack(docs["block"][0].as_py(), keys, counts, n_buckets)
+    return pack(docs["block"][0].as_py(), *count_keys(np.concatenate(found)), n_buckets)
 
 
 def _stored(keys: np.ndarray) -> bytes:
@@ -143,27 +141,22 @@ def _sets(docs: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.concat_tables(out)
 
 
-def _unpacked(sets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(sets: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([_restored(x) for x in sets["shingles"].to_pylist()]), sets["n_shingles"].to_numpy()
 
 
 def _send_sets(sets: pa.Table, n_buckets: int) -> pa.Table:
     """A block's shingles with the number of sets that hold them."""
-    found, _ = _unpacked(sets)
-    keys, counts, _ = reduce_keys(found, np.ones(len(found), np.int64), np.add)
-    return pack(sets["block"][0].as_py(), keys, counts, n_buckets)
+    return pack(sets["block"][0].as_py(), *count_keys(_unpacked(sets)[0]), n_buckets)
 
 
-def _rare_first(sets: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Shingles that several sets hold, from rare to frequent in each set, with set, place and frequency."""
-    keys, n = _unpacked(sets)
-    shared, amounts = heard(answers)
+def _rare_first(keys: np.ndarray, n: np.ndarray, shared: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles that several sets hold, from rare to frequent in each set, with set and place."""
     often = look_up(keys, shared, amounts, default=1)
     owner = np.repeat(np.arange(len(n)), n)
     order = np.lexsort((keys, often, owner))
-    keys, often, place = keys[order], often[order], _ranks(n)
-    several = often > 1
-    return keys[several], owner[several], place[several], often[several], n
+    several = often[order] > 1
+    return keys[order][several], owner[several], _ranks(n)[several]
 
 
 LEADS = "doc_id long, n long, lead binary, rooms binary, n_single long, sketch binary, " + ", ".join(f"map_{k} long" for k in range(MAP_WORDS))
@@ -176,10 +169,15 @@ def _leads(sets: pa.Table, answers: pa.Table) -> pa.Table:
     of the first n - c + 2; ``n_single`` of the ``lead`` belong to the former.
     ``rooms`` counts the members from each of them to the set's end.
     """
-    keys, owner, place, often, n = _rare_first(sets, answers)
+    shared, amounts = heard(answers)
+    return pa.concat_tables(_leads_of(part, shared, amounts) for part in slices(sets, "shingles", 1 << 20))
+
+
+def _leads_of(sets: pa.RecordBatch, shared: np.ndarray, amounts: np.ndarray) -> pa.Table:
+    whole, n = _unpacked(sets)
+    keys, owner, place = _rare_first(whole, n, shared, amounts)
     first = n - _least_common(n)
     near, single = place < (first + 2)[owner], place < (first + 1)[owner]
-    whole, _ = _unpacked(sets)
     bits = np.zeros((len(n), 64 * MAP_WORDS), dtype=np.uint8)
     np.add.at(bits, (np.repeat(np.arange(len(n)), n), (mix(whole) % np.uint64(64 * MAP_WORDS)).astype(np.int64)), 1)
     maps = np.packbits(bits & 1, axis=1).view(np.int64)
