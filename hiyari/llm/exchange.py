@@ -90,16 +90,16 @@ def count_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.diff(np.r_[first, len(keys)])
 
 
-def key_ranges(keys: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+def key_ranges(keys: np.ndarray, ends: np.ndarray, size: int = RANGE_KEYS) -> Iterator[np.ndarray]:
     """The places of all keys, a range of the keys at a time, so that equal keys come together.
 
     ``keys`` holds sorted runs that end at ``ends``.  Keys are hashes, so ranges
-    of one width hold about as many each.
+    of one width hold about as many each, ``size`` at most on average.
     """
     if not len(keys):
         return
     low, width = int(keys.min()), int(keys.max()) - int(keys.min()) + 1
-    n_ranges = len(keys) // RANGE_KEYS + 1
+    n_ranges = len(keys) // size + 1
     edges = np.array([low + width * k // n_ranges for k in range(n_ranges)], dtype=np.uint64)
     begins = np.r_[0, ends[:-1]]
     cuts = np.array([np.r_[begin + np.searchsorted(keys[begin:end], edges), end] for begin, end in zip(begins, ends, strict=True)])

@@ -4,8 +4,9 @@ Word pairs are counted over the whole training corpus.  A pair seen c times
 gets the level 1 + floor(log2(c)), and the filter stores the pair once for
 each level up to its own; a lookup probes level after level until one is
 missing.  The filter cannot forget a pair, and a false hit only ever raises a
-count by one level.  Filters are cut at a fixed size, each broadcast to the
-workers for one pass over the texts, so memory does not grow with the corpus.
+count by one level.  Pairs are dealt into filters of a fixed size by their hash.
+Each block of texts sends its distinct pairs to their filters once and hears
+their levels, so the work for a text does not depend on the size of the corpus.
 
 Word counts are exact: each block of texts asks for the counts of its own words.
 """
@@ -13,7 +14,6 @@ Word counts are exact: each block of texts asks for the counts of its own words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiyari.llm.exchange import BLOCK_BYTES, PACKED, answer, blocks_of, heard, look_up, pack, reduce_keys, unpack
+from hiyari.llm.exchange import PACKED, answer, blocks_of, heard, key_ranges, look_up, pack, reduce_keys, unpack
 from hiyari.llm.words import Words, distinct, mix, slices, split_words
 from hiyari.operators.materialize import materialize
 
@@ -32,8 +32,8 @@ PROBES = 12
 BITS_PER_ENTRY = 20
 """With twelve probes about one missing pair in 15,000 is taken for a present one."""
 
-FILTER_BYTES = 64 << 20
-"""Largest filter that is broadcast; more pairs make more filters and passes."""
+FILTER_BYTES = 8 << 20
+"""Memory of one filter, a byte for each bit; more pairs make more filters."""
 
 WEIGHTS = (0.02, 0.05, 0.1, 0.2, 0.4, 0.6, 0.8)
 """Candidate shares of the pair estimate; the one that suits the training texts best is taken."""
@@ -68,71 +68,60 @@ def _send_words(docs: pa.Table, n_buckets: int) -> pa.Table:
     return pack(docs["block"][0].as_py(), kinds, counts, n_buckets)
 
 
-def _send_counts(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Distinct words (block 0) and word pairs (block 1) of training texts, with their counts."""
-    for batch in batches:
-        for part in slices(batch, limit=BLOCK_BYTES):
-            tokens, text, _ = _tokens(split_words(part["text"]))
-            learns = ~part["held_out"].to_numpy(zero_copy_only=False)[text]
-            for kind, keys in enumerate((tokens, _pairs(tokens))):
-                found, counts, _ = reduce_keys(keys[learns], np.ones(learns.sum(), np.int64), np.add)
-                yield from pack(kind, found, counts, n_buckets).to_batches()
-
-
-def _probes(keys: np.ndarray, level: int, n_bits: np.ndarray) -> Iterator[Callable[[np.ndarray], np.ndarray]]:
-    """The bits that stand for keys at a level: each probe gives one bit for each of the keys asked for."""
-    with np.errstate(over="ignore"):
-        start = mix(keys + np.uint64(level) * np.uint64(0x9E3779B97F4A7C15))
-        step = mix(start) | np.uint64(1)
-    for k in range(PROBES):
-        yield lambda asked, k=k: ((start[asked] + np.uint64(k) * step[asked]) % n_bits[asked]).astype(np.int64)
-
-
-def _segment(rows: pa.Table) -> pa.Table:
-    """The filter of one bucket's pairs, and the number of its words and their occurrences."""
-    words, pairs = (rows.filter(pc.equal(rows["block"], kind)) for kind in (0, 1))
-    n_words = len(distinct(unpack(words["keys"], np.uint64)))
-    n_tokens = int(unpack(words["amounts"], np.int64).sum())
-    keys, counts, _ = reduce_keys(unpack(pairs["keys"], np.uint64), unpack(pairs["amounts"], np.int64), np.add)
-    levels = np.frexp(counts.astype(float))[1]
-    bits = np.zeros((int(levels.sum()) * BITS_PER_ENTRY // 8 + 1) * 8, dtype=bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        stored = keys[levels >= level]
-        for probe in _probes(stored, level, np.full(len(stored), len(bits), dtype=np.uint64)):
-            bits[probe(slice(None))] = True
-    packed = pa.array([np.packbits(bits).tobytes()], pa.binary())
-    return pa.table({"bucket": rows["bucket"][:1], "bits": packed, "n_words": [n_words], "n_tokens": [n_tokens]})
+def _send_pairs(docs: pa.Table, n_buckets: int) -> pa.Table:
+    """A block's distinct word pairs with their count in its training texts, zero included."""
+    keys, amounts = [], []
+    for part in slices(docs):
+        tokens, text, _ = _tokens(split_words(part["text"]))
+        keys.append(_pairs(tokens))
+        amounts.append((~part["held_out"].to_numpy(zero_copy_only=False)[text]).astype(np.int64))
+    found, counts, _ = reduce_keys(np.concatenate(keys), np.concatenate(amounts), np.add)
+    return pack(docs["block"][0].as_py(), found, counts, n_buckets)
 
 
 class PairFilter:
-    """Filters of neighbouring buckets, looked up together."""
-
-    def __init__(self, n_buckets: int, segments: list[tuple[int, bytes]]):
-        self.n_buckets = n_buckets
-        sizes = np.zeros(n_buckets + 1, dtype=np.int64)
-        for bucket, bits in segments:
-            sizes[bucket + 1] = len(bits)
-        self.sizes, self.begins = sizes[1:], np.cumsum(sizes)[:-1]
-        self.bits = np.frombuffer(b"".join(bits for _, bits in sorted(segments)), dtype=np.uint8)
-
-    def counts(self, keys: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys belong to the buckets from first up to last, and the least count their level stands for."""
-        edges = np.array([(b << 64) // self.n_buckets for b in range(self.n_buckets)], dtype=np.uint64)
-        bucket = np.searchsorted(edges, keys, side="right") - 1
-        mine = (bucket >= first) & (bucket < last)
-        out = np.zeros(len(keys), dtype=np.int64)
-        left = np.flatnonzero(mine & (self.sizes[bucket] > 0))
-        level = 1
+    """Levels of word pairs in a Bloom filter."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        levels = np.frexp(counts.astype(float))[1]
+        self.bits = np.zeros((int(levels.sum()) * BITS_PER_ENTRY // 8 + 1) * 8, dtype=bool)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            stored = keys[levels >= level]
+            for probe in self._probes(stored, level):
+                self.bits[probe(slice(None))] = True
+
+    def _probes(self, keys: np.ndarray, level: int) -> Iterator[Callable[[np.ndarray], np.ndarray]]:
+        """The bits that stand for keys at a level: each probe gives one bit for each of the keys asked for."""
+        with np.errstate(over="ignore"):
+            start = mix(keys + np.uint64(level) * np.uint64(0x9E3779B97F4A7C15))
+            step = mix(start) | np.uint64(1)
+        for k in range(PROBES):
+            yield lambda asked, k=k: ((start[asked] + np.uint64(k) * step[asked]) % np.uint64(len(self.bits))).astype(np.int64)
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, 0 for one that is not stored."""
+        out = np.zeros(len(keys), dtype=np.uint8)
+        left, level = np.arange(len(keys)), 1
         while len(left):
-            begin, size = self.begins[bucket[left]], self.sizes[bucket[left]]
             hit = np.arange(len(left))
-            for probe in _probes(keys[left], level, (size * 8).astype(np.uint64)):
-                at = probe(hit)
-                hit = hit[(self.bits[begin[hit] + (at >> 3)] >> (7 - (at & 7)).astype(np.uint8)) & 1 > 0]
+            for probe in self._probes(keys[left], level):
+                hit = hit[self.bits[probe(hit)]]
             left = left[hit]
-            out[left] = 1 << (level - 1)
+            out[left] = level
             level += 1
-        return mine, out
+        return out
+
+
+def _answer_pairs(rows: pa.Table, filter_keys: int) -> pa.Table:
+    """The levels of a bucket's pairs, in the order in which each block sent them."""
+    keys, amounts = unpack(rows["keys"], np.uint64), unpack(rows["amounts"], np.int64)
+    ends = np.cumsum(pc.binary_length(rows["keys"]).to_numpy() // 8)
+    levels = np.empty(len(keys), dtype=np.uint8)
+    for at in key_ranges(keys, ends, filter_keys):
+        kinds, counts, place = reduce_keys(keys[at], amounts[at], np.add)
+        levels[at] = PairFilter(kinds[counts > 0], counts[counts > 0]).levels(kinds)[place]
+    told = [levels[begin:end].tobytes() for begin, end in zip(np.r_[0, ends[:-1]], ends, strict=True)]
+    return pa.table({"block": rows["block"], "bucket": rows["bucket"], "levels": pa.array(told, pa.binary())})
 
 
 def _mixed(single: np.ndarray, pair: np.ndarray, before: np.ndarray, text: np.ndarray, n_texts: int) -> pa.Array:
@@ -151,41 +140,47 @@ def _mixed(single: np.ndarray, pair: np.ndarray, before: np.ndarray, text: np.nd
     return pa.array(out.tolist(), pa.list_(pa.float64()))
 
 
-def _score(docs: pa.Table, answers: pa.Table, pairs: PairFilter, span: tuple[int, int], n_tokens: int, n_words: int) -> pa.Table:
-    """Scores of a block's texts over the tokens whose pair belongs to the filter's buckets."""
-    known, amounts = heard(answers)
+def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """Scores of a block's texts."""
+    n_tokens, n_words = (answers[c][0].as_py() for c in ("train_tokens", "train_words"))
+    of_pairs = pc.is_valid(answers["levels"])
+    known, amounts = heard(answers.filter(pc.invert(of_pairs)))
+    # Buckets are ranges of the keys, so the levels of all buckets in turn are those of the sorted pairs.
+    levels = np.frombuffer(b"".join(answers.filter(of_pairs).sort_by("bucket")["levels"].to_pylist()), np.uint8)
+    parts = [(part, *_tokens(split_words(part["text"]))) for part in slices(docs)]
+    kinds = distinct(np.concatenate([_pairs(tokens) for _, tokens, _, _ in parts]))
     out = []
-    for part in slices(docs):
+    for part, tokens, text, first in parts:
         n = part.num_rows
-        tokens, text, first = _tokens(split_words(part["text"]))
         count = look_up(tokens, known, amounts)
         single = (count + 1) / (n_tokens + n_words + 1)
         before = np.r_[0, count[:-1]]
         before[first] = look_up(np.array([END]), known, amounts)[0]
-        mine, pair = pairs.counts(_pairs(tokens), *span)
+        # Level 1 stands for one occurrence, each further level for twice as many.
+        pair = (1 << levels[np.searchsorted(kinds, _pairs(tokens))].astype(np.int64)) >> 1
         pair = np.minimum(pair, np.minimum(before, count))
         # A training text is tried without its own observation of each pair.
-        learned = mine & ~part["held_out"].to_numpy(zero_copy_only=False)[text]
+        learned = ~part["held_out"].to_numpy(zero_copy_only=False)[text]
         out.append(
             pa.table(
                 {
                     "doc_id": part["doc_id"],
-                    "digest": part["digest"],
                     "held_out": part["held_out"],
                     "n_tokens": np.bincount(text, minlength=n),
                     "n_known": np.bincount(text[count > 0], minlength=n),
+                    "train_tokens": np.full(n, n_tokens),
                     "base_score": np.bincount(text, np.log10(single), n),
-                    "scores": _mixed(single[mine], pair[mine], before[mine], text[mine], n),
+                    "scores": _mixed(single, pair, before, text, n),
                     "trials": _mixed(single[learned], pair[learned] - 1, before[learned] - 1, text[learned], n),
                 }
             )
         )
-    return pa.concat_tables(out) if out else SCORES.empty_table()
+    return pa.concat_tables(out)
 
 
-SCORES = pa.schema(
-    [("doc_id", pa.int64()), ("digest", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64())]
-    + [("base_score", pa.float64()), ("scores", pa.list_(pa.float64())), ("trials", pa.list_(pa.float64()))]
+SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+    "base_score double, scores array<double>, trials array<double>"
 )
 
 
@@ -200,40 +195,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     ``doc_id`` and ``text`` are ignored.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    blocks, n_buckets = blocks_of(docs.withColumn("digest", F.xxhash64("text")), F.xxhash64("doc_id", "digest"))
+    blocks, n_buckets = blocks_of(docs, F.xxhash64("doc_id", F.xxhash64("text")))
     by_block = blocks.groupBy("block")
     words = answer(
         by_block.applyInArrow(lambda rows: _send_words(rows, n_buckets), PACKED), np.add, lambda total, own: total > 0
     )
-    sent = docs.mapInArrow(lambda batches: _send_counts(batches, n_buckets), PACKED)
-    segments = sent.groupBy("bucket").applyInArrow(_segment, "bucket int, bits binary, n_words long, n_tokens long")
-    segments = materialize(segments)
-    size, n_words, n_tokens = (
-        x or 0 for x in segments.agg(F.sum(F.octet_length("bits")), F.sum("n_words"), F.sum("n_tokens")).first()
-    )
-    passes = min(n_buckets, size // FILTER_BYTES + 1)
-
-    def scored_by(first: int, last: int) -> DataFrame:
-        part = segments.where((F.col("bucket") >= first) & (F.col("bucket") < last)).select("bucket", "bits")
-        pairs = docs.sparkSession.sparkContext.broadcast(PairFilter(n_buckets, [tuple(r) for r in part.collect()]))
-        return by_block.cogroup(words.groupBy("block")).applyInArrow(
-            lambda rows, known: _score(rows, known, pairs.value, (first, last), n_tokens, n_words),
-            "doc_id long, digest long, held_out boolean, n_tokens long, n_known long, "
-            "base_score double, scores array<double>, trials array<double>",
-        )
-
-    scores = [scored_by(k * n_buckets // passes, (k + 1) * n_buckets // passes) for k in range(passes)]
-    scored = materialize(reduce(DataFrame.unionAll, scores))
+    filter_keys = max(1, FILTER_BYTES // BITS_PER_ENTRY)
+    pairs = by_block.applyInArrow(lambda rows: _send_pairs(rows, n_buckets), PACKED).groupBy("bucket")
+    pairs = pairs.applyInArrow(lambda rows: _answer_pairs(rows, filter_keys), "block long, bucket int, levels binary")
+    totals = words.agg(F.sum("total").alias("train_tokens"), F.sum("n_keys").alias("train_words"))
+    answers = words.select("block", "keys", "amounts").unionByName(pairs, allowMissingColumns=True).crossJoin(F.broadcast(totals))
+    scored = materialize(by_block.cogroup(answers.groupBy("block")).applyInArrow(_score, SCORES))
     trials = scored.agg(*(F.sum(F.col("trials")[k]) for k in range(len(WEIGHTS)))).first()
-    scored = scored.withColumn("score", F.col("scores")[int(np.argmax([x or 0.0 for x in trials]))])
-    if passes > 1:
-        # Equal rows have equal scores, so each pass holds as many of them.
-        copies = F.count("*") / passes
-        scored = scored.groupBy("doc_id", "digest", "held_out", "n_tokens", "n_known").agg(
-            F.avg("base_score").alias("base_score"),
-            (F.sum("score") / copies).alias("score"),
-            F.sequence(F.lit(1), copies.cast("int")).alias("copies"),
-        ).withColumn("copy", F.explode("copies"))
-    return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(n_tokens)).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    score = F.col("scores")[int(np.argmax([x or 0.0 for x in trials]))].alias("score")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", score)

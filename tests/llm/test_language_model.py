@@ -57,3 +57,19 @@ def test_pairs_seen_once_raise_the_score(spark):
 
 def test_empty_table(spark):
     assert language_model.score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).count() == 0
+
+
+def test_every_text_is_scored_once_however_many_filters(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 300)
+    monkeypatch.setattr(exchange, "BUCKET_BYTES", 1000)
+    docs = spark.createDataFrame([(i, " ".join(f"w{i * k % 97}" for k in range(60))) for i in range(40)], "doc_id long, text string")
+    calls = spark.sparkContext.accumulator(0)
+    score = language_model._score
+
+    def counted(rows, answers):
+        calls.add(rows.num_rows)
+        return score(rows, answers)
+
+    monkeypatch.setattr(language_model, "_score", counted)
+    assert language_model.score_texts(docs, F.col("doc_id") % 7 == 2).count() == 40
+    assert calls.value == 40
