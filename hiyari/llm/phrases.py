@@ -158,15 +158,22 @@ def _count(least: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _runs(triples: DataFrame) -> DataFrame:
-    """``triples`` with ``run_words``, the words of the unary path that each lies on."""
+    """``triples`` with ``run_words``, the words of the unary path that each lies on.
+
+    Most triples stand alone, with no unary step before or after them; only the
+    others are followed.
+    """
     edges = saved(triples.withColumn("item", F.monotonically_increasing_id()))
     out = edges.groupBy("lang", F.col("x").alias("p"), F.col("y").alias("q")).agg(F.count("*").alias("leaving"), F.min("item").alias("next"))
     into = edges.groupBy("lang", F.col("y").alias("p"), F.col("z").alias("q")).agg(F.count("*").alias("entering"), F.min("item").alias("item"))
-    onward = into.join(out, ["lang", "p", "q"]).where("entering = 1 AND leaving = 1").select("item", "next")
-    links = saved(edges.select("item").join(onward, "item", "left").select("item", "next", F.col("item").alias("home"), F.lit(1).cast("long").alias("words")))
+    onward = saved(into.join(out, ["lang", "p", "q"]).where("entering = 1 AND leaving = 1").select("item", "next"))
+    followed = onward.select("item").union(onward.select("next")).distinct().join(onward, "item", "left")
+    # The lesser of two neighbours is a home that a third of all neighbours share.
+    links = saved(followed.select("item", "next", F.least("item", "next").alias("home"), F.lit(1).cast("long").alias("words")))
     ranked = sums_before(links, ["words"])
     length = ranked.groupBy("list").agg((F.max("words") + 3).alias("run_words"))
-    return edges.join(ranked.join(length, "list").select("item", "run_words"), "item").drop("item")
+    runs = edges.join(ranked.join(length, "list").select("item", "run_words"), "item", "left").drop("item")
+    return runs.withColumn("run_words", F.coalesce("run_words", F.lit(3).cast("long")))
 
 
 def _score(a: Column, l: Column, r: Column) -> Column:

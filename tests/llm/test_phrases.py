@@ -66,3 +66,15 @@ def test_ranks_end_at_the_limit(spark):
 
 def test_no_texts_have_no_phrases(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_only_triples_on_runs_are_followed(spark, monkeypatch):
+    followed, sums_before = [], phrases.sums_before
+    monkeypatch.setattr(phrases, "sums_before", lambda links, *rest: followed.append(links.count()) or sums_before(links, *rest))
+    rng = random.Random(2)
+    rows = [(" ".join(rng.choice("abcd") for _ in range(2000)), "en")]
+    rows += [("this line stands in many copies", "en")] * 10
+    got = phrases.mine_phrases(spark.createDataFrame(rows, "text string, lang string"), covered=101).collect()
+    assert followed == [4]
+    assert {r.phrase: r.run_words for r in got}["line stands in"] == 6
+    assert {r.run_words for r in got if r.phrase in ("a b c", "d d a")} == {3}
