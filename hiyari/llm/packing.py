@@ -18,6 +18,7 @@ import os
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,9 @@ END_ID = 1
 KNOWN_PIECES = 2_000_000
 """Pieces of text whose ids a worker remembers before it starts anew."""
 
+JOINED_PIECES = 16
+"""New pieces that are encoded as one string; every string has a cost of its own."""
+
 _MAYBE_SPACE = IS_SPACE.copy()
 _MAYBE_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = True  # first bytes of other white space
 
@@ -51,17 +55,45 @@ class PieceTokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        # A byte-level token is spelled with one character for each byte.
+        widths = {i: len(token) for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        widths |= {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.widths = np.zeros(max(widths) + 1, np.int64)
+        self.widths[list(widths)] = list(widths.values())
         self.forget()
 
     def forget(self) -> None:
         self.keys, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ends, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def _encoded(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each piece has, and the ids of all.
+
+        Pieces that begin with a space before a word are joined to those before
+        them; the bytes that the tokens cover tell where each piece ends.
+        """
+        size = end - start
+        upto = np.cumsum(size)
+        joined = data[np.repeat(end - upto, size) + np.arange(size.sum())].tobytes()
+        joins = (size > 1) & (data[start] == 0x20) & ~_MAYBE_SPACE[data[np.minimum(start + 1, len(data) - 1)]]
+        first = ~joins | (np.arange(len(size)) % JOINED_PIECES == 0)
+        _, ids = self._batch(joined, (upto - size)[first])
+        ends = np.cumsum(self.widths[ids])
+        last = np.searchsorted(ends, upto)
+        if len(ends) and ends[-1] == upto[-1] and (ends[last] == upto).all():
+            return np.diff(last, prepend=-1), ids
+        return self._batch(joined, upto - size)  # a tokenizer that changes texts first
+
+    def _batch(self, joined: bytes, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cuts = [*begins.tolist(), len(joined)]
+        texts = [joined[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([len(x) for x in found], np.int64), np.fromiter(chain.from_iterable(found), np.uint32)
+
+    def _learn(self, keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
         rows = np.arange(len(keys)) + len(self.ends) - 1
-        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])]
-        self.ids = np.r_[self.ids, np.fromiter((i for x in found for i in x), np.uint32)]
+        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(counts)]
+        self.ids = np.r_[self.ids, ids]
         place = np.searchsorted(self.keys, keys)
         self.keys, self.rows = np.insert(self.keys, place, keys), np.insert(self.rows, place, rows)
 
@@ -80,7 +112,7 @@ class PieceTokenizer:
             self.forget()
         new = look_up(keys, self.keys, self.rows, default=-1) < 0
         if new.any():
-            self._learn(keys[new], [data[start[i] : end[i]].tobytes().decode() for i in first[new]])
+            self._learn(keys[new], *self._encoded(data, start[first[new]], end[first[new]]))
         rows = look_up(keys, self.keys, self.rows)[place]
         size = np.diff(self.ends)[rows] if len(rows) else np.zeros(0, np.int64)
         upto = np.cumsum(size)

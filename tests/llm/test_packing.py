@@ -4,10 +4,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-from hiyari.llm.packing import exact_fillings, pack_texts
+from hiyari.llm.packing import PieceTokenizer, exact_fillings, pack_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -55,3 +56,32 @@ def test_round_trip(spark, size):
 
 def test_empty_table(spark):
     assert pack_texts(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+
+
+class CountingTokenizer:
+    """Notes how many strings are encoded."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.strings = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **settings):
+        self.strings += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **settings)
+
+
+def test_new_pieces_are_encoded_together():
+    texts = [" ".join(f"word{i}x{k}" for k in range(400)) for i in range(3)]
+    pieces = PieceTokenizer(PATH)
+    plain, pieces.tokenizer = pieces.tokenizer, CountingTokenizer(pieces.tokenizer)
+    found = pieces.encode(pa.array(texts))
+    assert [x[:-1].tolist() for x in found] == [plain.encode(text).ids for text in texts]
+    assert pieces.tokenizer.strings <= 1200 // 10
+
+
+def test_a_tokenizer_that_changes_texts_first(tmp_path):
+    plain = Tokenizer.from_file(PATH)
+    plain.normalizer = normalizers.NFKC()
+    plain.save(str(tmp_path / "nfkc.json"))
+    texts = ["the \ufb01rst \u2167 words", "\uff21 b \ufb01 c", "plain words"]
+    found = PieceTokenizer(str(tmp_path / "nfkc.json")).encode(pa.array(texts))
+    assert [x[:-1].tolist() for x in found] == [plain.encode(text).ids for text in texts]
