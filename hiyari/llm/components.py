@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from hiyari.session import scratch_path
 
+TASK_ROWS = 1 << 17
+"""Narrow rows that one task handles in well under a second."""
+
 
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table in the checkpoint folder and read it back.
@@ -22,6 +25,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def in_few_tasks(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in no more tasks than ``rows`` narrow rows are worth.
+
+    Every task leaves files of its own at a shuffle and in a table, however
+    little it has.  Over many steps on a few rows they take more disk than the rows.
+    """
+    return df.coalesce(rows // TASK_ROWS + 1)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and its ``component``, the smallest node it can reach over links (columns ``a`` and ``b``).
 
@@ -31,12 +43,16 @@ def components(links: DataFrame) -> DataFrame:
     the shuffle.  Nodes without links are absent.
     """
     both = saved(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
-    labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")))
+    rows = both.count()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component"))
+    labels = saved(in_few_tasks(labels, rows))
     while True:
-        offered = both.join(labels, both.b == labels.node).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("offer"))
-        lower = labels.join(offered, "node").select("node", "component", F.least("component", "offer").alias("next"))
+        heard = in_few_tasks(both.join(labels, both.b == labels.node), rows)
+        offered = heard.groupBy(F.col("a").alias("node")).agg(F.min("component").alias("offer"))
+        lower = in_few_tasks(labels.join(offered, "node"), rows).select("node", "component", F.least("component", "offer").alias("next"))
         jump = labels.select(F.col("node").alias("next"), F.col("component").alias("further"))
-        step = saved(lower.join(jump, "next").select("node", "component", F.least("next", "further").alias("next")))
+        step = lower.join(jump, "next").select("node", "component", F.least("next", "further").alias("next"))
+        step = saved(in_few_tasks(step, rows))
         labels = step.select("node", F.col("next").alias("component"))
         if step.where("component <> next").isEmpty():
             return labels

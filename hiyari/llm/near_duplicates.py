@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiyari.llm.components import components, saved
+from hiyari.llm.components import components, in_few_tasks, saved
 from hiyari.llm.exchange import PACKED, answer, blocks_of, count_keys, heard, look_up, pack
 from hiyari.llm.words import Words, mix, slices, split_words, windows
 
@@ -45,6 +45,9 @@ MAP_WORDS = 8
 SCANS_PER_PAIR = 100
 """Entries of a list that are compared in the time it takes to make, send and group one pair of shingles."""
 
+PAIR_ROWS = 16
+"""Narrow rows that take as long as comparing the sets of one pair."""
+
 SHINGLE_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 """Two shingles share these 48 bits once in 10^14; the others need not travel."""
 
@@ -292,7 +295,8 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     # A written table has a known size: while the pairs are few, the sets are filtered where they lie.
     pairs = saved(pairs.select("a", "b"))
     one, two = (pairs.join(sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")), x) for x in ("a", "b"))
-    return one.join(two, ["a", "b"]).select("a", "b", "set_a", "set_b").mapInArrow(common, "a long, b long")
+    both = in_few_tasks(one.join(two, ["a", "b"]), PAIR_ROWS * pairs.count())
+    return both.select("a", "b", "set_a", "set_b").mapInArrow(common, "a long, b long")
 
 
 def _still_open(keys: DataFrame, links: DataFrame) -> DataFrame:
@@ -307,21 +311,25 @@ def _still_open(keys: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _pivot_links(keys: DataFrame, links: DataFrame, maps: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``links`` and those found by comparing the sets under each key with one of them; and the keys still open."""
+    """``links`` and those found by comparing the sets under each key with one of them; and the keys still open.
+
+    A turn reads all sets that still meet, so it has to link a twentieth of them to be worth another.
+    """
     known = links.count()
     for turn in count():
         met = saved(_still_open(keys, links).drop("held").join(maps, ["doc_id", "n"]))
+        rows, n_sets = met.agg(F.count("*"), F.approx_count_distinct("doc_id")).first()
         # One pivot a key; choosing it by hash makes the keys of one group of copies agree on it.
         first = F.min_by(F.struct("doc_id", "component", "room", "prior", *maps.drop("doc_id").columns), F.xxhash64("doc_id", F.lit(turn)))
         pivots = met.groupBy("key").agg(first.alias("pivot")).select("key", "pivot.*")
         apart = (F.col("x.key") == F.col("y.key")) & _may_link("x", "y") & (F.col("x.component") != F.col("y.component"))
-        near = met.alias("x").join(pivots.alias("y"), apart)
+        near = in_few_tasks(met.alias("x").join(pivots.alias("y"), apart), rows)
         best = near.groupBy(F.col("x.doc_id").alias("a")).agg(F.min_by("y.doc_id", F.xxhash64("y.doc_id", F.lit(turn))).alias("b"))
-        links = saved(links.union(_linked(best, sets)))
+        links = saved(links.union(_linked(in_few_tasks(best, rows), sets)))
         found, known = links.count() - known, links.count()
         # Components only grow, so a key that is settled stays so.
         keys = met.select("key", "doc_id", "n", "room", "prior")
-        if 20 * found <= known:
+        if 20 * found <= max(known, n_sets):
             return links, keys
 
 

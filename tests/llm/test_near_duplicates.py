@@ -7,6 +7,7 @@ import pytest
 
 from hiyari.llm import exchange
 from hiyari.llm import near_duplicates as module
+from hiyari.llm.components import components
 from hiyari.llm.near_duplicates import near_duplicates
 
 
@@ -70,3 +71,18 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c", 1), (3, "a b c", 1), (3, "a b c", 2), (9, "A b c", 0)], "doc_id long, text string, block int")
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in near_duplicates(docs).collect()) == [(-1, -1), (3, 3), (3, 3), (9, 3)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_few_links_are_handled_in_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        links = spark.range(1000).where("id % 10 > 0").selectExpr("id AS a", "id - 1 AS b")
+        found = components(links)
+        assert {r.node: r.component for r in found.collect()} == {i: i - i % 10 for i in range(1000)}
+        assert len(found.inputFiles()) == 1
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
