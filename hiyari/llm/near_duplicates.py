@@ -268,15 +268,23 @@ def _keys(batches: Iterator[pa.RecordBatch], boundary: int) -> Iterator[pa.Recor
                 yield pa.RecordBatch.from_pydict(rows | same).select(["key", "doc_id", "n", "room", "prior"])
 
 
+def _apart(a: str, b: str) -> Column:
+    """Bits in which the parity maps of two sets differ, at most the members that only one of them holds."""
+    return sum((F.bit_count(F.col(f"{a}.map_{k}").bitwiseXOR(F.col(f"{b}.map_{k}"))) for k in range(MAP_WORDS)), F.lit(0))
+
+
 def _may_link(a: str, b: str) -> Column:
-    """False only for sets that cannot be linked, by size, parity map or room, or that have met under an earlier key."""
-    one, two = (lambda c, x=x: F.col(f"{x}.{c}") for x in (a, b))
-    apart = sum((F.bit_count(one(f"map_{k}").bitwiseXOR(two(f"map_{k}"))) for k in range(MAP_WORDS)), F.lit(0))
-    sizes = (100 * one("n") >= PERCENT * two("n")) & (100 * two("n") >= PERCENT * one("n"))
+    """False only for sets that cannot be linked, by size or parity map."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     # With union u and common part c: u - c members differ, u + c = n + m, and 100 c >= PERCENT u.
+    return (100 * n >= PERCENT * m) & (100 * m >= PERCENT * n) & (_apart(a, b) * (100 + PERCENT) <= (100 - PERCENT) * (n + m))
+
+
+def _first_met(a: str, b: str) -> Column:
+    """False for sets that have met under an earlier key, or have too little room after this one to be linked."""
+    one, two = (lambda c, x=x: F.col(f"{x}.{c}") for x in (a, b))
     room = F.least(one("room"), two("room")) * (100 + PERCENT) >= PERCENT * (one("n") + two("n"))
-    first = one("prior").isNull() | two("prior").isNull() | (one("prior") != two("prior"))
-    return sizes & room & first & (apart * (100 + PERCENT) <= (100 - PERCENT) * (one("n") + two("n")))
+    return room & (one("prior").isNull() | two("prior").isNull() | (one("prior") != two("prior")))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -310,34 +318,48 @@ def _still_open(keys: DataFrame, links: DataFrame) -> DataFrame:
     return keys.join(several.where("low <> high").select("key", "held"), "key")
 
 
-def _pivot_links(keys: DataFrame, links: DataFrame, maps: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``links`` and those found by comparing the sets under each key with one of them; and the keys still open.
+def _pivot_links(keys: DataFrame, links: DataFrame, maps: DataFrame, sets: DataFrame, thorough: bool) -> tuple[DataFrame, DataFrame]:
+    """``links`` and those found by comparing the sets under each key with one of them; and the sets that still meet.
 
-    A turn reads all sets that still meet, so it has to link a twentieth of them to be worth another.
+    Each turn links a set to the most similar pivot it meets.  A pivot is
+    chosen at random, so those it may link to tell how many pairs a full
+    comparison would make; after the first turn, none is needed once these are
+    fewer than the sets that meet.  A ``thorough`` search otherwise goes on while a twentieth of the
+    pairs tried prove to be linked, so a set near a large group is not compared
+    with all of it; any other, while a twentieth of all sets find a link.
     """
-    known = links.count()
+    known, done = links.count(), False
     for turn in count():
-        met = saved(_still_open(keys, links).drop("held").join(maps, ["doc_id", "n"]))
+        met = saved(_still_open(keys, links).join(maps, ["doc_id", "n"]))
         rows, n_sets = met.agg(F.count("*"), F.approx_count_distinct("doc_id")).first()
-        # One pivot a key; choosing it by hash makes the keys of one group of copies agree on it.
-        first = F.min_by(F.struct("doc_id", "component", "room", "prior", *maps.drop("doc_id").columns), F.xxhash64("doc_id", F.lit(turn)))
+        if done:
+            return links, met
+        first = F.min_by(F.struct("doc_id", "component", "room", "prior", *maps.drop("doc_id").columns), F.xxhash64("key", "doc_id", F.lit(turn)))
         pivots = met.groupBy("key").agg(first.alias("pivot")).select("key", "pivot.*")
-        apart = (F.col("x.key") == F.col("y.key")) & _may_link("x", "y") & (F.col("x.component") != F.col("y.component"))
-        near = in_few_tasks(met.alias("x").join(pivots.alias("y"), apart), rows)
-        best = near.groupBy(F.col("x.doc_id").alias("a")).agg(F.min_by("y.doc_id", F.xxhash64("y.doc_id", F.lit(turn))).alias("b"))
-        links = saved(links.union(_linked(in_few_tasks(best, rows), sets)))
+        other = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y")
+        near = in_few_tasks(met.alias("x").join(pivots.alias("y"), other), rows)
+        best = near.groupBy(F.col("x.doc_id").alias("a")).agg(
+            F.min_by("y.doc_id", F.struct(_apart("x", "y"), F.xxhash64("y.doc_id", F.lit(turn)))).alias("b"),
+            F.sum(F.when(_first_met("x", "y"), F.col("x.held") / 2).otherwise(0)).alias("pairs"),
+        )
+        best = saved(in_few_tasks(best, rows))
+        tried, pairs = best.agg(F.count("*"), F.coalesce(F.sum("pairs"), F.lit(0))).first()
+        if turn and pairs <= rows:
+            return links, met
+        links = saved(links.union(_linked(best, sets)))
         found, known = links.count() - known, links.count()
+        done = 20 * found <= (tried if thorough else n_sets)
+        if done and not thorough:
+            return links, met
         # Components only grow, so a key that is settled stays so.
         keys = met.select("key", "doc_id", "n", "room", "prior")
-        if 20 * found <= max(known, n_sets):
-            return links, keys
 
 
 def _spanning_links(leads: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that connect all similar sets into their components."""
     maps = leads.drop("lead", "rooms", "n_single", "sketch").distinct()
     none = sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
-    links, _ = _pivot_links(leads.select("doc_id", "n", "sketch").mapInArrow(_sketch_keys, KEYS), none, maps, sets)
+    links, _ = _pivot_links(leads.select("doc_id", "n", "sketch").mapInArrow(_sketch_keys, KEYS), none, maps, sets, thorough=False)
 
     # A missing link needs shingles that two components share.
     singles = leads.select("doc_id", "n", "lead", "rooms", "n_single").mapInArrow(_lead_keys, LEAD_KEYS)
@@ -345,11 +367,10 @@ def _spanning_links(leads: DataFrame, sets: DataFrame) -> DataFrame:
     shared = saved(shared.agg(F.sort_array(F.collect_list(F.struct("room", "key", "single")), asc=False).alias("lead"), F.sum(F.when(F.col("single"), F.col("held"))).alias("scans")))
     boundary = _boundary(shared)
     keys = saved(shared.select("doc_id", "n", "lead").mapInArrow(lambda b: _keys(b, boundary), KEYS))
-    links, keys = _pivot_links(keys, links, maps, sets)
+    links, met = _pivot_links(keys, links, maps, sets, thorough=True)
 
     # Whatever the pivots left open is compared in full, but never within a component.
-    met = saved(_still_open(keys, links).drop("held").join(maps, ["doc_id", "n"]))
-    apart = (F.col("x.key") == F.col("y.key")) & _may_link("x", "y") & (F.col("x.component") < F.col("y.component"))
+    apart = (F.col("x.key") == F.col("y.key")) & _may_link("x", "y") & _first_met("x", "y") & (F.col("x.component") < F.col("y.component"))
     rest = met.alias("x").join(met.alias("y"), apart)
     return links.union(_linked(rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), sets))
 

@@ -73,6 +73,28 @@ def test_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_sets_near_a_large_group_are_not_compared_with_all_of_it(spark, monkeypatch):
+    compared = []
+
+    def counted(pairs, sets, linked=module._linked):
+        compared.append(pairs.count())
+        return linked(pairs, sets)
+
+    monkeypatch.setattr(module, "_linked", counted)
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(4))
+    base = [word() for _ in range(200)]
+    rows = []
+    for i in range(600):
+        copy = list(base)
+        for k in rng.sample(range(200), rng.choice([0, 1, 2, 3, 4, 5, 5, 5])):
+            copy[k] = word()
+        rows.append((i, " ".join(copy)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows)
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_few_links_are_handled_in_few_tasks(spark):
     settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {key: spark.conf.get(key) for key in settings}
